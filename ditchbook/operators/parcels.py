@@ -1,0 +1,23 @@
+"""The county's parcels as addresses."""
+
+from pyspark.sql import DataFrame
+
+from ditchbook.functions.evaluation import once
+from ditchbook.functions.streets import STREET_FIELDS, assemble_street_address
+from ditchbook.functions.text import normalize_address
+from ditchbook.operators.constraints import lacks_any
+
+
+def with_street_address(parcels: DataFrame) -> DataFrame:
+    """The parcel rows that have all four street fields, even if empty, with their ``address``."""
+    return parcels.where(~lacks_any(STREET_FIELDS)).withColumn("address", assemble_street_address())
+
+
+def with_text(rows: DataFrame) -> DataFrame:
+    """Add ``text``, the normalized ``address``, on which sources are compared."""
+    return rows.withColumn("text", once(normalize_address("address")))
+
+
+def parcel_texts(parcels: DataFrame) -> DataFrame:
+    """The complete parcel rows whose normalized ``text`` is not empty."""
+    return with_text(with_street_address(parcels)).where("text <> ''").drop("address")
