@@ -24,9 +24,13 @@ STREET_TYPES = {
     "WAY": "WAY",
 }
 
+# House numbers: digits only, or also such forms as "12A" and "12 1/2".
+PLAIN_NUMBER = "[0-9]+"
+ANY_NUMBER = "[0-9]+[A-Z]?(?: [0-9]/[0-9])?"
+
 _DIRECTION = "|".join(DIRECTIONS)
 _STREET_TYPE = "|".join([*STREET_TYPES, *STREET_TYPES.values()])
-_STREET_ADDRESS = rf"^([0-9]+) (?:({_DIRECTION}) )?(.+?)(?: ({_STREET_TYPE})(?: (.+))?)?$"
+_STREET = f"(?:({_DIRECTION}) )?(.+?)(?: ({_STREET_TYPE})(?: (.+))?)?"
 
 
 def join_fields(*fields: Column | str) -> Column:
@@ -39,16 +43,29 @@ def assemble_street_address() -> Column:
     return join_fields(*STREET_FIELDS)
 
 
-def parse_street_address(text: Column | str) -> Column:
+def parse_street_address(text: Column | str, number: str = PLAIN_NUMBER) -> Column:
     """A struct of the four street fields and ``extra``, the words after the street type.
 
     Case, periods and commas are ignored, and the direction and type are abbreviated. Absent fields
-    are null, as are all of them unless the text is a house number followed by more words.
+    are null, as are all of them unless the text is a house ``number`` followed by more words.
     """
     words = normalize_address(F.translate(text, ".,", ""))
     # Normalized text holds no tab, so tabs can separate the captured groups.
-    groups = F.split(F.regexp_replace(words, _STREET_ADDRESS, "\t$1\t$2\t$3\t$4\t$5"), "\t")
-    return bind(groups, _street_fields)
+    groups = F.regexp_replace(words, f"^({number}) {_STREET}$", "\t$1\t$2\t$3\t$4\t$5")
+    return bind(F.split(groups, "\t"), _street_fields)
+
+
+def site_address(text: Column | str) -> Column:
+    """The place that ``text`` names, written as the county would and without unit or remarks.
+
+    Null for a placeholder, and for the house number 0 that land without an address is given.
+    """
+
+    def standardize(street: Column) -> Column:
+        joined = F.concat_ws(" ", *[street[field] for field in STREET_FIELDS])
+        return F.when(street["streetnumb"] != "0", joined)
+
+    return bind(parse_street_address(text, ANY_NUMBER), standardize)
 
 
 def _street_fields(groups: Column) -> Column:

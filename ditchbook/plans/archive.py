@@ -31,6 +31,15 @@ ENDPOINTS = {
 }
 
 
+def landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses of all three endpoints, each with the name of its ``endpoint``."""
+    landed = [
+        read_table(spark, folder, table).withColumn("endpoint", F.lit(endpoint))
+        for endpoint, table in ENDPOINTS.items()
+    ]
+    return reduce(DataFrame.union, landed)
+
+
 def fetch_order(rows: DataFrame) -> OrderedGroups:
     """The order of each request key's responses."""
     return OrderedGroups.of(rows, "request_key", ["fetched_at", "seq"])
@@ -66,14 +75,18 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who joined, left or was respelled between a subdivision's usable schedules."""
-    schedules = responses.accepted(responses.read_schedules(spark, data_dir))
-    pairs = _with_previous(schedules, last_per_key(F.col("lines"), "memberId"))
+    return roster_changes(responses.read_schedules(spark, data_dir)).drop("previous_fetched_at")
+
+
+def roster_changes(schedules: DataFrame) -> DataFrame:
+    """Compare each usable decoded schedule with the one before. A member's last line counts."""
+    pairs = _with_previous(responses.accepted(schedules), last_per_key(F.col("lines"), "memberId"))
     # Spark intersects arrays of text by hashing, but arrays of structs by comparing all pairs.
-    as_text = "line -> concat(length(line.memberId), ':', line.memberId, line.address)"
+    text = "line -> concat(length(line.memberId), ':', line.memberId, line.address)"
     overlap = F.expr(
         f"""struct(
             size(array_intersect(before.memberId, after.memberId)) AS members,
-            size(array_intersect(transform(before, {as_text}), transform(after, {as_text}))) AS lines
+            size(array_intersect(transform(before, {text}), transform(after, {text}))) AS lines
         )"""
     )
     return pairs.withColumn("common", once(overlap)).selectExpr(
@@ -81,6 +94,7 @@ def schedule_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_key",
         "fetched_at",
         "previous_seq",
+        "previous.fetched_at AS previous_fetched_at",
         "bigint(size(after)) AS member_count",
         "bigint(size(after) - common.members) AS joined_count",
         "bigint(size(before) - common.members) AS left_count",
@@ -170,11 +184,7 @@ def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~is_valid_json("body"), "bad_json")
         .otherwise("ok")
     )
-    landed = [
-        read_table(spark, data_dir, table).withColumn("endpoint", F.lit(endpoint))
-        for endpoint, table in ENDPOINTS.items()
-    ]
-    requests = reduce(DataFrame.union, landed).select(
+    requests = landed_responses(spark, data_dir).select(
         "endpoint", utc_date("fetched_at").alias("day"), once(outcome).alias("outcome")
     )
     failed = "outcome <> 'ok' AND NOT (outcome = 'not_found' AND endpoint = 'schedule')"
@@ -230,8 +240,10 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_previous(decoded: DataFrame, content: Column) -> DataFrame:
     """Each response but a key's first, with its ``content`` as ``after`` and the one ``before``."""
     kept = materialize(decoded.select("seq", "request_key", "fetched_at", content.alias("content")))
-    links = fetch_order(kept).annotate(kept.drop("content"), previous_seq=Previous(F.col("seq")))
+    links = fetch_order(kept).annotate(
+        kept.drop("content"), previous=Previous(F.struct("seq", "fetched_at"))
+    )
     # The lists are many times larger than their files, so they must not be broadcast on file size.
     after = kept.selectExpr("seq", "content AS after").hint("merge")
     before = kept.selectExpr("seq AS previous_seq", "content AS before").hint("merge")
-    return links.join(before, "previous_seq").join(after, "seq")
+    return links.join(before, F.expr("previous.seq = previous_seq")).join(after, "seq")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ditchbook import tables
 from ditchbook.operators import merge
 from ditchbook.operators.joins import lookup
+from ditchbook.operators.partitioning import spread
 from ditchbook.sources import pages
 from ditchbook.sources.scratch import materialize
-from ditchbook.sources.store import Store, Write
+from ditchbook.sources.store import Store, Write, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,8 +34,8 @@ def refresh_from_pages(
     Returns both tables as written, told apart by ``entity``.
     """
     store = Store(spark, output_dir, seed=data_dir)
-    catalogs = pages.keep_decoded(_decoded_catalogs(spark, data_dir))
-    schedules = pages.keep_decoded(_decoded_schedules(spark, data_dir))
+    catalogs = pages.keep_decoded(pages.read_catalog_pages(spark, data_dir))
+    schedules = pages.keep_decoded(pages.read_schedule_pages(spark, data_dir))
     try:
         _quarantine(store, catalogs, schedules)
     except (Py4JJavaError, PySparkException):
@@ -95,18 +96,18 @@ def summarize_run(listed: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def page_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a page refresh without applying it. An address counts each time it is seen."""
-    listed = listed_subdivisions(_decoded_catalogs(spark, data_dir))
-    return summarize_run(listed, _decoded_schedules(spark, data_dir))
+    listed = listed_subdivisions(pages.read_catalog_pages(spark, data_dir))
+    return summarize_run(listed, pages.read_schedule_pages(spark, data_dir))
 
 
 def extract_subdivision_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subdivisions on every captured dropdown page."""
-    return pages.subdivision_options(_decoded_catalogs(spark, data_dir))
+    return pages.subdivision_options(pages.read_catalog_pages(spark, data_dir))
 
 
 def extract_schedule_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses on every readable schedule page, each with its registry key."""
-    return pages.page_addresses(_decoded_schedules(spark, data_dir))
+    return pages.page_addresses(pages.read_schedule_pages(spark, data_dir))
 
 
 def quarantine_failed_pages(
@@ -114,8 +115,9 @@ def quarantine_failed_pages(
 ) -> DataFrame:
     """Keep every page that cannot be read, once, with its reason and a timestamped name."""
     store = Store(spark, output_dir)
-    schedules = pages.check_schedule_pages(pages.read_schedule_pages(spark, data_dir))
-    _quarantine(store, _decoded_catalogs(spark, data_dir), schedules)
+    captured = spread(read_table(spark, data_dir, tables.SCHEDULE_PAGES), "seq")
+    schedules = pages.check_schedule_pages(captured)
+    _quarantine(store, pages.read_catalog_pages(spark, data_dir), schedules)
     return store.read(tables.FAILED_PAGES)
 
 
@@ -133,14 +135,6 @@ def migrate_legacy_timestamps(
     return _both_tables(store, "table_name", "page_subdivisions", "page_addresses")
 
 
-def _decoded_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.decode_catalog_pages(pages.read_catalog_pages(spark, data_dir))
-
-
-def _decoded_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.decode_schedule_pages(pages.read_schedule_pages(spark, data_dir))
-
-
 def _quarantine(store: Store, catalogs: DataFrame, schedules: DataFrame) -> None:
     failed = pages.failed_pages(catalogs).unionByName(pages.failed_pages(schedules))
     store.commit(store.append_new(tables.FAILED_PAGES, failed))

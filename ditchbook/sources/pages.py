@@ -102,13 +102,13 @@ def failed_pages(decoded: DataFrame) -> DataFrame:
 
 
 def read_catalog_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The dropdown pages in ``folder``, ready for decoding."""
-    return spread(read_table(spark, folder, tables.CATALOG_PAGES), "seq")
+    """The dropdown pages in ``folder``, decoded."""
+    return decode_catalog_pages(spread(read_table(spark, folder, tables.CATALOG_PAGES), "seq"))
 
 
 def read_schedule_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The schedule pages in ``folder``, ready for decoding."""
-    return spread(read_table(spark, folder, tables.SCHEDULE_PAGES), "seq")
+    """The schedule pages in ``folder``, decoded."""
+    return decode_schedule_pages(spread(read_table(spark, folder, tables.SCHEDULE_PAGES), "seq"))
 
 
 def _schedule_fault(headings: Column | str) -> Column:
