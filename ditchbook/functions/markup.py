@@ -108,11 +108,12 @@ class _Page:
         return []
 
     def prose(self) -> list[tuple[str, str]]:
-        tabular = {at for start, end in self._tables() for at in range(start, end)}
+        bounds = [0, *(at for table in self._tables() for at in table), len(self.tags)]
         return [
-            (tag, self._text(at, at + 1))
-            for at, tag in enumerate(self.tags)
-            if self.texts[at] and at not in tabular
+            (self.tags[at], self._text(at, at + 1))
+            for start, end in zip(bounds[::2], bounds[1::2])
+            for at in range(start, end)
+            if self.texts[at]
         ]
 
     def _text(self, start: int, end: int) -> str:

@@ -49,7 +49,7 @@ def parse_street_address(text: Column | str, number: str = PLAIN_NUMBER) -> Colu
     Case, periods and commas are ignored, and the direction and type are abbreviated. Absent fields
     are null, as are all of them unless the text is a house ``number`` followed by more words.
     """
-    words = normalize_address(F.translate(text, ".,", ""))
+    words = normalize_address(F.replace(F.replace(text, F.lit(".")), F.lit(",")))
     # Normalized text holds no tab, so tabs can separate the captured groups.
     groups = F.regexp_replace(words, f"^({number}) {_STREET}$", "\t$1\t$2\t$3\t$4\t$5")
     return bind(F.split(groups, "\t"), _street_fields)

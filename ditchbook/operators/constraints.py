@@ -1,22 +1,50 @@
 """The constraints that Parquet files cannot enforce, as searches for the rows that break them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ditchbook.operators.joins import without_keys
+from ditchbook.operators.joins import lookup, with_keys, without_keys
+from ditchbook.sources.scratch import materialize
 
 
-def repeated_or_null_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``key_value`` that is null or not unique, with ``row_count`` and ``distinct_rows``."""
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.isnull(key) | (F.col("row_count") > 1))
-        .select(F.col(key).cast("string").alias("key_value"), "row_count", "distinct_rows")
+def repeated_or_null_keys(keyed: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Check tables, given by name with their key column, for keys that are null or not unique.
+
+    The result has ``table_name``, ``key_value``, ``row_count`` and ``distinct_rows``. Only keys and
+    fingerprints are shuffled. Whole rows are read again just for the keys whose rows differ.
+    """
+
+    def labelled(name: str, key: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("table_name"),
+            F.col(key).cast("string").alias("key_value"),
+            *rows.drop(key).columns,
+        )
+
+    def offenders(name: str) -> DataFrame:
+        rows, key = keyed[name]
+        fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        counted = (
+            rows.select(key, fingerprint.alias("_print"))
+            .groupBy(key)
+            .agg(F.count("*").alias("row_count"), F.expr("min(_print) <> max(_print) AS differ"))
+        )
+        return labelled(name, key, counted.where(F.isnull(key) | (F.col("row_count") > 1)))
+
+    found = materialize(reduce(DataFrame.union, map(offenders, keyed)))
+
+    def variants(name: str) -> DataFrame:
+        rows, key = keyed[name]
+        conflicts = found.where(F.col("differ") & (F.col("table_name") == name))
+        keys = conflicts.select(F.col("key_value").try_cast(rows.schema[key].dataType).alias(key))
+        return labelled(name, key, with_keys(rows, keys, [key]).distinct().groupBy(key).count())
+
+    recounted = reduce(DataFrame.union, map(variants, keyed))
+    return lookup(found, recounted, ["table_name", "key_value"]).selectExpr(
+        "table_name", "key_value", "row_count", "coalesce(count, 1) AS distinct_rows"
     )
 
 

@@ -16,8 +16,7 @@ from ditchbook.sources.scratch import materialize
 # A bucket with more targets than this is divided further before texts are compared.
 CROWDED_BUCKET = 64
 
-# Long texts are fingerprinted in pieces of this many characters.
-_PIECE = 64
+_MIN_PIECE = 8
 
 
 def near_matches(
@@ -57,26 +56,13 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     position differ by a replacement, and are tied to one of their number instead of to each other.
     A file holds at most one text per position in a piece and character of the alphabet.
     """
-    # What surrounds a piece is hashed once per piece, which keeps long texts from costing the
-    # square of their length. A piece that is to lose a character takes one more.
-    pieces = (
-        _split_first_word(texts)
-        .withColumn("deleted", F.explode(F.lit([0, 1])))
-        .where("length(rest) >= deleted")
-        .withColumn("start", F.explode(F.expr(f"sequence(0, length(rest) - deleted, {_PIECE})")))
-        .selectExpr(
-            "node",
-            "deleted",
-            f"substr(rest, start + 1, {_PIECE} + deleted) AS piece",
-            "struct(word, left(rest, start),"
-            f" substr(rest, start + {_PIECE} + deleted + 1)) AS around",
-        )
-        .selectExpr(
-            "node", "deleted", "piece", "xxhash64(1, around) AS high", "xxhash64(2, around) AS low"
-        )
-    )
+    # Texts one edit apart are equal outside one piece, so positions are tried only in the pieces
+    # whose surroundings some other text has too.
+    pieces = _pieces(texts)
+    shared = materialize(pieces.groupBy("high").count().where("count > 1"))
     filed = (
-        pieces.withColumn("at", F.explode(F.expr("sequence(deleted, deleted * length(piece))")))
+        with_keys(pieces, shared, ["high"])
+        .withColumn("at", F.explode(F.expr("sequence(deleted, deleted * length(piece))")))
         .withColumn("piece", F.expr("if(at = 0, piece, overlay(piece, '', at, 1))"))
         .selectExpr("node", "at", "xxhash64(high, piece) AS high", "xxhash64(low, piece) AS low")
     )
@@ -89,6 +75,31 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return links.where("a <> b")
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Each ``piece`` of each text, with a 128-bit fingerprint of everything around it.
+
+    A text is cut twice: as it is, and as if it were one character shorter, in which case the piece
+    takes the character that is to be ``deleted``. Pieces grow with the square root of the length,
+    so a long text does not cost the square of it.
+    """
+    around = "word, size, left(rest, start), substr(rest, start + width + deleted + 1)"
+    return (
+        _split_first_word(texts)
+        .withColumn("deleted", F.explode(F.lit([0, 1])))
+        .withColumn("size", F.expr("length(rest) - deleted"))
+        .where("size >= 0")
+        .withColumn("width", F.expr(f"greatest(int(sqrt(size)), {_MIN_PIECE})"))
+        .withColumn("start", F.explode(F.expr("sequence(0, greatest(size - 1, 0), width)")))
+        .selectExpr(
+            "node",
+            "deleted",
+            "substr(rest, start + 1, width + deleted) AS piece",
+            f"xxhash64(1, {around}) AS high",
+            f"xxhash64(2, {around}) AS low",
+        )
+    )
+
+
 def _split_first_word(texts: DataFrame) -> DataFrame:
     """Add ``word`` and ``rest``. Texts that share ``word`` are as far apart as their ``rest``."""
     return texts.withColumn("word", first_word("text")).withColumn(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ditchbook.functions.clock import elapsed_micros, micros, time_bucket
+from ditchbook.functions.evaluation import once
 
 
 def lookup(
@@ -22,6 +23,11 @@ def lookup(
     over many tasks: it only does so when both sides come straight out of a shuffle, and under plain
     equality a ``table`` that was grouped by the key would not be shuffled again.
     """
+    if how == "inner":
+        # An inner join would let Spark broadcast ``rows``, whose size it underestimates once they
+        # have been parsed or exploded.
+        joined = lookup(rows, table.withColumn("_found", F.lit(True)), on)
+        return joined.withColumn("_found", once(F.col("_found"))).where("_found").drop("_found")
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
@@ -50,7 +56,7 @@ def prefix_join(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) ->
         .where("_length <= _size")
         .select(*rows.columns, F.left(text, "_length").alias(prefix))
     )
-    return lookup(cut, prefixes, prefix, "inner")
+    return with_keys(cut, prefixes, [prefix])
 
 
 def nearby_join(

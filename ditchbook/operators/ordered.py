@@ -130,18 +130,31 @@ class OrderedGroups:
         """
         position, current = F.struct(*self.order), F.struct(*state)
         linked = self.annotate(
-            rows, _before=Previous(current), _after=Previous(position, backwards=True)
+            rows,
+            _row=RunningSum(F.lit(1)),
+            _before=Previous(current),
+            _after=Previous(current, backwards=True),
+            next=Previous(position, backwards=True),
         )
-        starts_run = (~current.eqNullSafe(F.col("_before"))).cast("int")
-        flagged = linked.withColumn("_starts_run", starts_run).drop("_before")
+        # Only the rows at either end of a stretch are needed from here on.
+        bounds = (
+            linked.withColumn("_starts", ~current.eqNullSafe(F.col("_before")))
+            .withColumn("_ends", ~current.eqNullSafe(F.col("_after")))
+            .where("_starts OR _ends")
+            .drop("_before", "_after")
+        )
+        start = F.when(F.col("_starts"), F.struct("_row", position.alias("position")))
         return (
-            self.annotate(flagged, run=RunningSum(F.col("_starts_run")))
-            .groupBy(self.key, "run", *state)
-            .agg(
-                F.count("*").alias("length"),
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-                F.max_by("_after", position).alias("next"),
+            self.annotate(bounds, run=RunningSum(F.expr("int(_starts)")), _start=LastKnown(start))
+            .where("_ends")
+            .select(
+                self.key,
+                "run",
+                *state,
+                F.expr("_row - _start._row + 1 AS length"),
+                F.col("_start.position").alias("first"),
+                position.alias("last"),
+                "next",
             )
         )
 
@@ -204,9 +217,6 @@ def _slice_number(positions: DataFrame, cuts: list[dict]) -> Column:
         reaches = F.get(ordered_cuts, passed + step - 1) <= position
         return F.when(reaches, passed + step).otherwise(passed)
 
-    def if_group_is_cut(passed: Column) -> Column:
-        adjacent = F.slice(ordered_cuts, F.greatest(passed, F.lit(1)), 2)
-        return F.when(F.array_contains(adjacent[key], F.col(key)), passed).otherwise(-1)
-
     steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_group_is_cut)
+    is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+    return F.when(is_cut, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(-1)

@@ -32,10 +32,15 @@ def judge_sightings(sightings: DataFrame, subdivisions: DataFrame) -> DataFrame:
     return lookup(sightings, known, "subdivision_id").withColumn("reason", reason).drop("known")
 
 
+def visit_order(sightings: DataFrame) -> OrderedGroups:
+    """The order of each member's visits."""
+    return OrderedGroups.of(sightings, "member_id", ["observed_at"])
+
+
 def member_timelines(
     sightings: DataFrame, values: Sequence[str]
 ) -> tuple[OrderedGroups, DataFrame]:
     """The order of each member's visits, and one row per visit with the ``values`` sent last."""
-    by_member = OrderedGroups.of(sightings, "member_id", ["observed_at"])
-    visits = collapse(by_member.gather(sightings), ["member_id", "observed_at"], ["seq"], [], values)
-    return by_member, visits
+    order = visit_order(sightings)
+    visits = collapse(order.gather(sightings), ["member_id", "observed_at"], ["seq"], last=values)
+    return order, visits

@@ -99,37 +99,22 @@ def mine_word_variants(spark: SparkSession, data_dir: str, *, min_members: int =
     address of that member. House numbers are not considered.
     """
     listings = _sightings(spark, data_dir).select("member_id", "address").distinct()
-    spellings = with_text(listings).select("member_id", F.split("text", " ").alias("words"))
-    # A slot is one member's address with one word left out, as a 128-bit fingerprint.
-    context = "member_id, index, slice(words, 1, index), slice(words, index + 2, size(words))"
-    fillers = (
-        spellings.select("*", F.posexplode("words").alias("index", "word"))
-        .where("index > 0")
-        .selectExpr(
-            "member_id", f"xxhash64(1, {context}) AS high", f"xxhash64(2, {context}) AS low", "word"
-        )
+    respelled = listings.groupBy("member_id").count().where("count > 1")
+    spellings = (
+        with_text(with_keys(listings, respelled, ["member_id"]))
+        .select("member_id", "text")
         .distinct()
+        .withColumn("words", F.split("text", " "))
     )
-    slot = ["member_id", "high", "low"]
-    contested = materialize(
-        with_keys(fillers, fillers.groupBy(*slot).count().where("count > 1"), slot)
-    )
-    # A pair can only be common if both of its words are, which rules out one member's many typos
-    # before they are paired.
-    common_words = (
-        contested.groupBy("word")
-        .agg(F.count_distinct("member_id").alias("members"))
-        .where(F.col("members") >= min_members)
-    )
-    rivals = with_keys(contested, common_words, ["word"])
-    return (
-        rivals.withColumnRenamed("word", "word_a")
-        .join(rivals.withColumnRenamed("word", "word_b"), slot)
-        .where("word_a < word_b")
-        .groupBy("word_a", "word_b")
-        .agg(F.count_distinct("member_id").alias("member_count"))
-        .where(F.col("member_count") >= min_members)
+    # Rival words are those that fill the same gap in an address, which a fingerprint stands for.
+    around = "index, slice(words, 1, index), slice(words, index + 2, size(words))"
+    gap = f"struct(xxhash64(1, {around}) AS high, xxhash64(2, {around}) AS low)"
+    fillers = (
+        spellings.select("*", F.posexplode("words").alias("index", "item"))
+        .where("index > 0")
+        .selectExpr("member_id AS owner", f"{gap} AS basket", "item")
     )
+    return common_pairs(fillers, min_members).toDF("word_a", "word_b", "member_count")
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ditchbook import tables
 from ditchbook.functions import clock
 from ditchbook.functions.text import normalize_address
-from ditchbook.operators.ordered import OrderedGroups, Previous
+from ditchbook.operators.ordered import Previous
+from ditchbook.operators.sightings import visit_order
 from ditchbook.sources.store import publish, read_table
 
 # Sketches have up to 2**14 registers, for a standard error of 0.8%. Small ones take less room.
@@ -56,7 +57,7 @@ def approx_sighting_gap_quantiles(
         .where("member_id IS NOT NULL")
         .select("member_id", "observed_at")
     )
-    by_member = OrderedGroups.of(visits, "member_id", ["observed_at"])
+    by_member = visit_order(visits)
     gaps = by_member.annotate(
         by_member.gather(visits).distinct(), seen_before_at=Previous(F.col("observed_at"))
     )

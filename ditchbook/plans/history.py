@@ -11,7 +11,7 @@ from ditchbook.functions.clock import instant
 from ditchbook.operators.graph import chain_ends
 from ditchbook.operators.merge import collapse
 from ditchbook.operators.ordered import Previous
-from ditchbook.operators.sightings import complete_sightings, member_timelines
+from ditchbook.operators.sightings import complete_sightings, member_timelines, visit_order
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import publish, read_table
 
@@ -20,8 +20,10 @@ WEEKLY_SNAPSHOTS = tuple(datetime(2024, 2, 7, tzinfo=UTC) + timedelta(weeks=n) f
 
 def collapse_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each member's sightings to first and last time, first spelling and latest values."""
+    sightings = _complete_sightings(spark, data_dir)
     return (
-        _complete_sightings(spark, data_dir)
+        visit_order(sightings)
+        .gather(sightings)
         .distinct()
         .groupBy("member_id")
         .agg(

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ditchbook import tables
@@ -13,6 +13,7 @@ from ditchbook.functions.text import normalize_address
 from ditchbook.operators.joins import lookup
 from ditchbook.operators.logistic import fit_probability
 from ditchbook.operators.ordered import RunningSum
+from ditchbook.operators.partitioning import spread
 from ditchbook.plans.archive import fetch_order, roster_changes
 from ditchbook.sources import responses
 from ditchbook.sources.scratch import materialize
@@ -120,21 +121,23 @@ def score_odd_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Normalized text has no tabs or line feeds, so they can mark its start and its end.
     marked = F.concat(F.lit("\t"), normalize_address("address"), F.lit("\n"))
-    members = read_table(spark, data_dir, tables.API_ADDRESSES).select("id", "address")
+    members = spread(read_table(spark, data_dir, tables.API_ADDRESSES).select("id", "address"), "id")
+    # A step from one code point to the next is packed into one integer, 21 bits for each.
     steps = (
         members.select("id", once(F.split(marked, "")).alias("symbols"))
-        .selectExpr("id", "symbols", "posexplode(slice(symbols, 2, size(symbols))) AS (index, b)")
-        .selectExpr("id", "symbols[index] AS a", "b")
+        .selectExpr("id", "symbols", "explode(sequence(1, size(symbols) - 1)) AS at")
+        .selectExpr("id", "bigint(ascii(symbols[at - 1])) << 21 | ascii(symbols[at]) AS step")
     )
-    counts = materialize(steps.groupBy("a", "b").count())
+    counts = steps.groupBy("step").count().withColumn("origin", F.expr("step >> 21"))
     # Every character and the end mark follow something, and the start mark follows nothing.
-    outcomes = counts.agg(F.count_distinct("b")).scalar()
-    totals = counts.groupBy("a").agg(F.sum("count").alias("total"))
-    model = lookup(counts, totals, "a").select(
-        "a", "b", F.log((F.col("total") + outcomes) / (F.col("count") + 1)).alias("surprise")
+    outcomes = counts.agg(F.expr("count(DISTINCT step - (origin << 21))")).scalar()
+    # The window sees at most one row per character of the alphabet.
+    total = F.sum("count").over(Window.partitionBy("origin"))
+    model = materialize(
+        counts.select("step", F.log((total + outcomes) / (F.col("count") + 1)).alias("surprise"))
     )
-    scores = lookup(steps, model, ["a", "b"]).groupBy("id").agg(F.avg("surprise").alias("oddness"))
-    return members.join(scores, "id")
+    scores = steps.join(model, "step", "left").groupBy("id").agg(F.avg("surprise").alias("oddness"))
+    return members.join(scores.hint("merge"), "id")
 
 
 def _agreement(field: str) -> Column:

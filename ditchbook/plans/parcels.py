@@ -16,6 +16,7 @@ from ditchbook.operators.edit_distance import near_matches
 from ditchbook.operators.joins import lookup, without_keys
 from ditchbook.operators.ordered import LastKnown, OrderedGroups
 from ditchbook.operators.parcels import parcel_texts, with_street_address, with_text
+from ditchbook.operators.partitioning import spread
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import read_table
 
@@ -33,7 +34,7 @@ def parcel_address_sample(spark: SparkSession, data_dir: str, *, size: int = 10)
 
 def parse_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each member's address into the street fields that parcels have."""
-    members = read_table(spark, data_dir, tables.API_ADDRESSES)
+    members = spread(read_table(spark, data_dir, tables.API_ADDRESSES), "id")
     parsed = members.select("id", once(parse_street_address("address")).alias("street"))
     return parsed.select("id", "street.*")
 
@@ -113,14 +114,14 @@ def fuzzy_parcel_match(spark: SparkSession, data_dir: str, *, max_edits: int = 2
         _parcels(spark, data_dir).groupBy("text").agg(F.min("parcel_id").alias("parcel_id"))
     )
     members = _members(spark, data_dir).where(starts_with_digit("text"))
-    unmatched = without_keys(members.select("text").distinct(), parcels, ["text"])
-    matches = near_matches(unmatched, parcels.select("text"), max_edits)
+    unmatched = materialize(without_keys(members.select("id", "address", "text"), parcels, ["text"]))
+    matches = near_matches(unmatched.select("text").distinct(), parcels.select("text"), max_edits)
     best = (
         lookup(matches, parcels.withColumnRenamed("text", "target"), "target")
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "parcel_id", "target")).alias("best"))
     )
-    return lookup(members, best, "text", "inner").selectExpr(
+    return lookup(unmatched, best, "text", "inner").selectExpr(
         "id", "address", "best.parcel_id", "best.target AS parcel_address", "best.distance"
     )
 

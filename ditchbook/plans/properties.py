@@ -1,11 +1,12 @@
 """One record per real property, from every source that mentions one.
 
-Each source record points to a *place*: a parcel, the site that its address names or, for a member
-without a usable address, that member. Places are linked into properties:
+Each source record stands at a *place*: the site that its address names or, without a usable
+address, a place of its own. Places are linked into properties:
 
-* a parcel to each site that the county lists for it;
-* any other place to at most one parcel, which hand checks have confirmed or which is the only one
-  that its address is a typo of. Such a link can be wrong, but it can never merge two parcels.
+* the sites that the county lists for one parcel to each other;
+* a place that the county does not list to at most one that it does, which hand checks have
+  confirmed or which is the only one that it is a typo of. Such a link can be wrong, but it can
+  never merge two parcels.
 """
 
 from functools import reduce
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from ditchbook import tables
 from ditchbook.functions.evaluation import once
 from ditchbook.functions.streets import STREET_FIELDS, site_address
-from ditchbook.functions.text import first_word
+from ditchbook.functions.text import first_word, starts_with_digit
 from ditchbook.operators.edit_distance import near_matches
 from ditchbook.operators.graph import connected_components
 from ditchbook.operators.joins import lookup, without_keys
 from ditchbook.operators.merge import collapse
+from ditchbook.operators.partitioning import spread
 from ditchbook.plans.registry_reports import water_accounts
 from ditchbook.sources import responses
 from ditchbook.sources.scratch import materialize
@@ -36,12 +38,9 @@ PROPERTIES = Table(
 )
 PROPERTY_RECORDS = Table(
     "property_records",
-    "source STRING, record_id STRING, property_id STRING",
+    "source STRING, record_id STRING, place STRING, property_id STRING, generation INT",
     ("source", "record_id"),
 )
-PROPERTY_PLACES = Table(
-    "property_places", "place STRING, property_id STRING, generation INT", ("place",)
-)
 
 SOURCES = ("parcel", "member", "page_address", "account")
 
@@ -56,40 +55,53 @@ def resolve_properties(
     run with the same ``output_dir``, also when it gains a parcel, loses members or absorbs another.
     """
     store = Store(spark, output_dir)
-    records = materialize(_source_records(spark, data_dir))
-    checks = read_table(spark, data_dir, tables.PARCEL_REVIEWS)
-    linked = connected_components(_links(records, checks, max_edits))
-    located = records.where("source = 'parcel' OR site IS NOT NULL").select("place").distinct()
-    components = materialize(
-        located.join(linked.withColumnRenamed("node", "place"), "place", "full").selectExpr(
-            "place", "coalesce(component, place) AS component"
-        )
+    sited = materialize(_sited_rows(spark, data_dir))
+    parcel_sites = sited.where("source = 'parcel'")
+    parcels = materialize(
+        _placed(parcel_sites.groupBy("source", "record_id").agg(F.min("site").alias("site")))
     )
-    places = store.replace(PROPERTY_PLACES, _assign_ids(components, store.open(PROPERTY_PLACES)))
+    listings = _placed(sited.where("source <> 'parcel'"))
 
-    one_row_each = records.groupBy("source", "record_id", "place").agg(
-        *[F.min(column).alias(column) for column in ("site", "first_seen_at", "last_seen_at")]
+    same_parcel = lookup(parcel_sites, parcels, "record_id").select("site", "place")
+    checks = read_table(spark, data_dir, tables.PARCEL_REVIEWS)
+    attached = _attachments(listings, parcels, parcel_sites, checks, max_edits)
+    linked = connected_components(attached.union(same_parcel).toDF("a", "b"))
+    # A member with a placeholder for an address is at no property, unless a hand check says so.
+    on_its_own = F.when((F.col("source") == "parcel") | _is_site("place"), F.col("place"))
+    records = lookup(
+        parcels.unionByName(listings, allowMissingColumns=True),
+        linked.withColumnRenamed("node", "place"),
+        "place",
+    ).withColumn("component", F.coalesce("component", on_its_own))
+
+    earlier = store.open(PROPERTY_RECORDS)
+    generation = earlier.agg(F.expr("coalesce(max(generation) + 1, 0)")).scalar()
+    # New ids include the run's generation, so one that has been retired never comes back.
+    new_id = F.md5(F.concat_ws(":", generation, "component"))
+    properties = materialize(
+        _describe(records)
+        .join(_inherited_ids(records, earlier), "component", "left")
+        .withColumn("property_id", F.coalesce("property_id", new_id))
     )
-    resolved = materialize(lookup(one_row_each, places, "place"))
-    store.commit(
-        Write(PROPERTY_RECORDS, resolved.select("source", "record_id", "property_id")),
-        Write(PROPERTIES, _describe(resolved)),
+    resolved = lookup(records, properties.select("component", "property_id"), "component").select(
+        "source", "record_id", "place", "property_id", generation.alias("generation")
     )
+    store.commit(Write(PROPERTIES, properties.drop("component")), Write(PROPERTY_RECORDS, resolved))
     return store.read(PROPERTIES)
 
 
-def _source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all sources, with their ``site`` and ``place``. A parcel has one per site."""
+def _sited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all sources with their ``site``, if any. Only a parcel can have several."""
     seen = ("first_seen_at", "last_seen_at")
     parcel_address = f"if(trim(streetname) <> '', concat_ws(' ', {', '.join(STREET_FIELDS)}), '')"
     by_source = (
         read_table(spark, data_dir, tables.PARCELS)
         .selectExpr("string(parcel_id) AS record_id", f"{parcel_address} AS address")
         .distinct(),
-        read_table(spark, data_dir, tables.API_ADDRESSES).selectExpr(
+        spread(read_table(spark, data_dir, tables.API_ADDRESSES), "id").selectExpr(
             "id AS record_id", "address", *seen
         ),
-        read_table(spark, data_dir, tables.PAGE_ADDRESSES).selectExpr(
+        spread(read_table(spark, data_dir, tables.PAGE_ADDRESSES), "address_id").selectExpr(
             "address_id AS record_id", "address", *seen
         ),
         water_accounts(responses.read_searches(spark, data_dir)).selectExpr(
@@ -97,102 +109,102 @@ def _source_records(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     labelled = [rows.withColumn("source", F.lit(name)) for name, rows in zip(SOURCES, by_source)]
-    place = "if(source = 'parcel' OR site IS NULL, source || ':' || record_id, 'site:' || site)"
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
         .withColumn("site", once(site_address("address")))
-        .withColumn("place", F.expr(place))
         .drop("address")
     )
 
 
-def _links(records: DataFrame, checks: DataFrame, max_edits: int) -> DataFrame:
-    """Edges ``(a, b)`` between places that are one property."""
-    parcels = records.where("source = 'parcel'").selectExpr("place AS parcel", "site")
-    county_sites = parcels.where("site IS NOT NULL")
-    known_sites = county_sites.select("site").distinct()
-    unplaced = materialize(without_keys(records.where("source <> 'parcel'"), known_sites, ["site"]))
+def _placed(rows: DataFrame) -> DataFrame:
+    place = F.expr("coalesce(site, source || ':' || record_id)")
+    return rows.withColumn("place", place).drop("site")
 
-    verdicts = materialize(_verdicts(unplaced, parcels, checks))
-    confirmed = verdicts.where("support > 0")
-    refuted = verdicts.where("support < 0")
-    misspelled = _misspellings(unplaced, county_sites, max_edits).withColumn("support", F.lit(0))
-    proposals = confirmed.unionByName(without_keys(misspelled, refuted, ["place", "parcel"]))
-    chosen = collapse(proposals, ["place"], ["support", "parcel"], last=["parcel"])
-    return chosen.toDF("a", "b").union(county_sites.selectExpr("'site:' || site", "parcel"))
 
+def _is_site(place: str) -> Column:
+    return starts_with_digit(place)
+
+
+def _attachments(
+    listings: DataFrame,
+    parcels: DataFrame,
+    parcel_sites: DataFrame,
+    checks: DataFrame,
+    max_edits: int,
+) -> DataFrame:
+    """For each ``place`` that the county does not list, the ``target`` that it should, if any."""
+    county = materialize(parcel_sites.selectExpr("site AS place").dropna().distinct())
+    unlisted = materialize(without_keys(listings, county, ["place"]))
+    verdicts = materialize(_verdicts(unlisted, parcels, checks))
+    typos = _misspellings(unlisted, county, max_edits).withColumn("support", F.lit(0))
+    proposals = verdicts.where("support > 0").unionByName(
+        without_keys(typos, verdicts.where("support < 0"), ["place", "target"])
+    )
+    return collapse(proposals, ["place"], ["support", "target"], last=["target"])
 
-def _verdicts(unplaced: DataFrame, parcels: DataFrame, checks: DataFrame) -> DataFrame:
-    """For each checked ``(place, parcel)``, its ``support``: verdicts for less verdicts against.
+
+def _verdicts(listings: DataFrame, parcels: DataFrame, checks: DataFrame) -> DataFrame:
+    """For each checked ``(place, target)``, its ``support``: verdicts for less verdicts against.
 
     Some verdicts are wrong, so none is believed against two house numbers that differ.
     """
-    members = unplaced.where("source = 'member'").selectExpr(
-        "record_id AS member_id", "place", "site AS member_site"
-    )
-    tallies = (
-        lookup(checks.where("is_match IS NOT NULL"), members, "member_id", "inner")
-        .groupBy("place", "member_site", F.expr("'parcel:' || parcel_id").alias("parcel"))
+    members = listings.where("source = 'member'").selectExpr("record_id AS member_id", "place")
+    targets = parcels.selectExpr("bigint(record_id) AS parcel_id", "place AS target")
+    decided = lookup(checks.where("is_match IS NOT NULL"), members, "member_id", "inner")
+    both_numbered = _is_site("place") & _is_site("target")
+    return (
+        lookup(decided, targets, "parcel_id", "inner")
+        .where(~both_numbered | (first_word("place") == first_word("target")))
+        .groupBy("place", "target")
         .agg(F.expr("sum(if(is_match, 1, -1)) AS support"))
     )
-    numbers_fit = F.coalesce(first_word("member_site") == first_word("site"), F.lit(True))
-    return tallies.join(parcels, "parcel").where(numbers_fit).select("place", "parcel", "support")
 
 
-def _misspellings(unplaced: DataFrame, county_sites: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``place`` whose site is closer to one county site than to any other, and its parcel."""
+def _misspellings(listings: DataFrame, county: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``place`` that is closer to one county site, its ``target``, than to any other."""
 
     def direction(site: str) -> Column:
         return F.nullif(F.regexp_extract(site, r"^\S+ ([NSEW]) ", 1), F.lit(""))
 
-    targets = county_sites.groupBy(F.col("site").alias("target")).agg(
-        F.min("parcel").alias("parcel")
-    )
-    probes = unplaced.where("site IS NOT NULL").selectExpr("site AS text").distinct()
-    closest = (
-        near_matches(probes, targets.selectExpr("target AS text"), max_edits)
+    probes = listings.where(_is_site("place")).select("place").distinct()
+    return (
+        near_matches(probes.toDF("text"), county.toDF("text"), max_edits)
         # North and south are one edit apart, but on opposite sides of town.
         .where(F.coalesce(direction("probe") == direction("target"), F.lit(True)))
-        .groupBy("probe")
+        .groupBy(F.col("probe").alias("place"))
         .agg(
-            F.expr("min_by(target, (distance, target)) AS target"),
+            F.expr("min_by(target, (distance, target)) AS first_of_closest"),
             F.expr("max_by(target, (-distance, target)) AS last_of_closest"),
         )
-        .where("target = last_of_closest")
+        .where("first_of_closest = last_of_closest")
+        .selectExpr("place", "first_of_closest AS target")
     )
-    return lookup(closest, targets, "target").selectExpr("'site:' || probe AS place", "parcel")
 
 
-def _assign_ids(components: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Give each place the id of its component, which inherits an ``earlier`` id where it can.
+def _inherited_ids(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``property_id`` that each ``component`` takes over from the ``earlier`` records.
 
-    An id goes to the component with most of its former places, and a component that is offered
-    several keeps the one with most places. New ids include the run's ``generation``, so one that
-    has been retired never comes back.
+    Ids follow parcels and sites, not members, who move. An id goes to the component with most of
+    those that it had, and a component that is offered several keeps the one that brings most.
     """
-    overlaps = components.join(earlier, "place").groupBy("component", "property_id").count()
+    landmark = F.expr("if(source = 'parcel', 'parcel:' || record_id, place) AS landmark")
+    then = earlier.select(landmark, "property_id").dropna().distinct()
+    now = records.select(landmark, "component").dropna().distinct()
+    overlaps = now.join(then, "landmark").groupBy("component", "property_id").count()
     heirs = collapse(overlaps, ["property_id"], ["count", "component"], last=["component", "count"])
-    inherited = collapse(heirs, ["component"], ["count", "property_id"], last=["property_id"])
-
-    generation = earlier.agg(F.expr("coalesce(max(generation) + 1, 0)")).scalar()
-    ids = (
-        components.groupBy("component")
-        .agg(F.min("place").alias("anchor"))
-        .join(inherited, "component", "left")
-        .withColumn("generation", generation)
-        .withColumn("property_id", F.expr("coalesce(property_id, md5(generation || anchor))"))
-    )
-    return lookup(components, ids, "component").select("place", "property_id", "generation")
+    return collapse(heirs, ["component"], ["count", "property_id"], last=["property_id"])
 
 
-def _describe(resolved: DataFrame) -> DataFrame:
-    """One row per property. Its address is the county's if there is one."""
+def _describe(records: DataFrame) -> DataFrame:
+    """One row per component. Its address is the county's if there is one."""
+    is_parcel = F.col("source") == "parcel"
+    preference = F.when(_is_site("place"), F.struct(~is_parcel, "place"))
     return (
-        resolved.where("property_id IS NOT NULL")
-        .groupBy("property_id")
+        records.where("component IS NOT NULL")
+        .groupBy("component")
         .agg(
-            F.expr("coalesce(min(site) FILTER (WHERE source = 'parcel'), min(site)) AS address"),
-            F.expr("min(bigint(if(source = 'parcel', record_id, NULL))) AS parcel_id"),
+            F.min(preference)["place"].alias("address"),
+            F.min(F.when(is_parcel, F.col("record_id")).cast("bigint")).alias("parcel_id"),
             *[F.expr(f"count_if(source = '{name}') AS {name}_count") for name in SOURCES],
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),

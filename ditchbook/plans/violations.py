@@ -1,10 +1,8 @@
 """Rows of the registry and its inputs that break the tables' constraints."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.operators import constraints
@@ -14,12 +12,10 @@ from ditchbook.sources.store import read_table
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys that are null or held by several rows. One distinct row means mere copies."""
-
-    def check(table: tables.Table) -> DataFrame:
-        found = constraints.repeated_or_null_keys(read_table(spark, data_dir, table), *table.key)
-        return found.select(F.lit(table.name).alias("table_name"), "*")
-
-    return reduce(DataFrame.union, map(check, (*tables.REGISTRY, tables.SIGHTINGS, tables.PARCELS)))
+    checked = (*tables.REGISTRY, tables.SIGHTINGS, tables.PARCELS)
+    return constraints.repeated_or_null_keys(
+        {table.name: (read_table(spark, data_dir, table), table.key[0]) for table in checked}
+    )
 
 
 def not_null_violations(

@@ -152,7 +152,7 @@ def search_hits(searches: DataFrame) -> DataFrame:
 
 def read_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog responses in ``folder``, decoded."""
-    return decode_catalogs(read_table(spark, folder, tables.CATALOG_RESPONSES))
+    return decode_catalogs(spread(read_table(spark, folder, tables.CATALOG_RESPONSES), "seq"))
 
 
 def read_schedules(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def read_schedules(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The search responses in ``folder``, decoded."""
-    return decode_searches(read_table(spark, folder, tables.SEARCH_RESPONSES))
+    return decode_searches(spread(read_table(spark, folder, tables.SEARCH_RESPONSES), "seq"))
 
 
 def _lacks_value(items: str, first: str, second: str) -> Column:

@@ -98,6 +98,11 @@ class Store:
             return Store(self.spark, self.seed).open(table)
         return self.spark.createDataFrame([], table.schema).limit(0)
 
+    def own_write(self, table: Table) -> DataFrame:
+        """The rows that this writer has committed to ``table``."""
+        own = [version.path for version in self._versions(table) if version.writer == self.writer]
+        return self._scan(table, *own)
+
     def needs_rewrite(self, table: Table) -> bool:
         """Whether the next upsert will write all of ``table`` and not just the changed rows."""
         versions = self._current(table)

@@ -1,6 +1,6 @@
 """Live views of the feed of sightings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ditchbook import tables
@@ -49,6 +49,7 @@ _COUNTED_SIGHTINGS = Table(
     "counted_sightings", "seq BIGINT, member_id STRING, subdivision_id STRING, day BIGINT", ("seq",)
 )
 _WINDOW_DAYS = clock.REFRESH_INTERVAL.days
+_BLOCK_DAYS = 64
 
 
 def stream_dedupe_sightings(
@@ -169,11 +170,10 @@ def stream_weekly_coverage(
 
     def apply_batch(sightings: DataFrame, store: Store) -> None:
         counted = logged_near(store, _COUNTED_SIGHTINGS, sightings, days=_WINDOW_DAYS - 1)
-        new = materialize(without_keys(sightings.distinct(), counted, ["seq"]))
-        store.commit(
-            fold_into(store, WEEKLY_COVERAGE, _coverage_gains(new, counted), add_up),
-            log_by_day(_COUNTED_SIGHTINGS, new),
-        )
+        uncounted = without_keys(sightings.distinct(), counted, ["seq"])
+        store.commit(log_by_day(_COUNTED_SIGHTINGS, uncounted))
+        gains = _coverage_gains(store.own_write(_COUNTED_SIGHTINGS), counted)
+        store.commit(fold_into(store, WEEKLY_COVERAGE, gains, add_up))
 
     output = Store(spark, output_dir)
     stream = _with_day(complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace)))
@@ -185,35 +185,47 @@ def _with_day(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("day", clock.time_bucket("observed_at", clock.DAY))
 
 
-def _coverage_gains(new: DataFrame, counted: DataFrame) -> DataFrame:
-    """What each member's ``new`` sightings add to each window, given those ``counted`` before."""
+def _sighting_gains(new: DataFrame) -> DataFrame:
+    """How many of the ``new`` sightings lie in the window that opens on each day ``start``."""
+    return (
+        new.groupBy("subdivision_id", "day")
+        .agg(F.count("*").alias("sighting_count"))
+        .withColumn("start", F.explode(F.expr(f"sequence(day - {_WINDOW_DAYS - 1}, day)")))
+    )
+
+
+def _member_gains(new: DataFrame, counted: DataFrame) -> DataFrame:
+    """How many members each window gains from ``new`` sightings, given those ``counted`` before.
+
+    The windows in which a member was seen are bit sets over blocks of days, so a sighting is not
+    shuffled once for each window that it lies in.
+    """
     member = ["subdivision_id", "member_id"]
     earlier = with_keys(counted, new.select(*member).distinct(), member)
-    days = (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .groupBy(*member, "day")
-        .agg(F.count_if("is_new").alias("sighting_count"), F.bool_and("is_new").alias("is_new"))
-    )
-    # The windows see one row per calendar day. A window gains a member on the member's first day
-    # in it, provided that none of the member's days in it was known before.
-    by_day = Window.partitionBy(*member).orderBy(F.desc("day"))
-    neighbours = {
-        "previous_day": F.lead("day").over(by_day),
-        "next_known_day": F.min(F.expr("if(is_new, NULL, day)")).over(by_day),
-    }
-    gains_member = (
-        "coalesce(previous_day < start, true)"
-        f" AND coalesce(next_known_day >= start + {_WINDOW_DAYS}, true)"
-    )
+    seen = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    week = f"{2**_WINDOW_DAYS - 1}L"
+    windows = f"if(first < block, {week} >> int(block - first), {week} << int(first - block))"
+    blocks = f"sequence(first - pmod(first, {_BLOCK_DAYS}), day, {_BLOCK_DAYS})"
     return (
-        days.withColumns(neighbours)
-        .where("sighting_count > 0")
-        .withColumn("start", F.explode(F.expr(f"sequence(day - {_WINDOW_DAYS - 1}, day)")))
-        .selectExpr(
-            f"timestamp_micros(start * {clock.micros(clock.DAY)}) AS window_start",
-            "subdivision_id",
-            "sighting_count",
-            f"bigint({gains_member}) AS member_count",
-        )
+        seen.withColumn("first", F.col("day") - (_WINDOW_DAYS - 1))
+        .withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("windows", F.expr(windows))
+        .groupBy(*member, "block")
+        .agg(F.expr("bit_or(windows) & ~bit_or(if(is_new, 0, windows)) AS gained"))
+        .groupBy("subdivision_id", "block", "gained")
+        .agg(F.count("*").alias("member_count"))
+        .withColumn("bit", F.explode(F.expr(f"sequence(0, {_BLOCK_DAYS - 1})")))
+        .where("bit_get(gained, bit) = 1")
+        .withColumn("start", F.expr("block + bit"))
+    )
+
+
+def _coverage_gains(new: DataFrame, counted: DataFrame) -> DataFrame:
+    """What ``new`` sightings add to the counts, as rows of the coverage table."""
+    gains = _sighting_gains(new).unionByName(_member_gains(new, counted), allowMissingColumns=True)
+    return gains.selectExpr(
+        f"timestamp_micros(start * {clock.micros(clock.DAY)}) AS window_start",
+        "subdivision_id",
+        "coalesce(sighting_count, 0) AS sighting_count",
+        "coalesce(member_count, 0) AS member_count",
     )
