@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ditchbook.sources.scratch import materialize
+
 _REGULARIZATION = 0.001
 
 # Sums over partitions differ in their last digits from run to run. Keeping fewer digits of the
@@ -25,10 +27,10 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         *[F.lit(0.0).alias(name) for name in features], F.col("id").cast("double")
     )
     weighted = examples.select(columns).union(one_of_each).groupBy(*features, label).count()
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    model = LogisticRegression(
-        labelCol=label, weightCol="count", regParam=_REGULARIZATION, tol=1e-4
-    ).fit(vectors)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = GeneralizedLinearRegression(
+        family="binomial", labelCol=label, weightCol="count", regParam=_REGULARIZATION
+    ).fit(assembler.transform(materialize(weighted)))
 
     log_odds = F.lit(round(model.intercept, _WEIGHT_DIGITS))
     for column, weight in zip(columns, model.coefficients.toArray().tolist()):

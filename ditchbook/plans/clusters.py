@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.functions.text import is_short, starts_with_digit
+from ditchbook.operators.cooccurrence import common_pairs
 from ditchbook.operators.edit_distance import one_edit_links
 from ditchbook.operators.graph import connected_components
 from ditchbook.operators.joins import lookup, with_keys

@@ -10,7 +10,13 @@ from ditchbook.functions import clock
 from ditchbook.functions.text import normalize_address
 from ditchbook.operators.ordered import Previous
 from ditchbook.operators.sightings import visit_order
-from ditchbook.sources.store import publish, read_table
+from ditchbook.sources.store import Store, read_table
+
+MEMBER_SKETCHES = tables.Table(
+    "member_sketches",
+    "subdivision_id STRING, week_start DATE, sketch BINARY",
+    ("subdivision_id", "week_start"),
+)
 
 # Sketches have up to 2**14 registers, for a standard error of 0.8%. Small ones take less room.
 _SKETCH_BITS = 14
@@ -35,7 +41,7 @@ def approx_distinct_members(
         .groupBy("subdivision_id", clock.week_start("observed_at").alias("week_start"))
         .agg(sketch.alias("sketch"))
     )
-    sketches = publish(weekly, output_dir, "member_sketches")
+    sketches = Store(spark, output_dir).replace(MEMBER_SKETCHES, weekly)
 
     estimates = sketches.withColumn("member_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
     combined = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("member_estimate")

@@ -187,9 +187,9 @@ def _inherited_ids(records: DataFrame, earlier: DataFrame) -> DataFrame:
     Ids follow parcels and sites, not members, who move. An id goes to the component with most of
     those that it had, and a component that is offered several keeps the one that brings most.
     """
-    landmark = F.expr("if(source = 'parcel', 'parcel:' || record_id, place) AS landmark")
-    then = earlier.select(landmark, "property_id").dropna().distinct()
-    now = records.select(landmark, "component").dropna().distinct()
+    landmarks = "explode(array(place, if(source = 'parcel', 'parcel:' || record_id, NULL)))"
+    then = earlier.selectExpr(f"{landmarks} AS landmark", "property_id").dropna().distinct()
+    now = records.selectExpr(f"{landmarks} AS landmark", "component").dropna().distinct()
     overlaps = now.join(then, "landmark").groupBy("component", "property_id").count()
     heirs = collapse(overlaps, ["property_id"], ["count", "component"], last=["component", "count"])
     return collapse(heirs, ["component"], ["count", "property_id"], last=["property_id"])

@@ -2,18 +2,19 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match ``pattern``, in order."""
-    file_system, location = _resolve(spark, f"{escape(folder)}/{pattern}")
+    file_system, location = resolve(spark, f"{escape(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -24,10 +25,11 @@ def escape(path: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ditchbook.sources import files
 
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -14,17 +19,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to a new folder in the shared folder and read them back.
 
     This cuts their lineage. Later steps also read only the columns they need, and Spark chooses
-    their joins from the size of the files and not from an estimate.
+    their joins from the size of the files and not from an estimate. The new folder is removed when
+    the application ends, or an enclosing ``short_lived`` block does.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
+    file_system, made = files.resolve(spark, path)
+    if (block := _made_in_block.get()) is None:
+        file_system.deleteOnExit(made)
+    else:
+        block.append((file_system, made))
     return spark.read.schema(rows.schema).parquet(files.escape(path))
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what is materialized in this block at its end, so a stream does not pile it up."""
+    block = []
+    token = _made_in_block.set(block)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, made in block:
+            file_system.delete(made, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ditchbook.operators.joins import with_keys
 from ditchbook.sources import files
-from ditchbook.sources.scratch import materialize
+from ditchbook.sources.scratch import materialize, short_lived
 from ditchbook.sources.store import Store, Write
 from ditchbook.tables import Table
 
@@ -60,7 +60,8 @@ def run(
         # A batch belongs to a copy of the session that may have adaptive execution turned off.
         # The union moves it to the job's own session, where skewed joins are split.
         rows = spark.createDataFrame([], batch.schema).limit(0).union(batch)
-        apply_batch(rows, store.as_writer(f"{stream_id}-{batch_id}"))
+        with short_lived():
+            apply_batch(rows, store.as_writer(f"{stream_id}-{batch_id}"))
 
     writer = (
         stream.writeStream.foreachBatch(on_batch)

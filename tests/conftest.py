@@ -3,11 +3,24 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from ditchbook.sources import files
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Each example runs Spark jobs, so there are few of them, and each holds many rows.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,6 +63,23 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Makes the next commit whose path passes a test fail once, as if the job had been killed."""
+    touch = files.touch
+
+    def arm(is_fatal):
+        def failing_touch(spark, path):
+            if is_fatal(path):
+                monkeypatch.setattr(files, "touch", touch)
+                raise OSError("stopped for the test")
+            touch(spark, path)
+
+        monkeypatch.setattr(files, "touch", failing_touch)
+
+    return arm
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -61,11 +61,8 @@ def schedule_page(*cells):
 def write_file(path, name, rows):
     """Write rows of the table ``name``. Page addresses get the legacy zoneless type."""
     types = _ARROW_TYPES | ({"TIMESTAMP": pa.timestamp("us")} if name == "page_addresses" else {})
-    columns = dict(column.split() for column in INPUTS[name].schema.split(", "))
-    schema = pa.schema([(column, types[kind]) for column, kind in columns.items()])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(INPUTS[name].schema, rows, types), path)
 
 
 def write_tables(folder, **rows):
@@ -74,6 +71,17 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def frame_of(spark, ddl, rows):
+    """A DataFrame of ``rows``, made without starting Python workers."""
+    return spark.createDataFrame(_arrow_table(ddl, rows, _ARROW_TYPES))
+
+
+def evaluate(spark, expression, values, kind="STRING"):
+    """``expression("value")`` for each of ``values``, in order."""
+    frame = frame_of(spark, f"number INT, value {kind}", list(enumerate(values)))
+    return [result for _, result in sorted(rows_of(frame.select("number", expression("value"))))]
+
+
 def rows_of(frame):
     """The rows of a DataFrame as tuples, with times in UTC."""
     return _tuples(frame.toArrow())
@@ -83,6 +91,15 @@ def bag_of(frame):
     return Counter(rows_of(frame))
 
 
+def components_of(edges):
+    """The connected components of a small graph, as sets of nodes."""
+    components = set()
+    for edge in edges:
+        touched = {component for component in components if component.intersection(edge)}
+        components = components - touched | {frozenset(edge).union(*touched)}
+    return components
+
+
 def run_sql(folder, statement):
     """The result of a DuckDB query over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -110,6 +127,12 @@ def assert_matches_sql(frame, folder, job_name):
     _assert_same(_tuples(actual), _tuples(expected))
 
 
+def _arrow_table(ddl, rows, types):
+    columns = dict(column.split() for column in ddl.split(", "))
+    schema = pa.schema([(column, types[kind]) for column, kind in columns.items()])
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
+
+
 def _assert_same(actual, expected):
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     assert not extra and not missing, (
