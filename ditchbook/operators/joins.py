@@ -43,17 +43,28 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, keys.select(*on), on, "left_anti")
 
 
-def prefix_join(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
+def prefix_join(
+    rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, shortest: int = 1
+) -> DataFrame:
     """Pair each row with each of the distinct ``prefixes`` that its ``text`` starts with.
 
-    A text is cut at every length that some prefix has and joined on equality, so each pair formed
-    is a hit. There are few such lengths: ``n`` of them take ``n * n / 2`` characters of prefixes.
+    No prefix may be shorter than ``shortest``. A text is first cut at lengths that double from
+    there, and each such stem looks up the lengths of the prefixes that extend it by less than its
+    own length. Only those are then tried, on equality, so rows that merely start alike never meet.
     """
-    lengths = prefixes.agg(F.collect_set(F.length(prefix))).scalar()
+
+    def doublings(column: str) -> str:
+        return f"length(bin(length({column}) DIV {shortest})) - 1"
+
+    lengths = prefixes.groupBy(
+        F.expr(f"left({prefix}, {shortest} << ({doublings(prefix)}))").alias("_stem")
+    ).agg(F.collect_set(F.length(prefix)).alias("_lengths"))
+    steps = rows.withColumn("_step", F.explode(F.expr(f"sequence(0, {doublings(text)})")))
+    stems = steps.withColumn("_stem", F.expr(f"left({text}, {shortest} << _step)"))
     cut = (
-        rows.withColumns({"_lengths": lengths, "_size": F.length(text)})
+        lookup(stems, lengths, "_stem")
         .withColumn("_length", F.explode("_lengths"))
-        .where("_length <= _size")
+        .where(F.col("_length") <= F.length(text))
         .select(*rows.columns, F.left(text, "_length").alias(prefix))
     )
     return with_keys(cut, prefixes, [prefix])

@@ -1,4 +1,4 @@
-"""The county's parcels as addresses."""
+"""Addresses and the county's parcels as texts that can be compared."""
 
 from pyspark.sql import DataFrame
 

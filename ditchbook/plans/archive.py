@@ -134,7 +134,7 @@ def replay_refresh_decisions(
 
 
 def failure_streaks(spark: SparkSession, data_dir: str, *, min_failures: int = 3) -> DataFrame:
-    """Find runs of unusable responses for one subdivision, and when each was followed by success."""
+    """Find runs of unusable responses for one subdivision, and when it recovered."""
     order = fetch_order(read_table(spark, data_dir, tables.SCHEDULE_RESPONSES))
     return (
         order.runs(_attempts(spark, data_dir), ["usable"])

@@ -9,9 +9,9 @@ from ditchbook.operators.cooccurrence import common_pairs
 from ditchbook.operators.edit_distance import one_edit_links
 from ditchbook.operators.graph import connected_components
 from ditchbook.operators.joins import lookup, with_keys
-from ditchbook.operators.parcels import with_text
 from ditchbook.operators.set_overlap import similar_sets
 from ditchbook.operators.sightings import complete_sightings
+from ditchbook.operators.texts import with_text
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import read_table
 
@@ -107,11 +107,14 @@ def mine_word_variants(spark: SparkSession, data_dir: str, *, min_members: int =
         .distinct()
         .withColumn("words", F.split("text", " "))
     )
-    # Rival words are those that fill the same gap in an address, which a fingerprint stands for.
-    around = "index, slice(words, 1, index), slice(words, index + 2, size(words))"
-    gap = f"struct(xxhash64(1, {around}) AS high, xxhash64(2, {around}) AS low)"
+    # Rival words fill the same gap in an address. The gap's 128-bit fingerprint is the XOR of the
+    # other words' hashes, which takes one step per word however long the text is.
+    hashes = "transform(words, (item, index) -> xxhash64({}, index, item))"
+    whole = f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next)"
+    gap = "struct(index, high ^ xxhash64(1, index, item), low ^ xxhash64(2, index, item))"
     fillers = (
-        spellings.select("*", F.posexplode("words").alias("index", "item"))
+        spellings.selectExpr("*", f"{whole.format(1)} AS high", f"{whole.format(2)} AS low")
+        .select("*", F.posexplode("words").alias("index", "item"))
         .where("index > 0")
         .selectExpr("member_id AS owner", f"{gap} AS basket", "item")
     )

@@ -43,7 +43,9 @@ def approx_distinct_members(
     )
     sketches = Store(spark, output_dir).replace(MEMBER_SKETCHES, weekly)
 
-    estimates = sketches.withColumn("member_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
+    estimates = sketches.select(
+        "subdivision_id", "week_start", F.hll_sketch_estimate("sketch").alias("member_estimate")
+    )
     combined = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("member_estimate")
     for level in (["subdivision_id"], ["week_start"], []):
         totals = sketches.groupBy(*level).agg(combined)

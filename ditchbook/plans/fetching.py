@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ditchbook import tables
 from ditchbook.functions.clock import DEFAULT_CLOCK, REFRESH_INTERVAL, instant, is_due
 from ditchbook.functions.evaluation import once
-from ditchbook.functions.text import is_short, normalize_address
+from ditchbook.functions.text import MIN_ADDRESS_LENGTH, is_short, normalize_address
 from ditchbook.functions.urls import schedule_url, search_url
 from ditchbook.operators.joins import prefix_join
-from ditchbook.operators.parcels import with_text
+from ditchbook.operators.texts import with_text
 from ditchbook.sources.store import publish, read_table
 
 SCHEDULE_BASE_URL = "https://utility.example/schedule/subdivision/"
@@ -58,6 +58,6 @@ def search_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     members = with_text(read_table(spark, data_dir, tables.API_ADDRESSES))
-    return prefix_join(members, "text", terms, "term").selectExpr(
+    return prefix_join(members, "text", terms, "term", MIN_ADDRESS_LENGTH).selectExpr(
         "term", "id AS member_id", "subdivision_id", "address"
     )

@@ -50,7 +50,7 @@ def refresh_from_json(
     set_catalogs_aside = store.append_new(tables.REJECTED_CATALOGS, responses.rejected(catalogs))
     if responses.accepted(catalogs).isEmpty():
         store.commit(set_catalogs_aside)
-        raise NoCatalogError(f"No usable catalog in {data_dir}; see the quarantine in {store.root}.")
+        raise NoCatalogError(f"No usable catalog in {data_dir}; rejects are in {store.root}.")
 
     refresh = plan_refresh(
         store.open(tables.API_SUBDIVISIONS),

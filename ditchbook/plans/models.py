@@ -10,7 +10,7 @@ from ditchbook.functions import clock
 from ditchbook.functions.evaluation import once
 from ditchbook.functions.streets import ANY_NUMBER, STREET_FIELDS, parse_street_address
 from ditchbook.functions.text import normalize_address
-from ditchbook.operators.joins import lookup
+from ditchbook.operators.joins import lookup, with_keys
 from ditchbook.operators.logistic import fit_probability
 from ditchbook.operators.ordered import RunningSum
 from ditchbook.operators.partitioning import spread
@@ -36,15 +36,19 @@ def learn_parcel_matcher(
     members = read_table(spark, data_dir, tables.API_ADDRESSES).selectExpr(
         "id AS member_id", "address"
     )
-    parcels = read_table(spark, data_dir, tables.PARCELS).distinct()
     checks = read_table(spark, data_dir, tables.PARCEL_REVIEWS)
+    checked_parcels = with_keys(
+        read_table(spark, data_dir, tables.PARCELS),
+        checks.select("parcel_id").distinct(),
+        ["parcel_id"],
+    )
 
     pair = ["member_id", "parcel_id"]
-    compared = (
-        lookup(checks.select(*pair).distinct(), members, "member_id", "inner")
-        .withColumn("street", once(parse_street_address("address", ANY_NUMBER)))
-        .join(parcels, "parcel_id")
-        .select(*pair, *[_agreement(field).alias(field) for field in STREET_FIELDS])
+    addresses = lookup(checks.select(*pair).distinct(), members, "member_id").withColumn(
+        "street", once(parse_street_address("address", ANY_NUMBER))
+    )
+    compared = _with_parcel_rows(addresses, checked_parcels).select(
+        *pair, *[_agreement(field).alias(field) for field in STREET_FIELDS]
     )
     fit = F.expr(" + ".join(STREET_FIELDS)).alias("fit")
     best = compared.groupBy(*pair).agg(F.max(F.struct(fit, *STREET_FIELDS)).alias("best"))
@@ -121,7 +125,8 @@ def score_odd_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Normalized text has no tabs or line feeds, so they can mark its start and its end.
     marked = F.concat(F.lit("\t"), normalize_address("address"), F.lit("\n"))
-    members = spread(read_table(spark, data_dir, tables.API_ADDRESSES).select("id", "address"), "id")
+    stored = read_table(spark, data_dir, tables.API_ADDRESSES)
+    members = spread(stored.select("id", "address"), "id")
     # A step from one code point to the next is packed into one integer, 21 bits for each.
     steps = (
         members.select("id", once(F.split(marked, "")).alias("symbols"))
@@ -140,9 +145,33 @@ def score_odd_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(scores.hint("merge"), "id")
 
 
+def _with_parcel_rows(addresses: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Set each parsed ``street`` beside those rows of its ``parcel`` that can fit it best.
+
+    These are the fullest row with its house number, the fullest with its street name, the fullest
+    with both and the fullest of all, so a parcel with very many rows costs no more than another.
+    """
+
+    def hooks(side: str) -> Column:
+        number, name = f"{side}.streetnumb", f"{side}.streetname"
+        choices = f"array({number} || '|' || {name}, {number} || '|', '|' || {name}, '')"
+        return F.explode(F.expr(choices))
+
+    fields = [F.nullif(normalize_address(name), F.lit("")).alias(name) for name in STREET_FIELDS]
+    fullness = " + ".join(f"int(parcel.{name} IS NOT NULL)" for name in STREET_FIELDS)
+    fullest = (
+        parcels.withColumn("parcel", once(F.struct(*fields)))
+        .withColumn("hook", hooks("parcel"))
+        .groupBy("parcel_id", "hook")
+        .agg(F.expr(f"max_by(parcel, ({fullness}, parcel)) AS parcel"))
+    )
+    hooked = addresses.withColumn("hook", hooks("street"))
+    return lookup(hooked, fullest, ["parcel_id", "hook"], "inner")
+
+
 def _agreement(field: str) -> Column:
     """2 if the member's and the parcel's field are equal, 1 if nearly, -2 if not, 0 if unknown."""
-    ours, theirs = F.col(f"street.{field}"), F.nullif(normalize_address(field), F.lit(""))
+    ours, theirs = f"street.{field}", f"parcel.{field}"
     edits = F.levenshtein(ours, theirs, _TYPO_EDITS if field == "streetname" else 0)
     return F.when(edits == 0, 2).when(edits > 0, 1).when(edits < 0, -2).otherwise(0)
 

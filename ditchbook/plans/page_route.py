@@ -81,7 +81,7 @@ def apply_page_addresses(stored: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def summarize_run(listed: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Count the listed subdivisions with and without a readable page, and those pages' addresses."""
+    """Count the listed subdivisions with and without a readable page, and the addresses seen."""
     found = (
         schedules.where("reason IS NULL")
         .groupBy("request_key")

@@ -15,8 +15,8 @@ from ditchbook.functions.text import (
 from ditchbook.operators.edit_distance import near_matches
 from ditchbook.operators.joins import lookup, without_keys
 from ditchbook.operators.ordered import LastKnown, OrderedGroups
-from ditchbook.operators.parcels import parcel_texts, with_street_address, with_text
 from ditchbook.operators.partitioning import spread
+from ditchbook.operators.texts import parcel_texts, with_street_address, with_text
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import read_table
 
@@ -114,7 +114,9 @@ def fuzzy_parcel_match(spark: SparkSession, data_dir: str, *, max_edits: int = 2
         _parcels(spark, data_dir).groupBy("text").agg(F.min("parcel_id").alias("parcel_id"))
     )
     members = _members(spark, data_dir).where(starts_with_digit("text"))
-    unmatched = materialize(without_keys(members.select("id", "address", "text"), parcels, ["text"]))
+    unmatched = materialize(
+        without_keys(members.select("id", "address", "text"), parcels, ["text"])
+    )
     matches = near_matches(unmatched.select("text").distinct(), parcels.select("text"), max_edits)
     best = (
         lookup(matches, parcels.withColumnRenamed("text", "target"), "target")

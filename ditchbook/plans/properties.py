@@ -198,12 +198,12 @@ def _inherited_ids(records: DataFrame, earlier: DataFrame) -> DataFrame:
 def _describe(records: DataFrame) -> DataFrame:
     """One row per component. Its address is the county's if there is one."""
     is_parcel = F.col("source") == "parcel"
-    preference = F.when(_is_site("place"), F.struct(~is_parcel, "place"))
+    county_first = F.when(_is_site("place"), F.struct(~is_parcel, "place"))
     return (
         records.where("component IS NOT NULL")
         .groupBy("component")
         .agg(
-            F.min(preference)["place"].alias("address"),
+            F.min(county_first)["place"].alias("address"),
             F.min(F.when(is_parcel, F.col("record_id")).cast("bigint")).alias("parcel_id"),
             *[F.expr(f"count_if(source = '{name}') AS {name}_count") for name in SOURCES],
             F.min("first_seen_at").alias("first_seen_at"),

@@ -72,7 +72,7 @@ def link_accounts_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def water_accounts(searches: DataFrame) -> DataFrame:
-    """Each account in the decoded searches as last seen, its address normalized and without town."""
+    """Each account in the decoded searches as last seen, with its normalized street address."""
     described = ["subdivision_id", "complete_address"]
     hits = responses.search_hits(searches).dropna(subset=["account_number", *described])
     latest = collapse(hits, ["account_number"], ["fetched_at", "seq", "position"], last=described)
@@ -81,7 +81,7 @@ def water_accounts(searches: DataFrame) -> DataFrame:
 
 
 def subdivision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each subdivision its size, its freshness and its counts of short and shared addresses."""
+    """Give each subdivision its size, freshness and counts of short and shared addresses."""
     addresses = read_table(spark, data_dir, tables.API_ADDRESSES)
     texts = addresses.groupBy(F.col("subdivision_id").alias("id"), "address").agg(
         F.count("*").alias("members"), F.max("last_seen_at").alias("last_seen_at")

@@ -10,8 +10,8 @@ from ditchbook import tables
 from ditchbook.functions import clock, streets, text, urls
 from ditchbook.operators import duplicates, merge
 from ditchbook.operators.joins import lookup
-from ditchbook.operators.parcels import with_street_address
 from ditchbook.operators.sightings import complete_sightings
+from ditchbook.operators.texts import with_street_address
 from ditchbook.plans import fetching, page_route
 from ditchbook.plans.archive import landed_responses
 from ditchbook.sources import pages, responses
@@ -209,7 +209,8 @@ def normalized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key that the page route would give each member's address."""
-    return _beside_address(spark, data_dir, address_id=text.address_key("subdivision_id", "address"))
+    key = text.address_key("subdivision_id", "address")
+    return _beside_address(spark, data_dir, address_id=key)
 
 
 def sorted_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,10 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match ``pattern``, in order."""
+def glob_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match ``pattern``, from the last by name to the first."""
     file_system, location = resolve(spark, f"{escape(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().toString()
 
 
 def escape(path: str) -> str:

@@ -21,8 +21,10 @@ from ditchbook.operators.migration import with_utc_times
 from ditchbook.sources import files, scratch
 from ditchbook.tables import REGISTRY, Table
 
-# A table is written out whole after this many upserts, which bounds the work of reading it.
+# A table is written out whole after this many upserts or appends, which bounds the number of
+# folders that it is read from.
 MAX_UPSERTS = 24
+MAX_APPENDS = 500
 
 _MARKER = "_COMMITTED"
 _REMOVED = "_removed"
@@ -117,6 +119,9 @@ class Store:
     def commit(self, *writes: Write) -> None:
         """Run the writes side by side and, if all succeed, make them visible in the order given."""
         pending = [write for write in writes if not self._already_committed(write.table)]
+        for table in (write.table for write in pending if write.mode == "append"):
+            if len(self._current(table)) > MAX_APPENDS:
+                self.as_writer(None)._rewrite(table)
         with ThreadPoolExecutor() as pool:
             staged = [
                 pool.submit(inheritable_thread_target(self.spark)(self._stage), write)
@@ -130,6 +135,9 @@ class Store:
         self.commit(Write(table, rows))
         return self.as_writer(None).read(table)
 
+    def _rewrite(self, table: Table) -> None:
+        files.touch(self.spark, f"{self._stage(Write(table, self.read(table)))}/{_MARKER}")
+
     def _stage(self, write: Write) -> str:
         table, rows, mode, _ = self._prepare_upsert(write) if write.mode == "upsert" else write
         number = max((version.number for version in self._versions(table)), default=0) + 1
@@ -151,18 +159,18 @@ class Store:
         return Write(table, changes, "upsert")
 
     def _versions(self, table: Table) -> list[_Version]:
-        versions = []
-        for marker in files.glob(self.spark, f"{self.root}/{table.name}", f"*/{_MARKER}"):
+        """The committed versions in order, from the last whole one that is not this writer's."""
+        versions, folder = [], f"{self.root}/{table.name}"
+        for marker in files.glob_descending(self.spark, folder, f"*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
             number, mode, writer = path.rpartition("/")[2].rpartition("_")[0].split("_", 2)
             versions.append(_Version(path, int(number), mode, writer))
-        return versions
+            if mode == "replace" and writer != self.writer:
+                break
+        return versions[::-1]
 
     def _current(self, table: Table) -> list[_Version]:
-        """The last whole version and those after it, leaving out this writer's own."""
-        versions = [each for each in self._versions(table) if each.writer != self.writer]
-        whole = [at for at, version in enumerate(versions) if version.mode == "replace"]
-        return versions[max(whole, default=0) :]
+        return [version for version in self._versions(table) if version.writer != self.writer]
 
     def _already_committed(self, table: Table) -> bool:
         return any(version.writer == self.writer for version in self._versions(table))

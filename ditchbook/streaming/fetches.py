@@ -240,7 +240,9 @@ def stream_failed_fetch_fallbacks(
         .where(responses.is_failed_fetch())
         .selectExpr("seq", "request_key", "fetched_at", "false AS is_page")
     )
-    captured = follow(spark, data_dir, tables.SCHEDULE_PAGES, pace).selectExpr("*", "true AS is_page")
+    captured = follow(spark, data_dir, tables.SCHEDULE_PAGES, pace).withColumn(
+        "is_page", F.lit(True)
+    )
     output = Store(spark, output_dir)
     stream = failed.unionByName(captured, allowMissingColumns=True)
     run("failed_fetch_fallbacks", stream, apply_batch, output, progress_dir, pace)

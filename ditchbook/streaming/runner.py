@@ -107,5 +107,6 @@ def logged_near(store: Store, log: Table, batch: DataFrame, days: int = 0) -> Da
     logged = store.open(log)
     if not store.holds(log):
         return logged
-    near = batch.select("day").distinct().selectExpr(f"explode(sequence(day - {days}, day + {days}))")
-    return logged.where(F.col("day").isin([day for (day,) in near.distinct().collect()]))
+    touched = [day for (day,) in batch.select("day").distinct().collect()]
+    near = {day + offset for day in touched for offset in range(-days, days + 1)}
+    return logged.where(F.col("day").isin(sorted(near)))

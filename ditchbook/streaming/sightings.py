@@ -128,7 +128,8 @@ def stream_duplicate_addresses(
     """
 
     def latest(rows: DataFrame) -> DataFrame:
-        return collapse(rows, ["id"], ["observed_at", "seq"], last=["address", "observed_at", "seq"])
+        order = ["observed_at", "seq"]
+        return collapse(rows, ["id"], order, last=["address", *order])
 
     def apply_batch(sightings: DataFrame, store: Store) -> None:
         sighted = sightings.selectExpr("member_id AS id", "address", "observed_at", "seq")

@@ -15,7 +15,7 @@ _IDS = ["7", "07", "9", "10", "", "Oak Acres", "7:1", "12", "13"]
 _PLACEHOLDERS = ["", " ", "-", "   ", "NA", "🏠🏠", "Ditch", "ditch", "UNKNOWN", "0", "1 A", "～ x"]
 _NUMBERS = ["1", "5", "9", "10", "012", "12", "12A", "12 1/2", "0", "1234567890"]
 _NAMES = ["Oak", "Oaks", "Oka", "Straße", "Peñón", "Penón", "St", "North", "A%_*+/~ & <B>"]
-_SPACES = [" "] * 8 + ["  ", "\t", "\xa0", " ", "\x1f", "\n"]
+_SPACES = [" "] * 8 + ["  ", "\t", "\xa0", "\u2003", "\x1f", "\n"]
 _STATUSES = [200] * 14 + [204, 302, 399, 400, 404, 404, 500, 599, 600, None]
 _NOT_A_PAYLOAD = [None, "", " ", "null", "7", '"text"', "[]", "{}", "<html>", "{'id': 1}", "[1]"]
 
@@ -174,7 +174,8 @@ class _Generator(random.Random):
         return "".join(self.records(option))
 
     def schedule_page(self):
-        heading = self.choice(["Full schedule"] * 6 + ["&nbsp;Full <i>schedule</i>", "Full Schedule"])
+        variants = ["&nbsp;Full <i>schedule</i>", "Full Schedule"]
+        heading = self.choice(["Full schedule"] * 6 + variants)
         rows = self.records(lambda: f"<TR><td>{self.marked_up(self.address())}</td><td>6</td></TR>")
         table = (
             "<table><thead><tr><td>ADDRESS</td></tr></thead><tr><th>Monday</th></tr>"

@@ -61,14 +61,15 @@ def test_the_audit_draws_five_from_every_subdivision_without_bias(spark, folder)
         groups[parent].append(key)
     drawn = rows_of(audit_sample(spark, folder))
     assert len(set(drawn)) == len(drawn)
-    assert Counter(row[1] for row in drawn) == {key: min(len(ids), 5) for key, ids in groups.items()}
+    quotas = {parent: min(len(ids), 5) for parent, ids in groups.items()}
+    assert Counter(row[1] for row in drawn) == quotas
     assert all(size == len(groups[parent]) for _, parent, _, size in drawn)
     offsets = [(groups[parent].index(key) + 0.5) / size - 0.5 for key, parent, _, size in drawn]
     assert abs(sum(offsets)) <= 1.5 * math.sqrt(sum(row[3] > 5 for row in drawn))
 
 
 def test_the_audit_depends_on_the_seed_and_not_on_row_order(spark, awkward, data):
-    reordered = data(api_addresses=sql_rows(awkward, "SELECT * FROM api_addresses ORDER BY address"))
+    reordered = data(api_addresses=sql_rows(awkward, "FROM api_addresses ORDER BY address"))
     drawn = bag_of(audit_sample(spark, awkward, seed=1))
     assert_rows(audit_sample(spark, reordered, seed=1), drawn)
     assert bag_of(audit_sample(spark, awkward, seed=2)) != drawn

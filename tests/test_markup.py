@@ -9,7 +9,7 @@ HEADER = "<table><tr><th>Address</th></tr>"
 
 TABLES = {
     "rendered text": (
-        HEADER + "<tr><td> 1\n <b>N</b><!-- x --> O&#97;k&nbsp;&amp;lt;<br/>2<style>p{}</style></td>",
+        HEADER + "<tr><td> 1\n <b>N</b><!--x--> O&#97;k&nbsp;&amp;lt;<br/>2<style>p{}</style></td>",
         [None, " 1 N Oak\xa0&lt;\n2"],
     ),
     "end tags left out": (HEADER + "<tr><td>1<td>x<tr><th>y<td>2</table>z", [None, "1", "2"]),

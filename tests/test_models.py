@@ -52,7 +52,8 @@ def test_every_later_case_is_scored_the_same_on_every_run(spark, awkward):
             FROM ({sql.statement("schedule_churn")}) WHERE fetched_at >= '{TRAINING_CUTOFF}'""",
     )
     scored = predict_schedule_change(spark, awkward)
-    assert_rows(scored.where("change_probability BETWEEN 0 AND 1").drop("change_probability"), cases)
+    in_range = scored.where("change_probability BETWEEN 0 AND 1")
+    assert_rows(in_range.drop("change_probability"), cases)
     assert bag_of(predict_schedule_change(spark, awkward)) == bag_of(scored)
 
 

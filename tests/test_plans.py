@@ -31,7 +31,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, p
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS payload", "if(id % 3 = 0, 'hot', string(id)) AS key"
     )
-    joined = lookup(rows, rows.groupBy("key").count(), "key", how)
+    joined = lookup(rows, rows.groupBy("key").count().where("count > 1"), "key", how)
     regrouped = joined.groupBy("key").agg(F.max(F.hash(*joined.columns)))
     regrouped.collect()
     assert "skew=true" in plan_of(regrouped)

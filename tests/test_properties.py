@@ -70,7 +70,11 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
 
 def test_ids_stay_with_the_land_across_refreshes(spark, data, output):
     before = data(
-        parcels=[(1, "1", "N", "OAK", "ST"), (2, "5", "N", "ASH", "ST"), (3, "5", "N", "ASH", "ST")],
+        parcels=[
+            (1, "1", "N", "OAK", "ST"),
+            (2, "5", "N", "ASH", "ST"),
+            (3, "5", "N", "ASH", "ST"),
+        ],
         api_addresses=members(mover="1 N Oak St", early="7 N Elmm St"),
     )
     resolve_properties(spark, before, output)

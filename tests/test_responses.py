@@ -14,7 +14,7 @@ def landed(*answers):
 def test_valid_json_is_exactly_one_value(spark):
     valid = ["null", "0", '""', " [ ] ", '{"a": 1, "a": 2}', '{"a": "\\u00f1\\n"}', "1e999"]
     invalid = [None, "", " ", "{", '{"a": 1}}', "[1]]", "1 2", "1, 2", "{'a': 1}", "NaN", "07"]
-    invalid += ['{"a": 1,}', '"tab\there"', '"open', "[] // comment", "﻿[]"]
+    invalid += ['{"a": 1,}', '"tab\there"', '"open', "[] // comment", "\ufeff[]"]
     verdicts = evaluate(spark, is_valid_json, valid + invalid)
     assert verdicts == [True] * len(valid) + [False] * len(invalid)
 

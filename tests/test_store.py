@@ -78,6 +78,14 @@ def test_a_retry_sees_the_old_state_and_does_not_write_twice(store, counts):
     assert_rows(store.read(COUNTS), [("a", 1), ("b", 2)])
 
 
+def test_a_long_log_is_gathered_up_without_upsetting_a_retry(store, counts, monkeypatch):
+    monkeypatch.setattr("ditchbook.sources.store.MAX_APPENDS", 2)
+    for batch in [0, 1, 2, 3, 3]:
+        store.as_writer(f"batch{batch}").commit(Write(COUNTS, counts(("a", batch)), "append"))
+    assert_rows(store.read(COUNTS), [("a", batch) for batch in range(4)])
+    assert len({Path(file).parent for file in store.read(COUNTS).inputFiles()}) == 2
+
+
 def test_a_block_removes_its_own_scratch_tables_and_no_others(counts):
     def is_stored(frame):
         return Path(urlparse(frame.inputFiles()[0]).path).exists()

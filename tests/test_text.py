@@ -13,19 +13,22 @@ EVERY_CHARACTER = [f"{char}a{char}{char}b{char}" for char in map(chr, range(0x31
 
 
 def test_white_space_is_what_python_takes_for_it(spark):
-    assert evaluate(spark, strip_text, EVERY_CHARACTER) == [text.strip() for text in EVERY_CHARACTER]
-    word_counts = [text.count(" ") + 1 for text in evaluate(spark, normalize_address, EVERY_CHARACTER)]
+    stripped = evaluate(spark, strip_text, EVERY_CHARACTER)
+    assert stripped == [text.strip() for text in EVERY_CHARACTER]
+    normalized = evaluate(spark, normalize_address, EVERY_CHARACTER)
+    word_counts = [text.count(" ") + 1 for text in normalized]
     assert word_counts == [len(text.split()) for text in EVERY_CHARACTER]
 
 
-@given(st.lists(st.text("aZ1ßñİŉ🏠., \t\n\x1c\x85\xa0 ​"), min_size=30))
+@given(st.lists(st.text("aZ1ßñİŉ🏠., \t\n\x1c\x85\xa0\u2003\u200b"), min_size=30))
 def test_normalizing_matches_python_and_is_idempotent(spark, texts):
     expected = [" ".join(word.upper() for word in text.split()) for text in texts]
     assert evaluate(spark, normalize_address, texts + expected) == expected + expected
 
 
 def test_spellings_of_an_address_share_a_key(spark):
-    keys = evaluate(spark, lambda text: address_key(F.lit("7"), text), ["1  n Oak st", "1 N OAK ST"])
+    spellings = ["1  n Oak st", "1 N OAK ST"]
+    keys = evaluate(spark, lambda text: address_key(F.lit("7"), text), spellings)
     assert keys == ["7:1 N OAK ST"] * 2
 
 
