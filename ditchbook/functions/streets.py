@@ -68,6 +68,16 @@ def site_address(text: Column | str) -> Column:
     return bind(parse_street_address(text, ANY_NUMBER), standardize)
 
 
+def site_parts(site: Column | str) -> Column:
+    """A site's ``core`` of number and name, apart from its ``direction`` and ``type``, if any."""
+    pattern = f"^({ANY_NUMBER} )(?:([NSEW]) )?(.+?)(?: ({_STREET_TYPE}))?$"
+    return F.struct(
+        F.regexp_replace(site, pattern, "$1$3").alias("core"),
+        F.nullif(F.regexp_extract(site, pattern, 2), F.lit("")).alias("direction"),
+        F.nullif(F.regexp_extract(site, pattern, 4), F.lit("")).alias("type"),
+    )
+
+
 def _street_fields(groups: Column) -> Column:
     number, direction, name, street_type, extra = (
         F.when(F.get(groups, index) != "", F.get(groups, index)) for index in range(1, 6)

@@ -83,7 +83,6 @@ def _messages(described: DataFrame) -> DataFrame:
         )
         .where("text <> ''")
     )
-    # A title seen for one request key only is the name of a subdivision, and says nothing.
     telling = (
         pieces.groupBy("tag", "text")
         .agg(
@@ -92,9 +91,13 @@ def _messages(described: DataFrame) -> DataFrame:
         )
         .where("only_on_failures AND (widespread OR tag <> 'h1')")
     )
+    # A title is usually the name of the subdivision, so it counts only if several request keys
+    # have it and the page says nothing else.
     in_page_order = "sort_array(collect_list(struct(index, '<' || tag || '>' || text AS piece)))"
     return (
         with_keys(pieces.where("kind IS NOT NULL"), telling, ["tag", "text"])
-        .groupBy("page_type", "seq")
+        .groupBy("page_type", "seq", F.expr("tag = 'h1'").alias("is_title"))
         .agg(F.expr(f"array_join({in_page_order}.piece, ' ') AS message"))
+        .groupBy("page_type", "seq")
+        .agg(F.min_by("message", "is_title").alias("message"))
     )

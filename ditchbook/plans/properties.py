@@ -5,8 +5,8 @@ address, a place of its own. Places are linked into properties:
 
 * the sites that the county lists for one parcel to each other;
 * a place that the county does not list to at most one that it does, which hand checks have
-  confirmed or which is the only one that it is a typo of. Such a link can be wrong, but it can
-  never merge two parcels.
+  confirmed or which is the only one that it is a typo or an incomplete form of. Such a link can be
+  wrong, but it can never merge two parcels.
 """
 
 from functools import reduce
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.functions.evaluation import once
-from ditchbook.functions.streets import STREET_FIELDS, site_address
+from ditchbook.functions.streets import STREET_FIELDS, site_address, site_parts
 from ditchbook.functions.text import first_word, starts_with_digit
 from ditchbook.operators.edit_distance import near_matches
 from ditchbook.operators.graph import connected_components
@@ -136,9 +136,9 @@ def _attachments(
     county = materialize(parcel_sites.selectExpr("site AS place").dropna().distinct())
     unlisted = materialize(without_keys(listings, county, ["place"]))
     verdicts = materialize(_verdicts(unlisted, parcels, checks))
-    typos = _misspellings(unlisted, county, max_edits).withColumn("support", F.lit(0))
+    guesses = _closest_sites(unlisted, county, max_edits).withColumn("support", F.lit(0))
     proposals = verdicts.where("support > 0").unionByName(
-        without_keys(typos, verdicts.where("support < 0"), ["place", "target"])
+        without_keys(guesses, verdicts.where("support < 0"), ["place", "target"])
     )
     return collapse(proposals, ["place"], ["support", "target"], last=["target"])
 
@@ -160,17 +160,30 @@ def _verdicts(listings: DataFrame, parcels: DataFrame, checks: DataFrame) -> Dat
     )
 
 
-def _misspellings(listings: DataFrame, county: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``place`` that is closer to one county site, its ``target``, than to any other."""
+def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``place`` that is closer to one county site, its ``target``, than to any other.
 
-    def direction(site: str) -> Column:
-        return F.nullif(F.regexp_extract(site, r"^\S+ ([NSEW]) ", 1), F.lit(""))
+    Closeness is that of the street names. A direction or type may be missing on either side but
+    must not differ: north and south are one edit apart, and on opposite sides of town.
+    """
+
+    def split(sites: DataFrame, side: str) -> DataFrame:
+        parts = sites.select("place", site_parts("place").alias("parts"))
+        return parts.selectExpr(f"parts.core AS {side}", f"struct(place, parts.*) AS of_{side}")
+
+    def cores(sites: DataFrame) -> DataFrame:
+        return sites.select(F.col(sites.columns[0]).alias("text")).distinct()
 
-    probes = listings.where(_is_site("place")).select("place").distinct()
+    probes = split(listings.where(_is_site("place")).select("place").distinct(), "probe")
+    targets = materialize(split(county, "target"))
+    # A core has at most one site per direction and type.
     return (
-        near_matches(probes.toDF("text"), county.toDF("text"), max_edits)
-        # North and south are one edit apart, but on opposite sides of town.
-        .where(F.coalesce(direction("probe") == direction("target"), F.lit(True)))
+        near_matches(cores(probes), cores(targets), max_edits)
+        .join(probes, "probe")
+        .join(targets, "target")
+        .where("coalesce(of_probe.direction = of_target.direction, true)")
+        .where("coalesce(of_probe.type = of_target.type, true)")
+        .selectExpr("of_probe.place AS probe", "of_target.place AS target", "distance")
         .groupBy(F.col("probe").alias("place"))
         .agg(
             F.expr("min_by(target, (distance, target)) AS first_of_closest"),

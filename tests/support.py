@@ -124,7 +124,7 @@ def assert_matches_sql(frame, folder, job_name):
     actual, expected = frame.toArrow(), run_sql(folder, sql.statement(job_name))
     columns = [[(field.name, field.type) for field in each.schema] for each in (actual, expected)]
     assert columns[0] == columns[1], columns
-    _assert_same(_tuples(actual), _tuples(expected))
+    _assert_same(_tuples(actual), _tuples(expected), f"On {folder}: ")
 
 
 def _arrow_table(ddl, rows, types):
@@ -133,10 +133,10 @@ def _arrow_table(ddl, rows, types):
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
-def _assert_same(actual, expected):
+def _assert_same(actual, expected, context=""):
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     assert not extra and not missing, (
-        f"{extra.total()} unexpected, such as {sorted(extra, key=repr)[:3]}\n"
+        f"{context}{extra.total()} unexpected, such as {sorted(extra, key=repr)[:3]}\n"
         f"{missing.total()} missing, such as {sorted(missing, key=repr)[:3]}"
     )
 

@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ditchbook import sql
@@ -30,11 +32,14 @@ def empty(tmp_path_factory):
     return write_tables(folder, catalog_responses=[(1, "A", 200, catalog(), day(0))])
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_sql(spark, name, tables, supplied, awkward, empty):
-    folder = {"supplied": supplied(0.01), "awkward": awkward, "empty": empty}[tables]
-    assert_matches_sql(JOBS[name](spark, folder), folder, name)
+def test_job_matches_sql(spark, name, supplied, awkward, empty):
+    def check(folder):
+        assert_matches_sql(JOBS[name](spark, folder), folder, name)
+
+    # Small jobs mostly wait on planning, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [supplied(0.01), awkward, empty]))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_ORDERED_GROUPS)

@@ -32,6 +32,7 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
             spelled_out="1 North Oak Street #2",
             other_entrance="40 E Corner Rd",
             typo="1 N Oka St",
+            untyped="3 Oak",
             across_town="1 S Oak St",
             refuted_typo="3 N Oaks St",
             wrong_verdict="9 N Oak St",
@@ -54,7 +55,7 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
     assert groups.pop(None) == {"placeholder"}
     assert sorted(map(sorted, groups.values())) == [
         ["007", "1", "1:1 N OAK ST", "other_entrance", "spelled_out", "typo"],
-        ["2"],
+        ["2", "untyped"],
         ["3", "confirmed"],
         ["4"],
         ["across_town"],
