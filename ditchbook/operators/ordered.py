@@ -96,7 +96,10 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
-        """Choose the cuts from ``rows``, which are counted and sampled and so should be a scan."""
+        """Choose the cuts by counting and sampling ``rows``.
+
+        They can be the plain table that the rows to be annotated are later derived from.
+        """
         positions = rows.select(key, *order)
         cuts = _sample_cuts(positions)
         return cls(key, order, _slice_number(positions, cuts) if cuts else None)
@@ -198,6 +201,7 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
     fraction = samples_per_share / max(total / shares, whole_group_rows, samples_per_share)
     sample = (
         positions.sample(fraction=fraction, seed=0)
+        .where(F.isnotnull(key))
         .orderBy(*positions.columns)
         .limit(2 * shares * samples_per_share)
         .select(F.to_json(F.struct("*"), _EXACT_TIMES))

@@ -38,9 +38,12 @@ def visit_order(sightings: DataFrame) -> OrderedGroups:
 
 
 def member_timelines(
-    sightings: DataFrame, values: Sequence[str]
+    sightings: DataFrame, values: Sequence[str], required: Sequence[str] = REQUIRED
 ) -> tuple[OrderedGroups, DataFrame]:
-    """The order of each member's visits, and one row per visit with the ``values`` sent last."""
+    """The order of each member's visits, and one row per visit with the ``values`` sent last.
+
+    Sightings with null in a ``required`` column are skipped.
+    """
     order = visit_order(sightings)
-    visits = collapse(order.gather(sightings), ["member_id", "observed_at"], ["seq"], last=values)
-    return order, visits
+    usable = order.gather(sightings.where(~lacks_any(required)))
+    return order, collapse(usable, ["member_id", "observed_at"], ["seq"], last=values)

@@ -184,7 +184,7 @@ def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~is_valid_json("body"), "bad_json")
         .otherwise("ok")
     )
-    requests = landed_responses(spark, data_dir).select(
+    requests = spread(landed_responses(spark, data_dir), "seq").select(
         "endpoint", utc_date("fetched_at").alias("day"), once(outcome).alias("outcome")
     )
     failed = "outcome <> 'ok' AND NOT (outcome = 'not_found' AND endpoint = 'schedule')"

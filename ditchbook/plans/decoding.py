@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.sources import responses
-from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import Store, read_table
 
 
@@ -43,14 +42,9 @@ def classify_schedule_responses(
     stored = read_table(spark, data_dir, tables.API_SUBDIVISIONS)
     catalogued = responses.catalog_entries(responses.read_catalogs(spark, data_dir))
     known = stored.select("id").union(catalogued.select("id")).distinct()
-
-    # Verdicts are reached without bodies or lines, which are far larger. The bodies of the
-    # responses that turn out to be rejected are fetched again by their number.
     judged = responses.reject_unknown_parents(responses.read_schedules(spark, data_dir), known)
-    verdicts = materialize(judged.select("seq", "request_key", "status", "reason", "line_count"))
-    faults = verdicts.where("reason IS NOT NULL").select("seq", "reason")
-    landed = read_table(spark, data_dir, tables.SCHEDULE_RESPONSES)
-    _quarantine(Store(spark, output_dir), tables.REJECTED_SCHEDULES, landed.join(faults, "seq"))
+    verdicts = responses.keep_decoded(judged.drop("lines"))
+    _quarantine(Store(spark, output_dir), tables.REJECTED_SCHEDULES, verdicts)
 
     outcome = F.coalesce("reason", F.when(responses.is_not_found(), "not_found"), F.lit("ok"))
     return verdicts.select("seq", "request_key", outcome.alias("outcome"), "line_count")

@@ -96,12 +96,11 @@ def frequent_address_texts(
     Rows count as delivered, copies included, and the counts are exact.
     """
     delivered = read_table(spark, data_dir, tables.SIGHTINGS).where("address IS NOT NULL")
-    total = delivered.agg(F.count("*")).scalar()
     # Counting raw texts first means that each is normalized once.
+    spellings = delivered.groupBy("address").count()
+    total = spellings.agg(F.sum("count")).scalar()
     return (
-        delivered.groupBy("address")
-        .count()
-        .groupBy(normalize_address("address").alias("address"))
+        spellings.groupBy(normalize_address("address").alias("address"))
         .agg(F.sum("count").alias("count_estimate"))
         .where(F.col("count_estimate") / total >= min_share)
     )

@@ -20,10 +20,8 @@ WEEKLY_SNAPSHOTS = tuple(datetime(2024, 2, 7, tzinfo=UTC) + timedelta(weeks=n) f
 
 def collapse_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each member's sightings to first and last time, first spelling and latest values."""
-    sightings = _complete_sightings(spark, data_dir)
     return (
-        visit_order(sightings)
-        .gather(sightings)
+        _gathered_by_member(_sightings(spark, data_dir))
         .distinct()
         .groupBy("member_id")
         .agg(
@@ -49,7 +47,7 @@ def address_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     A version is valid until the next one starts. Going back to earlier values starts a new version.
     """
     values = ["subdivision_id", "address"]
-    by_member, visits = member_timelines(_complete_sightings(spark, data_dir), values)
+    by_member, visits = member_timelines(_sightings(spark, data_dir), values)
     versions = by_member.runs(visits, values).selectExpr(
         "member_id",
         "int(run) AS version",
@@ -67,7 +65,7 @@ def registry_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A member's latest sighting counts, unless the registry has seen the member since.
     """
     latest = collapse(
-        _complete_sightings(spark, data_dir).withColumnRenamed("member_id", "id"),
+        complete_sightings(_sightings(spark, data_dir)).withColumnRenamed("member_id", "id"),
         ["id"],
         ["observed_at", "seq"],
         last=["subdivision_id", "address", "observed_at"],
@@ -100,7 +98,7 @@ def membership_snapshots(
     # A sighting first matters at the next instant, and only a member's latest before each does.
     first_snapshot = F.size(F.filter(times, lambda time: time < F.col("observed_at")))
     relevant = (
-        _complete_sightings(spark, data_dir)
+        _gathered_by_member(_sightings(spark, data_dir))
         .where(F.col("observed_at") <= F.array_max(times))
         .withColumn("since", first_snapshot)
     )
@@ -159,16 +157,20 @@ def subdivision_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _complete_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_sightings(read_table(spark, data_dir, tables.SIGHTINGS))
+def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, tables.SIGHTINGS)
+
+
+def _gathered_by_member(sightings: DataFrame) -> DataFrame:
+    """The complete sightings, partitioned by member unless one member has too many."""
+    return visit_order(sightings).gather(complete_sightings(sightings))
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a member turns up in another subdivision than before, or for the first time."""
-    placed = read_table(spark, data_dir, tables.SIGHTINGS).where(
-        "member_id IS NOT NULL AND subdivision_id IS NOT NULL"
+    by_member, visits = member_timelines(
+        _sightings(spark, data_dir), ["subdivision_id"], required=["member_id", "subdivision_id"]
     )
-    by_member, visits = member_timelines(placed, ["subdivision_id"])
     return (
         by_member.annotate(visits, from_subdivision_id=Previous(F.col("subdivision_id")))
         .withColumnRenamed("subdivision_id", "to_subdivision_id")

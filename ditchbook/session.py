@@ -2,11 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be made before the session starts.
+_AT_START = {
+    "spark.app.name": "ditchbook",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
@@ -17,16 +24,16 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` override ``SETTINGS``."""
-    conf = SparkConf().setAppName("ditchbook").setAll([*{**SETTINGS, **(settings or {})}.items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the given ``settings``, or join the running one."""
+    builder = SparkSession.builder.config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

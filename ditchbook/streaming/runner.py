@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ditchbook.operators.joins import with_keys
 from ditchbook.sources import files
@@ -109,4 +108,4 @@ def logged_near(store: Store, log: Table, batch: DataFrame, days: int = 0) -> Da
         return logged
     touched = [day for (day,) in batch.select("day").distinct().collect()]
     near = {day + offset for day in touched for offset in range(-days, days + 1)}
-    return logged.where(F.col("day").isin(sorted(near)))
+    return logged.where(f"day IN ({', '.join(map(str, sorted(near))) or 'NULL'})")
