@@ -1,5 +1,8 @@
 """Putting street addresses together from the county's four fields, and taking them apart."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,9 +53,7 @@ def parse_street_address(text: Column | str, number: str = PLAIN_NUMBER) -> Colu
     are null, as are all of them unless the text is a house ``number`` followed by more words.
     """
     words = normalize_address(F.replace(F.replace(text, F.lit(".")), F.lit(",")))
-    # Normalized text holds no tab, so tabs can separate the captured groups.
-    groups = F.regexp_replace(words, f"^({number}) {_STREET}$", "\t$1\t$2\t$3\t$4\t$5")
-    return bind(F.split(groups, "\t"), _street_fields)
+    return _with_groups(words, f"({number}) {_STREET}", _street_fields)
 
 
 def site_address(text: Column | str) -> Column:
@@ -70,18 +71,29 @@ def site_address(text: Column | str) -> Column:
 
 def site_parts(site: Column | str) -> Column:
     """A site's ``core`` of number and name, apart from its ``direction`` and ``type``, if any."""
-    pattern = f"^({ANY_NUMBER} )(?:([NSEW]) )?(.+?)(?: ({_STREET_TYPE}))?$"
-    return F.struct(
-        F.regexp_replace(site, pattern, "$1$3").alias("core"),
-        F.nullif(F.regexp_extract(site, pattern, 2), F.lit("")).alias("direction"),
-        F.nullif(F.regexp_extract(site, pattern, 4), F.lit("")).alias("type"),
-    )
 
+    def parts(number: Column, direction: Column, name: Column, street_type: Column) -> Column:
+        core = join_fields(number, name)
+        return F.struct(core.alias("core"), direction.alias("direction"), street_type.alias("type"))
 
-def _street_fields(groups: Column) -> Column:
-    number, direction, name, street_type, extra = (
-        F.when(F.get(groups, index) != "", F.get(groups, index)) for index in range(1, 6)
-    )
+    return _with_groups(site, f"({ANY_NUMBER}) (?:([NSEW]) )?(.+?)(?: ({_STREET_TYPE}))?", parts)
+
+
+def _with_groups(normalized: Column | str, pattern: str, use: Callable[..., Column]) -> Column:
+    """Match ``pattern`` once and pass its groups, null where absent, to ``use``."""
+    numbers = range(1, re.compile(pattern).groups + 1)
+    # Normalized text holds no tab, so tabs can separate the groups.
+    joined = F.regexp_replace(normalized, f"^{pattern}$", "".join(f"\t${n}" for n in numbers))
+
+    def unpack(groups: Column) -> Column:
+        return use(*[F.when(F.get(groups, n) != "", F.get(groups, n)) for n in numbers])
+
+    return bind(F.split(joined, "\t"), unpack)
+
+
+def _street_fields(
+    number: Column, direction: Column, name: Column, street_type: Column, extra: Column
+) -> Column:
     short_types = F.create_map(*[F.lit(form) for forms in STREET_TYPES.items() for form in forms])
     return F.struct(
         number.alias("streetnumb"),

@@ -63,7 +63,8 @@ def prefix_join(
     stems = steps.withColumn("_stem", F.expr(f"left({text}, {shortest} << _step)"))
     cut = (
         lookup(stems, lengths, "_stem")
-        .withColumn("_length", F.explode("_lengths"))
+        # A plain explode would turn the join into an inner one; see ``lookup``.
+        .withColumn("_length", F.explode_outer("_lengths"))
         .where(F.col("_length") <= F.length(text))
         .select(*rows.columns, F.left(text, "_length").alias(prefix))
     )

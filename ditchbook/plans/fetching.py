@@ -11,6 +11,7 @@ from ditchbook.functions.evaluation import once
 from ditchbook.functions.text import MIN_ADDRESS_LENGTH, is_short, normalize_address
 from ditchbook.functions.urls import schedule_url, search_url
 from ditchbook.operators.joins import prefix_join
+from ditchbook.operators.partitioning import spread
 from ditchbook.operators.texts import with_text
 from ditchbook.sources.store import publish, read_table
 
@@ -57,7 +58,7 @@ def search_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~is_short("term"))
         .distinct()
     )
-    members = with_text(read_table(spark, data_dir, tables.API_ADDRESSES))
+    members = with_text(spread(read_table(spark, data_dir, tables.API_ADDRESSES), "id"))
     return prefix_join(members, "text", terms, "term", MIN_ADDRESS_LENGTH).selectExpr(
         "term", "id AS member_id", "subdivision_id", "address"
     )

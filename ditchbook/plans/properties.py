@@ -168,7 +168,7 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
     """
 
     def split(sites: DataFrame, side: str) -> DataFrame:
-        parts = sites.select("place", site_parts("place").alias("parts"))
+        parts = sites.select("place", once(site_parts("place")).alias("parts"))
         return parts.selectExpr(f"parts.core AS {side}", f"struct(place, parts.*) AS of_{side}")
 
     def cores(sites: DataFrame) -> DataFrame:

@@ -64,6 +64,6 @@ def test_the_audit_is_limited_before_the_shuffle(spark, awkward, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_prefix_search_is_an_equality_join(spark, awkward, plan_of):
+def test_prefix_search_joins_on_equality_and_cannot_broadcast_addresses(spark, awkward, plan_of):
     plan = plan_of(fetching.search_addresses(spark, awkward))
-    assert not re.search("Cartesian|NestedLoop|BuildLeft", plan)
+    assert not re.search("Cartesian|NestedLoop|Inner", plan)
