@@ -63,3 +63,11 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> D
     """The children whose ``column`` is neither null nor the ``key`` of a parent."""
     known = parents.select(F.col(key).alias(column))
     return without_keys(children.where(F.isnotnull(column)), known, [column])
+
+
+def flag_orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
+    """All the children, with ``is_orphan`` true on those that ``orphans`` returns."""
+    known = parents.select(F.col(key).alias(column), F.lit(False).alias("is_orphan"))
+    return lookup(children, known, column).withColumn(
+        "is_orphan", F.coalesce("is_orphan", F.isnotnull(column))
+    )

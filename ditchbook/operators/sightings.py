@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ditchbook.operators.constraints import lacks_any
-from ditchbook.operators.joins import lookup
+from ditchbook.operators.constraints import flag_orphans, lacks_any
 from ditchbook.operators.merge import collapse
 from ditchbook.operators.ordered import OrderedGroups
 
@@ -26,10 +25,9 @@ def incomplete_sightings(sightings: DataFrame) -> DataFrame:
 
 def judge_sightings(sightings: DataFrame, subdivisions: DataFrame) -> DataFrame:
     """Add ``reason``, which is null if a sighting is complete and its parent is null or known."""
-    known = subdivisions.selectExpr("id AS subdivision_id", "true AS known")
-    orphaned = F.expr("subdivision_id IS NOT NULL AND known IS NULL")
-    reason = F.when(lacks_any(REQUIRED), "null_value").when(orphaned, "unknown_parent")
-    return lookup(sightings, known, "subdivision_id").withColumn("reason", reason).drop("known")
+    flagged = flag_orphans(sightings, "subdivision_id", subdivisions, "id")
+    reason = F.when(lacks_any(REQUIRED), "null_value").when(F.col("is_orphan"), "unknown_parent")
+    return flagged.withColumn("reason", reason).drop("is_orphan")
 
 
 def visit_order(sightings: DataFrame) -> OrderedGroups:

@@ -164,9 +164,13 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
     """Each ``place`` that is closer to one county site, its ``target``, than to any other.
 
     Closeness is that of the street names. A direction or type may be missing on either side but
-    must not differ: north and south are one edit apart, and on opposite sides of town.
+    must not differ: north and south are one edit apart, and on opposite sides of town. Nor is 63rd
+    Street taken for a typo of 53rd.
     """
 
+    def digits(core: str) -> Column:
+        return F.regexp_replace(core, "[^0-9]", "")
+
     def split(sites: DataFrame, side: str) -> DataFrame:
         parts = sites.select("place", once(site_parts("place")).alias("parts"))
         return parts.selectExpr(f"parts.core AS {side}", f"struct(place, parts.*) AS of_{side}")
@@ -176,9 +180,11 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
 
     probes = split(listings.where(_is_site("place")).select("place").distinct(), "probe")
     targets = materialize(split(county, "target"))
+    ours, theirs = digits("probe"), digits("target")
     # A core has at most one site per direction and type.
     return (
         near_matches(cores(probes), cores(targets), max_edits)
+        .where((ours == theirs) | (F.length(ours) != F.length(theirs)))
         .join(probes, "probe")
         .join(targets, "target")
         .where("coalesce(of_probe.direction = of_target.direction, true)")

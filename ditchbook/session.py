@@ -10,6 +10,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and the passes of a loop repeat more generated code than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ditchbook import tables
 from ditchbook.functions.evaluation import bind, once
 from ditchbook.functions.json_text import decode_json
-from ditchbook.operators.joins import lookup
+from ditchbook.operators.constraints import flag_orphans
 from ditchbook.operators.partitioning import spread
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import read_table
@@ -86,13 +86,9 @@ def decode_searches(responses: DataFrame) -> DataFrame:
 
 def reject_unknown_parents(schedules: DataFrame, subdivisions: DataFrame) -> DataFrame:
     """Reject the decoded schedules whose lines would belong to a subdivision that is not known."""
-    known = subdivisions.selectExpr("id AS subdivision_id", "true AS known")
-    orphaned = F.expr("line_count > 0 AND subdivision_id IS NOT NULL AND known IS NULL")
-    return (
-        lookup(schedules, known, "subdivision_id")
-        .withColumn("reason", F.coalesce("reason", F.when(orphaned, "unknown_parent")))
-        .drop("known")
-    )
+    flagged = flag_orphans(schedules, "subdivision_id", subdivisions, "id")
+    reason = F.coalesce("reason", F.when(F.expr("is_orphan AND line_count > 0"), "unknown_parent"))
+    return flagged.withColumn("reason", reason).drop("is_orphan")
 
 
 def keep_decoded(decoded: DataFrame, in_doubt: Column | bool = False) -> DataFrame:

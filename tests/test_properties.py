@@ -27,6 +27,7 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
             (2, "3", "N", "OAK", "ST"),
             (3, "0", "N", "OAK", "ST"),
             (4, "0", "N", "OAK", "ST"),
+            (5, "8", "N", "53RD", "ST"),
         ],
         api_addresses=members(
             spelled_out="1 North Oak Street #2",
@@ -34,6 +35,7 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
             typo="1 N Oka St",
             untyped="3 Oak",
             across_town="1 S Oak St",
+            ten_blocks_on="8 N 63rd St",
             refuted_typo="3 N Oaks St",
             wrong_verdict="9 N Oak St",
             confirmed="-",
@@ -58,8 +60,10 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
         ["2", "untyped"],
         ["3", "confirmed"],
         ["4"],
+        ["5"],
         ["across_town"],
         ["refuted_typo"],
+        ["ten_blocks_on"],
         ["wrong_verdict"],
     ]
     assert_rows(properties.select("property_id"), zip(groups))
