@@ -2,7 +2,7 @@
 
 Documents are cut only where they exceed a sequence. The pieces are dealt by a hash into groups of
 a few thousand, which also mixes the corpus, and each group is divided into windows of nearly equal
-length. Their number starts at the least that could hold the group and rises until none overflows.
+length. Their number starts near the least that can hold the group and rises until none overflows.
 """
 
 import bisect
@@ -26,6 +26,9 @@ PIECES_PER_GROUP = 2_000
 _ID_BYTES = 4
 # A rough figure, which only sets the number of groups.
 _TEXT_BYTES_PER_TOKEN = 3
+# The share of room that the first attempt leaves, as a perfect fit is all but impossible.
+_SLACK = 0.003
+_PARTNERS = 100
 
 # A window's load and the numbers of its pieces.
 _Window = tuple[int, tuple[int, ...]]
@@ -125,14 +128,29 @@ def balanced_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, .
     rest = [(length, (number,)) for number, length in enumerate(lengths) if length < capacity]
     if not rest:
         return full
-    count, excess = 0, sum(length for length, _ in rest)
+    excess = sum(length for length, _ in rest)
+    count = int(excess / capacity * _SLACK)
     while excess:
         count += math.ceil(excess / capacity)
-        windows = _difference(rest, count)
+        windows = _relieve(_difference(rest, count), lengths, capacity)
         excess = sum(max(load - capacity, 0) for load, _ in windows)
     return full + [numbers for _, numbers in windows]
 
 
+def _relieve(windows: list[_Window], lengths: Sequence[int], capacity: int) -> list[_Window]:
+    """Difference each overflowing window anew with a light one, trying several partners."""
+    for attempt in range(_PARTNERS):
+        fitting = sum(load <= capacity for load, _ in windows)
+        for turn, heavy in enumerate(reversed(range(fitting, len(windows)))):
+            light = (turn + attempt) % fitting
+            pieces = [(lengths[n], (n,)) for n in windows[light][1] + windows[heavy][1]]
+            lighter, heavier = _difference(pieces, 2)
+            if heavier < windows[heavy]:
+                windows[light], windows[heavy] = lighter, heavier
+        windows.sort()
+    return windows
+
+
 def _difference(pieces: list[_Window], count: int) -> list[_Window]:
     """Divide ``pieces`` among ``count`` windows.
 

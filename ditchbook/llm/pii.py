@@ -42,7 +42,7 @@ def find_personal_data(
     """Add the ``spans`` of personal data in each whole ``text``, in the order of the text.
 
     A span has ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``, and
-    ``by_form`` if its form alone gave it away. Spans of different kinds can overlap. ``seeds`` may
+    ``base`` if its form alone gave it away. Spans of different kinds can overlap. ``seeds`` may
     list more known identifiers as ``kind`` and ``value``, also of new kinds.
 
     Null and empty texts have no spans. A value is evidence once, however many copies hold it, and a
@@ -95,24 +95,17 @@ def trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) ->
 def _spans_by_document(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
     found = docs.select(document_key().alias("key"), F.inline(mentions("text")))
     found = materialize(found.withColumn("value", _digest("value")))
-    recognized, look_alikes = found.where("kind IS NOT NULL"), found.where("kind IS NULL")
 
-    certain = recognized.select("value", "kind")
+    certain = found.select("value", "kind")
     if seeds is not None:
-        certain = certain.union(seeds.select(_digest("value"), "kind").dropna())
-    certain = certain.groupBy("value").agg(
-        F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")
-    )
-    known = _bootstrap(found, materialize(certain), settings)
-
-    by_form = recognized.withColumns({"confidence": F.lit(1.0), "by_form": F.lit(True)})
-    by_context = lookup(look_alikes.drop("kind"), known, "value", "inner")
-    span = F.struct("start", "end", "kind", "confidence", "by_form")
-    return (
-        by_form.unionByName(by_context.withColumn("by_form", F.lit(False)))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    )
+        certain = certain.union(seeds.select(_digest("value"), "kind"))
+    certain = certain.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
+    known = _bootstrap(found, materialize(certain).withColumn("confidence", F.lit(1.0)), settings)
+
+    base = found.where("base").withColumn("confidence", F.lit(1.0))
+    added = lookup(found.where("NOT base").drop("kind"), known, "value", "inner")
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "confidence", "base")))
+    return base.unionByName(added).groupBy("key").agg(spans.alias("spans"))
 
 
 def _bootstrap(found: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:

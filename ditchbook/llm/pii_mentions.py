@@ -21,6 +21,7 @@ _MENTIONS = pa.list_(
     pa.struct(
         {
             "kind": pa.string(),
+            "base": pa.bool_(),
             "start": pa.int64(),
             "end": pa.int64(),
             "value": pa.string(),
@@ -53,8 +54,8 @@ _CONTEXT_CHARS = 60
 def mentions(text: Column | str) -> Column:
     """The identifiers and look-alikes in a text, with the lexical ``patterns`` around each.
 
-    ``kind`` is null for a look-alike, which never overlaps a recognized identifier. ``start`` and
-    ``end`` count code points, and the end is exclusive.
+    A ``base`` mention is recognized by its form. Look-alikes lie between those, and mostly have no
+    ``kind`` yet. ``start`` and ``end`` count code points, and the end is exclusive.
     """
 
     def scan_block(texts: pa.LargeBinaryArray) -> pa.Array:
@@ -68,15 +69,19 @@ def mentions(text: Column | str) -> Column:
 
 
 def _mentions(text: str) -> Iterator[tuple]:
-    taken = bytearray(len(text))
-    for kind, start, end in _recognized(text):
-        taken[start:end] = b"\1" * (end - start)
+    recognized = sorted(_recognized(text), key=lambda found: found[1:])
+    for kind, start, end in recognized:
         slot = "address" if kind == "email" else "number"
-        yield kind, start, end, text[start:end], _patterns(text, start, end, slot)
-    for match in _LOOK_ALIKE.finditer(text):
-        start, end = match.span()
-        if not any(taken[start:end]):
-            yield None, start, end, match[0], _patterns(text, start, end, match.lastgroup)
+        yield kind, True, start, end, text[start:end], _patterns(text, start, end, slot)
+
+    done = 0
+    for _, start, end in [*recognized, (None, len(text), len(text))]:
+        for match in _LOOK_ALIKE.finditer(text, done, max(start, done)):
+            # A number that ran into the one beside it may well pass its check on its own.
+            kinds = (kind for kind, *span in _recognized(match[0]) if span == [0, len(match[0])])
+            patterns = _patterns(text, *match.span(), match.lastgroup)
+            yield next(kinds, None), False, *match.span(), match[0], patterns
+        done = max(done, end)
 
 
 def _recognized(text: str) -> Iterator[tuple[str, int, int]]:

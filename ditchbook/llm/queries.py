@@ -5,18 +5,40 @@ variable ``TOKENIZER_DIR`` names.
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ditchbook.llm import byte_bpe, language_id, packing, pii, quality_rules, simhash
+from ditchbook.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    url_filter,
+    warc,
+)
 from ditchbook.llm.pii_mentions import BASE_KINDS
-from ditchbook.sources import files
+from ditchbook.sources import files, scratch
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+SITE_RULES = """
+    VALUES
+        ('org', '/', 'allow'),
+        ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'),
+        ('com', '/fr/', 'allow'),
+        ('com', '/de/', 'block')
+    AS rules (host, path, verdict)
+"""
+
 # Spark gives no task less of a file than this.
 _LEAST_SPLIT_BYTES = 4 << 20
 
@@ -51,7 +73,7 @@ def bpe_round_trip(
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's identifiers of known form, and list them with the discovered ones."""
     found = pii.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
-    base = F.filter("spans", lambda span: span["by_form"])
+    base = F.filter("spans", lambda span: span["base"])
     return found.select(
         "doc_id",
         *(_occurrences(base["kind"], kind).alias(f"n_{kind}") for kind in BASE_KINDS),
@@ -60,6 +82,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.95 or more, and keep the first of each group."""
+    return embedding_dedup.link_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, holding the labels of a third of them out of training."""
+    held_out = _in_fold(1, 3)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.fit_quality_model(docs, labels)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +122,38 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive every page and read the archives back: each payload's size, digest and record.
+
+    The archives go to ``archives`` in ``output_dir``, and any damage found to ``gaps`` beside it.
+    """
+    folder = output_dir or scratch.new_folder(spark, "output")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    warc.write_archives(pages, f"{folder}/archives", captured_at=datetime.now(UTC))
+
+    digested = warc.read_archives(spark, f"{folder}/archives").withColumns(
+        {
+            "payload_bytes": F.length("payload").cast("long"),
+            "payload_digest": F.sha2("payload", 256),
+            "payload": F.when(F.col("problem").isNotNull(), F.col("payload")),
+        }
+    )
+    records = warc.quarantine_gaps(scratch.materialize(digested.drop("headers")), f"{folder}/gaps")
+    resolved = warc.resolve_revisits(records, ["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, blocked_urls: DataFrame | None = None
+) -> DataFrame:
+    """Judge every page's URL by the site rules, and where none fits by any ``blocked_urls``."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = url_filter.judge_urls(pages, spark.sql(SITE_RULES), blocked_urls)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, with the counts behind the verdict."""
     judged = quality_rules.apply_rules(read_corpus_table(spark, data_dir, "documents"))
