@@ -7,6 +7,7 @@ number of slots, so the table of vectors has the same size, 8 MB, for any corpus
 A word is a run of letters, of digits or of other signs, as written: "Hi!!" is "Hi" and "!!".
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -20,8 +21,9 @@ from ditchbook.llm.batches import MEGABYTE, blocks, bounds_of
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
 DIMENSIONS = 64
-# The mean and the spread of a document's word vectors, its length and its variety.
-POOLED_FEATURES = 2 * DIMENSIONS + 2
+# The mean of a document's word vectors, and what a mean hides: its norm, how many vectors there
+# are, and the share of distinct ones, plain and as a logarithm.
+POOLED_FEATURES = DIMENSIONS + 4
 
 _NONZEROS = 4
 _HASH_BASE = 0x9E3779B1
@@ -65,10 +67,10 @@ def pool(texts: pa.LargeBinaryArray, vectors: np.ndarray) -> np.ndarray:
     for row, (start, stop) in zip(pooled, pairwise(bounds)):
         if start < stop:
             distinct, counts = np.unique(slots[start:stop], return_counts=True)
-            shares, used = (counts / (stop - start)).astype(np.float32), vectors.take(distinct, 0)
-            row[:DIMENSIONS] = mean = shares @ used
-            row[DIMENSIONS:-2] = np.sqrt(np.maximum(shares @ np.square(used) - mean**2, 0))
-            row[-2:] = np.log1p([stop - start, len(distinct)])
+            count = stop - start
+            row[:DIMENSIONS] = mean = (counts / count).astype(np.float32) @ vectors.take(distinct, 0)
+            variety = len(distinct) / count
+            row[DIMENSIONS:] = math.sqrt(mean @ mean), math.log(count), variety, math.log(variety)
     return pooled
 
 
