@@ -5,6 +5,8 @@ could list it, and only those that the filter lets through are joined to the lis
 its false positives. The lists are never collected, so they can be of any size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +70,12 @@ def judge_urls(
     rules = rules.where("host <> '' AND verdict IS NOT NULL").fillna("", "path")
     entries = materialize(_entries(rules, blocked_urls))
     bloom = BlockedBloomFilter.build(entries, "entry", max_bytes=max_filter_bytes)
-    # There are no more of these than the longest rule has characters.
-    path_lengths = sorted(row[0] for row in rules.select(F.length("path")).distinct().collect())
+    # Neither set has more members than the longest rule has characters.
+    shapes = F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
+    label_counts, path_lengths = rules.agg(*shapes).first()
 
     url = F.col("url")
-    keys = _rule_keys(url, path_lengths)
+    keys = _rule_keys(url, label_counts, path_lengths)
     if blocked_urls is not None:
         keys = F.array_append(keys, _url_key(url))
     possible = pages.select("url", F.explode(keys).alias("entry"))
@@ -104,23 +107,21 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     return entries.dropna(subset="entry").distinct()
 
 
-def _rule_keys(url: Column, path_lengths: list[int]) -> Column:
-    """Each parent domain of the host, with each start of the path that is as long as a rule's."""
-    lengths = F.lit(path_lengths).cast("ARRAY<INT>")
-    starts = bind(path_of(url), lambda path: F.transform(lengths, lambda n: F.left(path, n)))
+def _rule_keys(url: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
+    """Each end of the host with each start of the path, at the lengths that some rule has."""
+
+    def cuts(text: Column, sizes: list[int], cut: Callable[[Column, Column], Column]) -> Column:
+        listed = F.lit(sorted(sizes)).cast("ARRAY<INT>")
+        return F.array_distinct(bind(text, lambda whole: F.transform(listed, lambda n: cut(whole, n))))
 
-    def domains(labels: Column) -> Column:
-        return F.transform(
-            labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), ".")
-        )
+    def last_labels(host: Column, count: Column) -> Column:
+        return F.call_function("substring_index", host, F.lit("."), -count)
 
-    def combined(parents: Column) -> Column:
-        return F.transform(
-            F.array_distinct(starts),
-            lambda start: F.transform(parents, lambda parent: F.concat(parent, start)),
-        )
+    def with_starts(domains: Column) -> Column:
+        starts = cuts(path_of(url), path_lengths, F.left)
+        return F.transform(starts, lambda start: F.transform(domains, lambda d: F.concat(d, start)))
 
-    return F.flatten(bind(bind(F.split(host_of(url), r"\."), domains), combined))
+    return F.flatten(bind(cuts(host_of(url), label_counts, last_labels), with_starts))
 
 
 def _url_key(url: Column) -> Column:
