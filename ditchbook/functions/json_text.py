@@ -1,13 +1,18 @@
 """Strict JSON decoding with Spark's own parsers.
 
 Those parsers stop after the first value and ignore whatever follows it. A body is therefore parsed
-inside an envelope, whose last field is reached only if nothing trails the body.
+as the first of exactly two elements of an array. The array's name and its second element hold a
+random word, so a body cannot close the array and forge the rest.
 """
 
+import json
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from ditchbook.functions.evaluation import bind
 
@@ -16,30 +21,44 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def is_valid_json(body: Column | str) -> Column:
     """Whether ``body`` is exactly one JSON value, of any shape. Never null."""
-    parsed = F.from_json(_envelope(body), "items ARRAY<STRING>, closed BOOLEAN", _STRICT)
-    return F.coalesce(bind(parsed, _holds_one_value), F.lit(False))
+    parsed = F.from_json(_envelope(body, _SEAL), f"{_SEAL} ARRAY<STRING>", _STRICT)
+    return F.coalesce(bind(parsed, lambda envelope: _is_sealed(envelope, [])), F.lit(False))
 
 
 def decode_json(
-    body: Column | str, schema: str, salvageable: Callable[[Column], Column] = F.isnotnull
+    spark: SparkSession,
+    body: Column | str,
+    schema: str,
+    salvageable: Callable[[Column], Column] = F.isnotnull,
 ) -> Column:
     """``body`` as a value of the DDL type ``schema``; null unless it is exactly one JSON value.
 
     Field names are case-sensitive, extra fields are ignored, and numbers read as text where the
-    schema says so. The rare body with a part of the wrong shape is parsed again, more slowly, with
-    that part as null, and is kept if ``salvageable`` holds for the result.
+    schema says so, as it must for the first field of a struct. The rare body with a part of the
+    wrong shape is parsed again, more slowly, with that part as null, and is kept if ``salvageable``
+    holds for the result.
+
+    Of a repeated field the last counts. Spark allows that only by a setting of the session, which
+    this function therefore makes in ``spark``.
     """
-    fields = f"items ARRAY<{schema}>, closed BOOLEAN"
-    exact = F.from_json(_envelope(body), f"{fields}, misfit STRING", _STRICT)
-    lenient = F.try_variant_get(F.try_parse_json(_envelope(body)), "$", f"STRUCT<{fields}>")
-    salvaged = bind(bind(lenient, _only_value), lambda value: F.when(salvageable(value), value))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sentinel, path = _sentinel(DataType.fromDDL(schema))
+    envelope, fields = _envelope(body, sentinel), f"{_SEAL} ARRAY<{schema}>"
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(_is_sealed(parsed, path), F.get(parsed[_SEAL], 0))
+
+    exact = F.from_json(envelope, f"{fields}, misfit STRING", _STRICT)
+    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", f"STRUCT<{fields}>")
+    salvaged = bind(bind(lenient, only_value), lambda value: F.when(salvageable(value), value))
     return bind(
         exact,
-        lambda parsed: F.when(parsed["misfit"].isNull(), _only_value(parsed)).otherwise(salvaged),
+        lambda parsed: F.when(parsed["misfit"].isNull(), only_value(parsed)).otherwise(salvaged),
     )
 
 
@@ -52,13 +71,29 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
-def _envelope(body: Column | str) -> Column:
-    return F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
+def _sentinel(kind: DataType) -> tuple[object, list[int | str]]:
+    """A value of the type ``kind`` that holds the random word, and the path to the word."""
+    if isinstance(kind, ArrayType):
+        inner, path = _sentinel(kind.elementType)
+        return [inner], [0, *path]
+    if isinstance(kind, StructType):
+        inner, path = _sentinel(kind[0].dataType)
+        return {kind[0].name: inner}, [kind[0].name, *path]
+    if isinstance(kind, MapType):
+        inner, path = _sentinel(kind.valueType)
+        return {_SEAL: inner}, [_SEAL, *path]
+    return _SEAL, []
+
+
+def _envelope(body: Column | str, sentinel: object) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{json.dumps(sentinel)}]}}"))
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    return envelope["closed"] & (F.array_size(envelope["items"]) == 1)
+def _is_sealed(envelope: Column, path: list[int | str]) -> Column:
+    items = envelope[_SEAL]
+    word = reduce(_step_into, [1, *path], items)
+    return (F.array_size(items) == 2) & (word.cast("string") == _SEAL)
 
 
-def _only_value(envelope: Column) -> Column:
-    return F.when(_holds_one_value(envelope), F.get(envelope["items"], 0))
+def _step_into(value: Column, step: int | str) -> Column:
+    return F.get(value, step) if isinstance(step, int) else value[step]

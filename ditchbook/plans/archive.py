@@ -210,7 +210,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = "MAP<STRING, VARIANT>"
     landed = spread(read_table(spark, data_dir, tables.SCHEDULE_RESPONSES), "seq")
     schedules = landed.where(responses.is_answered()).select(
-        "seq", "fetched_at", once(decode_json("body", fields)).alias("schedule")
+        "seq", "fetched_at", once(decode_json(spark, "body", fields)).alias("schedule")
     )
     lines = F.try_variant_get(F.col("schedule")["scheduleDetails"], "$", f"ARRAY<{fields}>")
     objects = F.array_prepend(F.coalesce(lines, F.array()), F.col("schedule"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.sources import responses
-from ditchbook.sources.store import Store, read_table
+from ditchbook.sources.store import Store
 
 
 def read_catalog_json(
@@ -39,10 +39,7 @@ def classify_schedule_responses(
     The outcome is ``ok``, ``not_found`` or the reason for which the response is quarantined. A
     parent is known if it is stored or in an accepted catalog.
     """
-    stored = read_table(spark, data_dir, tables.API_SUBDIVISIONS)
-    catalogued = responses.catalog_entries(responses.read_catalogs(spark, data_dir))
-    known = stored.select("id").union(catalogued.select("id")).distinct()
-    judged = responses.reject_unknown_parents(responses.read_schedules(spark, data_dir), known)
+    judged = responses.read_judged_schedules(spark, data_dir)
     verdicts = responses.keep_decoded(judged.drop("lines"))
     _quarantine(Store(spark, output_dir), tables.REJECTED_SCHEDULES, verdicts)
 

@@ -39,7 +39,7 @@ def is_failed_fetch() -> Column:
 
 def decode_catalogs(responses: DataFrame) -> DataFrame:
     """Add ``entries`` and ``reason``. One entry without an id or name rejects its catalog."""
-    entries = F.when(is_answered(), decode_json("body", CATALOG))
+    entries = F.when(is_answered(), decode_json(responses.sparkSession, "body", CATALOG))
     return responses.withColumn("entries", once(entries)).withColumn(
         "reason",
         F.when(~is_answered(), "http_error")
@@ -54,7 +54,9 @@ def decode_schedules(responses: DataFrame) -> DataFrame:
     A 404, like a schedule without details, has no lines. ``lines`` is null if the response cannot
     be read. One line without a member or address rejects its schedule.
     """
-    schedule = decode_json("body", SCHEDULE, lambda value: value["scheduleDetails"].isNotNull())
+    schedule = decode_json(
+        responses.sparkSession, "body", SCHEDULE, lambda value: value["scheduleDetails"].isNotNull()
+    )
     lines = F.coalesce("schedule.scheduleDetails", F.array())
     decoded = responses.withColumn("schedule", once(F.when(is_answered(), schedule))).withColumns(
         {
@@ -73,11 +75,12 @@ def decode_schedules(responses: DataFrame) -> DataFrame:
 
 def decode_searches(responses: DataFrame) -> DataFrame:
     """Add ``hits`` and ``reason``. A body is one hit or a list of them."""
+    spark = responses.sparkSession
     one_hit = bind(
-        decode_json("body", SEARCH_HIT), lambda hit: F.when(hit.isNotNull(), F.array(hit))
+        decode_json(spark, "body", SEARCH_HIT), lambda hit: F.when(hit.isNotNull(), F.array(hit))
     )
     hits = F.when(F.col("body").rlike(r"^\s*\{"), one_hit).otherwise(
-        decode_json("body", f"ARRAY<{SEARCH_HIT}>")
+        decode_json(spark, "body", f"ARRAY<{SEARCH_HIT}>")
     )
     return responses.withColumn("hits", once(F.when(is_answered(), hits))).withColumn(
         "reason", F.when(~is_answered(), "http_error").when(F.isnull("hits"), "bad_json")
@@ -156,6 +159,14 @@ def read_schedules(spark: SparkSession, folder: str) -> DataFrame:
     return decode_schedules(spread(read_table(spark, folder, tables.SCHEDULE_RESPONSES), "seq"))
 
 
+def read_judged_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, also rejected if their parent is neither stored nor in an accepted catalog."""
+    stored = read_table(spark, folder, tables.API_SUBDIVISIONS)
+    catalogued = catalog_entries(read_catalogs(spark, folder))
+    known = stored.select("id").union(catalogued.select("id")).distinct()
+    return reject_unknown_parents(read_schedules(spark, folder), known)
+
+
 def read_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The search responses in ``folder``, decoded."""
     return decode_searches(spread(read_table(spark, folder, tables.SEARCH_RESPONSES), "seq"))

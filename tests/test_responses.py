@@ -1,8 +1,15 @@
 """Decoding responses. The malformed bodies here are made up for the tests."""
 
+import json
+
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
 from ditchbook import tables
-from ditchbook.functions.json_text import is_valid_json
-from ditchbook.plans import decoding
+from ditchbook.functions.json_text import decode_json, is_valid_json
+from ditchbook.plans import archive, decoding
+from ditchbook.sources.responses import CATALOG
 from ditchbook.sources.store import read_table
 from tests.support import assert_rows, catalog, day, evaluate, schedule
 
@@ -74,3 +81,68 @@ def test_a_search_holds_one_hit_or_a_list(spark, data, output):
     )
     rejected = read_table(spark, output, tables.REJECTED_SEARCHES)
     assert_rows(rejected.select("seq", "reason"), [(3, "bad_json")])
+
+
+def test_a_repeated_field_is_valid_in_a_session_without_settings(spark, data):
+    line = '{"memberId": 3, "address": "old", "address": "new"}'
+    folder = data(
+        schedule_responses=landed(
+            (200, '{"subdivisionId": 1, "meta": {"k": 1, "k": 2}}'),
+            (200, f'{{"scheduleDetails": [7, {line}]}}'),
+        ),
+        search_responses=landed((200, '[3, {"waterAccountNumber": "1", "n": 1, "n": 2}]')),
+    )
+    hits = decoding.read_search_json(spark.newSession(), folder)
+    assert_rows(hits.select("position", "account_number"), [(1, None), (2, "1")])
+    lines = decoding.read_schedule_json(spark.newSession(), folder)
+    assert_rows(lines.select("member_id", "address"), [(None, None), ("3", "new")])
+    outcomes = decoding.classify_schedule_responses(spark.newSession(), folder)
+    assert_rows(outcomes.select("seq", "outcome"), [(0, "ok"), (1, "null_value")])
+    fields = archive.payload_field_drift(spark.newSession(), folder).where("level = 'schedule'")
+    assert_rows(
+        fields.select("field", "json_type"),
+        [("subdivisionId", "number"), ("meta", "object"), ("scheduleDetails", "array")],
+    )
+
+
+FORGED_ENDS = ['],"x":[1', '],"closed":true} junk', ",null]}", ',{}],"x":[1', ",[]]} [", ","]
+
+
+def test_a_body_cannot_close_the_array_that_it_is_parsed_in(spark, data):
+    def forged(body):
+        return landed(*[(200, body + end) for end in FORGED_ENDS])
+
+    folder = data(
+        catalog_responses=forged(catalog((1, "Oak"))),
+        schedule_responses=forged(schedule(None, (3, "x"))),
+        search_responses=forged('{"waterAccountNumber": "1"}'),
+    )
+    assert decoding.read_catalog_json(spark, folder).isEmpty()
+    assert decoding.read_search_json(spark, folder).isEmpty()
+    outcomes = decoding.classify_schedule_responses(spark, folder).select("outcome")
+    assert_rows(outcomes, [("bad_json",)] * len(FORGED_ENDS))
+    assert archive.fetch_health_daily(spark, folder).where("ok_count > 0").isEmpty()
+
+
+@given(st.randoms(use_true_random=True))
+def test_validity_agrees_with_a_strict_parser_on_mutated_bodies(spark, chance):
+    def mutated():
+        body = catalog((1, "Oak"), (2, "Elm"))
+        for _ in range(chance.randrange(3)):
+            at = chance.choice([0, len(body), chance.randrange(len(body))])
+            inserted = chance.choice([*'[]{},:" 7\\', "", '"id": 5,', "3,", *FORGED_ENDS])
+            body = body[:at] + inserted + body[at + chance.randrange(2) :]
+        return body
+
+    def verdicts(body):
+        try:
+            return {"valid": True, "catalog": isinstance(json.loads(body), list)}
+        except ValueError:
+            return {"valid": False, "catalog": False}
+
+    def judge(body):
+        decoded = decode_json(spark, body, CATALOG)
+        return F.struct(is_valid_json(body).alias("valid"), decoded.isNotNull().alias("catalog"))
+
+    bodies = [mutated() for _ in range(300)]
+    assert list(zip(bodies, evaluate(spark, judge, bodies))) == [(b, verdicts(b)) for b in bodies]
