@@ -5,10 +5,14 @@ Python, one Arrow batch at a time. What the texts mean is decided in Spark, by t
 
 Texts are as rendered: without tags, comments, scripts and styles, with entities decoded, each run
 of ASCII white space made one space, and ``<br>`` made a line feed.
+
+A page on which reading fails counts as empty, so it is set aside without stopping the others.
 """
 
+import logging
 import re
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -33,6 +37,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 # Stands for <br> while white space is collapsed. Valid text never holds a lone surrogate.
 _BREAK = "\ud800"
@@ -41,6 +46,9 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SECTIONS = {"thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot"}
 _TABLE_TAGS = {"table", "tr", "td", "th", "/table", "/tr", "/td", "/th", *_SECTIONS}
 
+_OPTIONS = "ARRAY<STRUCT<value STRING, label STRING>>"
+_HEADINGS_AND_CELLS = "headings ARRAY<STRING>, cells ARRAY<STRING>"
+
 
 def headings(html: Column | str) -> Column:
     """The texts of the ``h1`` to ``h6`` elements."""
@@ -49,33 +57,54 @@ def headings(html: Column | str) -> Column:
 
 def options(html: Column | str, tag: str) -> Column:
     """The ``value`` attribute, null if absent, and the ``label`` of every ``tag`` element."""
-    schema = "ARRAY<STRUCT<value STRING, label STRING>>"
-    return _per_page(lambda page: page.options(tag), schema, html)
+    return _per_page(lambda page: page.options(tag), _OPTIONS, html)
 
 
 def headings_and_cells(html: Column | str, keyword: str) -> Column:
     """A struct of ``headings`` and the ``cells`` of the first table that mentions ``keyword``.
 
-    ``cells`` has the first ``td`` of each body row, and null for a row without one.
+    ``cells`` has the first ``td`` of each of its own body rows, and null for a row without one.
     """
-    schema = "STRUCT<headings ARRAY<STRING>, cells ARRAY<STRING>>"
+    schema = f"STRUCT<{_HEADINGS_AND_CELLS}>"
     return _per_page(lambda page: (page.headings(), page.first_cells(keyword)), schema, html)
 
 
-def prose(html: Column | str) -> Column:
-    """Each piece of ``text`` outside tables, with the ``tag`` that precedes it."""
-    return _per_page(_Page.prose, "ARRAY<STRUCT<tag STRING, text STRING>>", html)
+def outline(html: Column | str, tag: str, keyword: str) -> Column:
+    """The ``options``, ``headings`` and ``cells`` of a page, and its ``prose``, in one reading.
+
+    ``prose`` has each piece of ``text`` outside tables, with the ``tag`` that precedes it.
+    """
+
+    def read(page: "_Page") -> tuple:
+        return page.options(tag), page.headings(), page.first_cells(keyword), page.prose()
+
+    prose = "prose ARRAY<STRUCT<tag STRING, text STRING>>"
+    return _per_page(read, f"STRUCT<options {_OPTIONS}, {_HEADINGS_AND_CELLS}, {prose}>", html)
 
 
 def _per_page(read: Callable, schema: str, html: Column | str) -> Column:
+    def read_page(page: pa.Scalar) -> object:
+        try:
+            return read(_Page((page.as_py() or b"").decode(errors="replace")))
+        except Exception:
+            logging.getLogger(__name__).exception("Could not read a page; it counts as empty")
+            return read(_Page(""))
+
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(_Page(page.as_py() or "")) for page in pages], arrow_type)
+        return pa.array(map(read_page, pages.cast(pa.large_binary())), arrow_type)
 
     spark_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(spark_type)
     return F.arrow_udf(read_pages, spark_type)(html)
 
 
+def _decode_entities(text: str) -> str:
+    if "&" not in text:
+        return text
+    # Python refuses to read thousands of digits, and eight are already beyond any code point.
+    return unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
+
+
 class _Page:
     """One page as parallel lists of tags, their attributes and the text after each.
 
@@ -88,7 +117,7 @@ class _Page:
         self.attributes = pieces[2::4]
         self.texts = [
             _BREAK + text if tag == "br" else text
-            for tag, text in zip(self.tags, map(unescape, pieces[3::4]))
+            for tag, text in zip(self.tags, map(_decode_entities, pieces[3::4]))
         ]
 
     def headings(self) -> list[str]:
@@ -122,15 +151,32 @@ class _Page:
     def _attribute(self, at: int, wanted: str) -> str | None:
         for name, *value in _ATTRIBUTE.findall(self.attributes[at]):
             if name.lower() == wanted:
-                return unescape("".join(value))
+                return _decode_entities("".join(value))
         return None
 
-    def _elements(self, starts: set[str], ends: set[str]) -> list[tuple[int, int]]:
+    def _elements(self, starts: set[str], ends: set[str]) -> Iterator[tuple[int, int]]:
         """Elements of a kind that does not nest."""
         bounding = starts | ends
         bounds = [at for at, tag in enumerate(self.tags) if tag in bounding]
-        spans = zip(bounds, [*bounds[1:], len(self.tags)])
-        return [(start, end) for start, end in spans if self.tags[start] in starts]
+        before, counted = Counter(), 0
+        for start, bound in zip(bounds, [*bounds[1:], len(self.tags)]):
+            if self.tags[start] in starts:
+                before.update(self.tags[counted:start])
+                counted = start
+                yield start, self._end_of_parent(start, bound, before)
+
+    def _end_of_parent(self, start: int, bound: int, before: Counter) -> int:
+        """The first end tag up to ``bound`` that closes one of the tags ``before`` an element."""
+        opened = Counter()
+        for at in range(start + 1, bound):
+            tag = self.tags[at]
+            if not tag.startswith("/"):
+                opened[tag] += 1
+            elif opened[tag[1:]]:
+                opened[tag[1:]] -= 1
+            elif before[tag[1:]] > before[tag]:
+                return at
+        return bound
 
     def _tables(self) -> Iterator[tuple[int, int]]:
         """The outermost tables."""
@@ -147,15 +193,14 @@ class _Page:
             yield start, len(self.tags)
 
     def _rows(self, start: int, end: int) -> list[list[int]]:
-        """For each body row within a table, the range of its first ``td``; empty without one."""
-        rows, enclosing = [], []
+        """For each of a table's own body rows, the range of its first ``td``; empty without one."""
+        rows, nested = [], 0
         in_body, row, open_cell = True, None, None
-        for at, tag in enumerate(self.tags[start:end], start):
+        for at, tag in enumerate(self.tags[start + 1 : end], start + 1):
             if tag not in _TABLE_TAGS:
                 continue
-            if tag == "table":
-                enclosing.append((in_body, row, open_cell))
-                in_body, row, open_cell = True, None, None
+            if nested or tag == "table":
+                nested += (tag == "table") - (tag == "/table")
                 continue
             if open_cell:
                 open_cell[1], open_cell = at, None
@@ -170,6 +215,4 @@ class _Page:
                 row = None
             elif tag in _SECTIONS:
                 in_body, row = tag not in ("thead", "tfoot"), None
-            elif tag == "/table":
-                in_body, row, open_cell = enclosing.pop()
         return rows

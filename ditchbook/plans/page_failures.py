@@ -1,14 +1,18 @@
 """Why captured pages could not be read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ditchbook import tables
 from ditchbook.functions import markup
 from ditchbook.functions.clock import utc_date
+from ditchbook.functions.evaluation import once
 from ditchbook.functions.text import strip_text
 from ditchbook.operators.joins import lookup, with_keys
+from ditchbook.operators.partitioning import spread
 from ditchbook.sources import pages
 from ditchbook.sources.scratch import materialize
+from ditchbook.sources.store import read_table
 
 
 def group_failure_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +28,11 @@ def group_failure_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The message is what such pages say and no readable page does, with the tag before each piece of
     text and with digits masked. ``page_share`` is the group's share of all pages of its type.
     """
-    described = materialize(_describe_pages(spark, data_dir))
-    failed = described.where("kind IS NOT NULL").drop("prose")
+    pieces = materialize(_pieces(_describe_pages(spark, data_dir)))
+    totals = pieces.where("index = 0").groupBy("page_type").agg(F.sum("count").alias("count"))
+    failed = pieces.where("index = 0 AND kind IS NOT NULL")
     groups = (
-        failed.join(_messages(described), ["page_type", "seq"], "left")
+        failed.join(_messages(pieces.where("text <> ''")), ["page_type", "seq"], "left")
         .groupBy("page_type", "kind", "message")
         .agg(
             F.count("*").alias("page_count"),
@@ -39,50 +44,64 @@ def group_failure_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        lookup(groups, described.groupBy("page_type").count(), "page_type")
+        lookup(groups, totals, "page_type")
         .withColumn("page_share", F.expr("page_count / count"))
         .drop("count")
     )
 
 
 def _describe_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page with its ``prose`` and its ``kind`` of failure, null if it can be read."""
+    """Every ``page`` in outline, with its ``kind`` of failure, null if it can be read."""
 
-    def describe(decoded: DataFrame, page_type: str, holds_data: str) -> DataFrame:
-        kind = f"""CASE WHEN reason IS NULL THEN NULL
-                        WHEN coalesce(trim(html), '') = '' THEN 'missing'
+    def describe(table: tables.Table, page_type: str, reason: Column, holds_data: str) -> DataFrame:
+        kind = f"""CASE WHEN coalesce(trim(html), '') = '' THEN 'missing'
                         WHEN html NOT RLIKE '(?i)</html' THEN 'cut_off'
                         WHEN {holds_data} THEN 'layout_changed'
                         ELSE 'notice' END"""
-        return decoded.select(
+        outline = markup.outline("html", pages.OPTION_TAG, pages.TABLE_KEYWORD)
+        captured = spread(read_table(spark, data_dir, table), "seq")
+        return captured.withColumn("page", once(outline)).select(
             F.lit(page_type).alias("page_type"),
             "seq",
             "request_key",
             "fetched_at",
-            F.expr(kind).alias("kind"),
-            markup.prose("html").alias("prose"),
+            F.when(reason.isNotNull(), F.expr(kind)).alias("kind"),
+            "page",
         )
 
-    catalogs = pages.read_catalog_pages(spark, data_dir)
-    schedules = pages.read_schedule_pages(spark, data_dir)
-    return describe(catalogs, "catalog", "html RLIKE '(?i)role=.?option'").union(
-        describe(schedules, "schedule", "size(cells) > 0")
+    no_options = pages.catalog_fault("page.options")
+    no_heading = pages.schedule_fault("page.headings")
+    catalogs = describe(
+        tables.CATALOG_PAGES, "catalog", no_options, "html RLIKE '(?i)role=.?option'"
     )
+    schedules = describe(tables.SCHEDULE_PAGES, "schedule", no_heading, "size(page.cells) > 0")
+    return catalogs.union(schedules)
 
 
-def _messages(described: DataFrame) -> DataFrame:
-    """For each complete page that failed, the text that sets it apart from readable pages."""
-    pieces = (
-        described.where("kind IS NULL OR kind IN ('layout_changed', 'notice')")
-        .select("*", F.posexplode("prose").alias("index", "piece"))
-        .withColumns(
-            {
-                "tag": F.col("piece.tag"),
-                "text": F.regexp_replace(strip_text("piece.text"), "[0-9]+", "#"),
-            }
+def _pieces(described: DataFrame) -> DataFrame:
+    """The pieces of prose by ``index``, where 0 stands for the page itself, with their ``count``.
+
+    Readable pages lose their identity, so what they have in common shrinks to one row.
+    """
+    failed = F.isnotnull("kind")
+    prose = F.posexplode(F.array_prepend("page.prose", F.lit(None))).alias("index", "piece")
+    return (
+        described.select("*", prose)
+        .where("index = 0 OR kind IS NULL OR kind IN ('layout_changed', 'notice')")
+        .groupBy(
+            "page_type",
+            "kind",
+            *[F.when(failed, F.col(c)).alias(c) for c in ("seq", "request_key", "fetched_at")],
+            F.when(failed | (F.col("index") == 0), F.col("index")).alias("index"),
+            F.col("piece.tag").alias("tag"),
+            F.regexp_replace(strip_text("piece.text"), "[0-9]+", "#").alias("text"),
         )
-        .where("text <> ''")
+        .count()
     )
+
+
+def _messages(pieces: DataFrame) -> DataFrame:
+    """For each complete page that failed, the text that sets it apart from readable pages."""
     telling = (
         pieces.groupBy("tag", "text")
         .agg(

@@ -42,6 +42,8 @@ def refresh_from_pages(
         logger.exception("Could not keep the failed pages; going on without them")
 
     listed = materialize(listed_subdivisions(catalogs))
+    if listed.isEmpty():
+        logger.warning("No dropdown page in %s lists a subdivision; nothing is applied", data_dir)
     applied = applicable_pages(schedules, listed)
     addresses = apply_page_addresses(store.open(tables.PAGE_ADDRESSES), applied)
     subdivisions = apply_page_subdivisions(store.open(tables.PAGE_SUBDIVISIONS), applied)

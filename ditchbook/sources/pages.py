@@ -26,7 +26,7 @@ DITCH_ROW = "Ditch"
 def decode_catalog_pages(pages: DataFrame) -> DataFrame:
     """Add the dropdown's ``options`` and ``reason``."""
     return pages.withColumn("options", once(markup.options("html", OPTION_TAG))).withColumn(
-        "reason", F.when(F.size("options") == 0, "no_options")
+        "reason", catalog_fault("options")
     )
 
 
@@ -34,14 +34,14 @@ def decode_schedule_pages(pages: DataFrame) -> DataFrame:
     """Add ``cells``, the first cell of each row of the schedule table, and ``reason``."""
     return (
         pages.withColumn("page", once(markup.headings_and_cells("html", TABLE_KEYWORD)))
-        .withColumns({"cells": F.col("page.cells"), "reason": _schedule_fault("page.headings")})
+        .withColumns({"cells": F.col("page.cells"), "reason": schedule_fault("page.headings")})
         .drop("page")
     )
 
 
 def check_schedule_pages(pages: DataFrame) -> DataFrame:
     """Add ``reason`` alone, which spares reading the tables."""
-    return pages.withColumn("reason", once(_schedule_fault(markup.headings("html"))))
+    return pages.withColumn("reason", once(schedule_fault(markup.headings("html"))))
 
 
 def keep_decoded(decoded: DataFrame) -> DataFrame:
@@ -59,17 +59,21 @@ def is_address_cell(stripped: Column) -> Column:
     return stripped.isNotNull() & ~stripped.isin("", DITCH_ROW)
 
 
+def labelled_options() -> Column:
+    """The ``id`` and ``name`` of those among a decoded page's ``options`` that have a label."""
+
+    def identify(option: Column) -> Column:
+        name = strip_text(option["label"])
+        return F.struct(option_id(option["value"], name).alias("id"), name.alias("name"))
+
+    return F.filter(F.transform("options", identify), lambda option: option["name"] != "")
+
+
 def subdivision_options(catalog_pages: DataFrame) -> DataFrame:
     """One row per option of the decoded pages that has a label."""
-    labelled = F.filter("options", lambda option: strip_text(option["label"]) != "")
-    name = strip_text("option.label")
-    return catalog_pages.select("*", F.posexplode(labelled).alias("index", "option")).select(
-        "seq",
-        F.col("request_key").alias("district"),
-        (F.col("index") + 1).alias("position"),
-        option_id("option.value", name).alias("id"),
-        name.alias("name"),
-        "fetched_at",
+    options = catalog_pages.select("*", F.posexplode(labelled_options()).alias("index", "option"))
+    return options.selectExpr(
+        "seq", "request_key AS district", "index + 1 AS position", "option.*", "fetched_at"
     )
 
 
@@ -111,6 +115,12 @@ def read_schedule_pages(spark: SparkSession, folder: str) -> DataFrame:
     return decode_schedule_pages(spread(read_table(spark, folder, tables.SCHEDULE_PAGES), "seq"))
 
 
-def _schedule_fault(headings: Column | str) -> Column:
+def catalog_fault(options: Column | str) -> Column:
+    """Why a dropdown page with these ``options`` cannot be read, or null if it can."""
+    return F.when(F.size(options) == 0, "no_options")
+
+
+def schedule_fault(headings: Column | str) -> Column:
+    """Why a schedule page with these ``headings`` cannot be read, or null if it can."""
     headed = F.exists(headings, lambda heading: strip_text(heading) == SCHEDULE_HEADING)
     return F.when(~headed, "no_schedule")

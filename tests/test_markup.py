@@ -24,7 +24,19 @@ TABLES = {
     ),
     "table in a cell": (
         HEADER + "<tr><td>1<table><tr><td>a</td></tr></table>b</td></tr><tr><td>2</td></table>",
-        [None, "1ab", "a", "2"],
+        [None, "1ab", "2"],
+    ),
+    "table in a second cell": (
+        HEADER + "<tr><td>1</td><td><table><tr><td>6:00</td></tr></table></td></tr></table>",
+        [None, "1"],
+    ),
+    "table in the foot": (
+        HEADER + "<tr><td>1<tfoot><tr><td><table><tbody><tr><td>Total</table><tr><td>x</table>",
+        [None, "1"],
+    ),
+    "very long character numbers": (
+        f"{HEADER}<tr><td>&#{'9' * 5000};&#{'0' * 5000}65;",
+        [None, "\ufffdA"],
     ),
     "keyword only in markup": ('<table id="address"><!-- address --><tr><td>1</table>', []),
     "keyword split by a tag": ("<table><tr><td>Ad<b>dress</b></td></table>", ["Address"]),
@@ -64,3 +76,18 @@ def test_an_option_value_can_be_absent_empty_or_written_any_way(spark):
     found = evaluate(spark, lambda column: markup.options(column, "mat-option"), pages)
     values = [[option["value"] for option in page] for page in found]
     assert values == [["a&b", "4", "5", "", "", None, None, None], []]
+
+
+def test_an_open_element_ends_with_its_parent_and_not_at_a_stray_end_tag(spark):
+    pages = ["<div><h2>Full schedule</div>more", "<h2>Full</b> <div>schedule</div></h2>"]
+    assert evaluate(spark, markup.headings, pages) == [["Full schedule"]] * 2
+    html = "<mat-select><mat-option>Oak</mat-select><footer>Contact us</footer>"
+    found = evaluate(spark, lambda column: markup.options(column, "mat-option"), [html])
+    assert found == [[{"value": None, "label": "Oak"}]]
+
+
+def test_an_error_on_one_page_leaves_it_empty_and_the_others_read(spark):
+    def numbers(column):
+        return markup._per_page(lambda page: list(map(int, page.headings())), "ARRAY<INT>", column)
+
+    assert evaluate(spark, numbers, ["<h1>1</h1>", "<h1>x</h1>", "<h1>3</h1>"]) == [[1], [], [3]]
