@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ditchbook.operators.joins import lookup, with_keys
-from ditchbook.sources.scratch import materialize
+from ditchbook.sources.scratch import materialize, release
 
 # Ship this module with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,16 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into leaders, and goes on with the edges that are left between different
     leaders. Leaders are drawn afresh at random, so even a path shrinks by a constant factor. Edges
     are never grouped by node, so a node with very many of them does not overload a task.
+
+    Which node serves as the label depends on partitioning; see ``named_components``.
     """
     passes = []
     edges = materialize(_simple(edges))
     while not passes or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
+        between_leaders = used = edges
         for end in ("a", "b"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simple(edges))
+            between_leaders = lookup(between_leaders, leaders.withColumnRenamed("node", end), end)
+            between_leaders = between_leaders.drop(end).withColumnRenamed("leader", end)
+        edges = materialize(_simple(between_leaders))
+        release(used)
 
     labels = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
@@ -48,6 +52,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def named_components(edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, with each ``component`` named after its least node."""
+    labels = connected_components(edges)
+    names = labels.groupBy("component").agg(F.min("node").alias("name"))
+    return lookup(labels, names, "component").selectExpr("node", "name AS component")
+
+
 def chain_ends(steps: DataFrame) -> DataFrame:
     """For steps ``(node, next)``, one per node, add the chain's ``end`` and the ``hops`` to it.
 

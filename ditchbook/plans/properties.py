@@ -9,6 +9,7 @@ address, a place of its own. Places are linked into properties:
   wrong, but it can never merge two parcels.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from ditchbook import tables
 from ditchbook.functions.evaluation import once
-from ditchbook.functions.streets import STREET_FIELDS, site_address, site_parts
+from ditchbook.functions.streets import ANY_NUMBER, STREET_FIELDS, site_address, site_parts
 from ditchbook.functions.text import first_word, starts_with_digit
 from ditchbook.operators.edit_distance import near_matches
-from ditchbook.operators.graph import connected_components
+from ditchbook.operators.graph import named_components
 from ditchbook.operators.joins import lookup, without_keys
 from ditchbook.operators.merge import collapse
 from ditchbook.operators.partitioning import spread
@@ -44,6 +45,9 @@ PROPERTY_RECORDS = Table(
 
 SOURCES = ("parcel", "member", "page_address", "account")
 
+# A misspelled street name may have one edit for so many of its letters.
+LETTERS_PER_EDIT = 3
+
 
 def resolve_properties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_edits: int = 2
@@ -53,6 +57,7 @@ def resolve_properties(
     Returns ``properties``. ``property_records`` is written too and gives each source record its
     property, or null if nothing says where it is. A property keeps the id that it had in the last
     run with the same ``output_dir``, also when it gains a parcel, loses members or absorbs another.
+    A new id is made from the property's least parcel id or, without a parcel, its least place.
     """
     store = Store(spark, output_dir)
     sited = materialize(_sited_rows(spark, data_dir))
@@ -65,7 +70,7 @@ def resolve_properties(
     same_parcel = lookup(parcel_sites, parcels, "record_id").select("site", "place")
     checks = read_table(spark, data_dir, tables.PARCEL_REVIEWS)
     attached = _attachments(listings, parcels, parcel_sites, checks, max_edits)
-    linked = connected_components(attached.union(same_parcel).toDF("a", "b"))
+    linked = named_components(attached.union(same_parcel).toDF("a", "b"))
     # A member with a placeholder for an address is at no property, unless a hand check says so.
     on_its_own = F.when((F.col("source") == "parcel") | _is_site("place"), F.col("place"))
     records = lookup(
@@ -77,7 +82,8 @@ def resolve_properties(
     earlier = store.open(PROPERTY_RECORDS)
     generation = earlier.agg(F.expr("coalesce(max(generation) + 1, 0)")).scalar()
     # New ids include the run's generation, so one that has been retired never comes back.
-    new_id = F.md5(F.concat_ws(":", generation, "component"))
+    anchor = F.expr("coalesce('parcel:' || parcel_id, component)")
+    new_id = F.md5(F.concat_ws(":", generation, anchor))
     properties = materialize(
         _describe(records)
         .join(_inherited_ids(records, earlier), "component", "left")
@@ -86,7 +92,8 @@ def resolve_properties(
     resolved = lookup(records, properties.select("component", "property_id"), "component").select(
         "source", "record_id", "place", "property_id", generation.alias("generation")
     )
-    store.commit(Write(PROPERTIES, properties.drop("component")), Write(PROPERTY_RECORDS, resolved))
+    # Ids are inherited from the records, so none is shown before they hold it.
+    store.commit(Write(PROPERTY_RECORDS, resolved), Write(PROPERTIES, properties.drop("component")))
     return store.read(PROPERTIES)
 
 
@@ -164,13 +171,10 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
     """Each ``place`` that is closer to one county site, its ``target``, than to any other.
 
     Closeness is that of the street names. A direction or type may be missing on either side but
-    must not differ: north and south are one edit apart, and on opposite sides of town. Nor is 63rd
-    Street taken for a typo of 53rd.
+    must not differ: north and south are one edit apart, and on opposite sides of town. A name that
+    the county has for some street is never taken for a typo of another.
     """
 
-    def digits(core: str) -> Column:
-        return F.regexp_replace(core, "[^0-9]", "")
-
     def split(sites: DataFrame, side: str) -> DataFrame:
         parts = sites.select("place", once(site_parts("place")).alias("parts"))
         return parts.selectExpr(f"parts.core AS {side}", f"struct(place, parts.*) AS of_{side}")
@@ -180,11 +184,12 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
 
     probes = split(listings.where(_is_site("place")).select("place").distinct(), "probe")
     targets = materialize(split(county, "target"))
-    ours, theirs = digits("probe"), digits("target")
+    streets = targets.select(_street("target").alias("street"), F.lit(True).alias("is_real"))
+    matches = near_matches(cores(probes), cores(targets), max_edits).where(_is_likely_slip())
     # A core has at most one site per direction and type.
     return (
-        near_matches(cores(probes), cores(targets), max_edits)
-        .where((ours == theirs) | (F.length(ours) != F.length(theirs)))
+        lookup(matches.withColumn("street", _street("probe")), streets.distinct(), "street")
+        .where("distance = 0 OR is_real IS NULL")
         .join(probes, "probe")
         .join(targets, "target")
         .where("coalesce(of_probe.direction = of_target.direction, true)")
@@ -200,6 +205,26 @@ def _closest_sites(listings: DataFrame, county: DataFrame, max_edits: int) -> Da
     )
 
 
+def _street(core: str) -> Column:
+    return F.regexp_replace(core, f"^{ANY_NUMBER} ", "")
+
+
+def _is_likely_slip() -> Column:
+    """Whether ``probe`` is near enough to ``target`` to be a typo, given their edit ``distance``.
+
+    Their digits must be equal, as 5th Street is no typo of 15th. A short name may have one edit, or
+    two letters swapped.
+    """
+
+    def same(view: Callable[[str], Column]) -> Column:
+        return view("probe") == view("target")
+
+    budget = F.greatest(F.floor(F.length(_street("target")) / LETTERS_PER_EDIT), F.lit(1))
+    same_digits = same(lambda core: F.regexp_replace(core, "[^0-9]", ""))
+    swapped = same(lambda core: F.sort_array(F.split(core, "")))
+    return same_digits & ((F.col("distance") <= budget) | swapped)
+
+
 def _inherited_ids(records: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``property_id`` that each ``component`` takes over from the ``earlier`` records.
 

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ditchbook.sources import files
 
 _made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+_folders: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,7 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system.deleteOnExit(made)
     else:
         block.append((file_system, made))
-    return spark.read.schema(rows.schema).parquet(files.escape(path))
+    written = spark.read.schema(rows.schema).parquet(files.escape(path))
+    _folders[written] = file_system, made
+    return written
+
+
+def release(materialized: DataFrame) -> None:
+    """Remove the folder behind a result of ``materialize`` that nothing will read again."""
+    file_system, made = _folders.pop(materialized)
+    file_system.delete(made, True)
 
 
 @contextmanager

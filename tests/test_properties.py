@@ -2,8 +2,10 @@ import json
 from collections import defaultdict
 from statistics import mean
 
-from ditchbook.plans.properties import PROPERTY_RECORDS, resolve_properties
-from ditchbook.sources.store import read_table
+import pytest
+
+from ditchbook.plans.properties import PROPERTIES, PROPERTY_RECORDS, resolve_properties
+from ditchbook.sources.store import Store, read_table
 from tests.support import assert_rows, day, rows_of, sql_rows
 
 
@@ -28,6 +30,10 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
             (3, "0", "N", "OAK", "ST"),
             (4, "0", "N", "OAK", "ST"),
             (5, "8", "N", "53RD", "ST"),
+            (6, "8", "N", "15TH", "ST"),
+            (7, "9", "N", "PALM", "ST"),
+            (8, "2", "N", "MAPLE", "ST"),
+            (9, "4", "N", "MARLE", "ST"),
         ],
         api_addresses=members(
             spelled_out="1 North Oak Street #2",
@@ -36,6 +42,9 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
             untyped="3 Oak",
             across_town="1 S Oak St",
             ten_blocks_on="8 N 63rd St",
+            ten_blocks_back="8 N 5th St",
+            other_tree="9 N Elm St",
+            real_street="2 N Marle St",
             refuted_typo="3 N Oaks St",
             wrong_verdict="9 N Oak St",
             confirmed="-",
@@ -60,9 +69,12 @@ def test_records_of_one_place_are_merged_and_others_kept_apart(spark, data, outp
         ["2", "untyped"],
         ["3", "confirmed"],
         ["4"],
-        ["5"],
+        *[[parcel] for parcel in "56789"],
         ["across_town"],
+        ["other_tree"],
+        ["real_street"],
         ["refuted_typo"],
+        ["ten_blocks_back"],
         ["ten_blocks_on"],
         ["wrong_verdict"],
     ]
@@ -102,6 +114,24 @@ def test_ids_stay_with_the_land_across_refreshes(spark, data, output):
     assert new["parcel", "4"] == old["member", "early"]
 
 
+def test_ids_depend_on_neither_chunks_nor_a_stop_between_commits(
+    spark, data, output, configure, monkeypatch, stop_before_commit
+):
+    # Each parcel shares an entrance with the next, which makes three chains.
+    entrances = [(key, key + step + key // 8) for key in range(24) for step in (1, 2)]
+    folder = data(parcels=[(key, str(number), "N", "OAK", "ST") for key, number in entrances])
+    expected = rows_of(resolve_properties(spark, folder))
+    assert len(expected) == 3
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr("ditchbook.operators.graph.BATCHES_PER_CHUNK", 1)
+    stop_before_commit(lambda path: "/properties/" in path)
+    with pytest.raises(OSError):
+        resolve_properties(spark, folder, output)
+    assert not Store(spark, output).holds(PROPERTIES)
+    assert_rows(resolve_properties(spark, folder, output), expected)
+
+
 def test_every_record_is_counted_in_exactly_one_property(spark, awkward, output):
     properties = resolve_properties(spark, awkward, output)
     records = read_table(spark, output, PROPERTY_RECORDS)
