@@ -8,6 +8,8 @@ from ditchbook.sources.scratch import materialize
 
 # Baskets with more items than this are searched for candidate pairs instead of being paired up.
 LARGE_BASKET = 32
+# A task pairs up no more than about so many items of a basket with as many others.
+ITEMS_PER_TASK = 1_000
 
 _BASKET = ["owner", "basket"]
 
@@ -15,28 +17,48 @@ _BASKET = ["owner", "basket"]
 def common_pairs(items: DataFrame, min_owners: int, large_above: int = LARGE_BASKET) -> DataFrame:
     """The pairs ``a < b`` that share a basket of at least ``min_owners``, counted as ``owners``.
 
-    ``items`` has distinct rows ``(owner, basket, item)``. A common pair either occurs in some small
-    basket, or both its items are in large baskets of enough owners. Only such pairs are formed, so
-    the counts are exact and yet one huge basket does not cost the square of its size.
+    ``items`` has distinct rows ``(owner, basket, item)``. Small baskets are paired up. Large ones
+    are searched for those pairs and for their own ``proposed_pairs``, so the counts are exact.
     """
     sizes = items.groupBy(*_BASKET).count().where("count > 1")
     sized = materialize(lookup(items, sizes, _BASKET, "inner"))
     is_large = F.col("count") > large_above
-    small, large = sized.where(~is_large).drop("count"), sized.where(is_large).drop("count")
+    small, large = sized.where(~is_large).drop("count"), sized.where(is_large)
 
-    pairs = _pairs(small)
+    first, second = (small.withColumnRenamed("item", side) for side in "ab")
+    pairs = first.join(second, _BASKET).where("a < b")
     if not large.isEmpty():
-        candidates = pairs.select("a", "b").distinct()
-        with_first = large.withColumnRenamed("item", "a").join(candidates, "a")
-        with_both = with_keys(with_first, large.withColumnRenamed("item", "b"), [*_BASKET, "b"])
-        widespread = with_keys(large, _held_by_enough(large, ["item"], min_owners), ["item"])
-        pairs = pairs.unionByName(with_both).unionByName(_pairs(widespread))
+        candidates = pairs.select("a", "b").union(proposed_pairs(large, min_owners)).distinct()
+        first, second = (large.drop("count").withColumnRenamed("item", side) for side in "ab")
+        pairs = pairs.unionByName(with_keys(first.join(candidates, "a"), second, [*_BASKET, "b"]))
     return _held_by_enough(pairs, ["a", "b"], min_owners)
 
 
-def _pairs(items: DataFrame) -> DataFrame:
-    first, second = items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b")
-    return first.join(second, _BASKET).where("a < b")
+def proposed_pairs(large: DataFrame, min_owners: int) -> DataFrame:
+    """Pairs ``a < b`` that include all which ``min_owners`` have in baskets of a known ``count``.
+
+    A pair that two baskets hold need only be proposed by the smaller. So a basket pairs up just the
+    items that a larger one has too, and the largest basket proposes nothing.
+    """
+    if min_owners > 1:
+        rank = F.struct("count", *_BASKET)
+        holders = large.groupBy("item").agg(
+            F.max(rank).alias("largest"), F.count_distinct("owner").alias("owners")
+        )
+        large = lookup(large, holders, "item")
+        large = large.where((rank < F.col("largest")) & (F.col("owners") >= min_owners))
+
+    def tiled(side: str, other: str) -> DataFrame:
+        parts = F.ceil(F.col("count") / ITEMS_PER_TASK)
+        return large.select(
+            *_BASKET,
+            F.col("item").alias(side),
+            F.pmod(F.xxhash64("item"), parts).alias(f"part_{side}"),
+            F.explode(F.sequence(F.lit(0), parts - 1)).alias(f"part_{other}"),
+        )
+
+    tiles = tiled("a", "b").join(tiled("b", "a").hint("merge"), [*_BASKET, "part_a", "part_b"])
+    return tiles.where("a < b").select("a", "b")
 
 
 def _held_by_enough(rows: DataFrame, columns: list[str], min_owners: int) -> DataFrame:

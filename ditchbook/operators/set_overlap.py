@@ -1,25 +1,36 @@
 """Finding sets that have most of their items in common."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ditchbook.operators.joins import lookup, with_keys
-from ditchbook.operators.ordered import OrderedGroups, RunningSum
 from ditchbook.sources.scratch import materialize
 
+# The chance of missing a pair that is exactly at the threshold. It falls fast above it.
+MISS_RATE = 0.001
+
+# Bands are so wide that a pair at the threshold agrees on about one in this many.
+_BANDS_PER_HIT = 32
+_MAX_BAND_WIDTH = 16
+
 
-def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of owners ``a < b`` whose sets have a Jaccard ``similarity`` of ``threshold`` up.
+def similar_sets(
+    memberships: DataFrame, threshold: float, miss_rate: float = MISS_RATE
+) -> DataFrame:
+    """The pairs of owners ``a < b`` whose sets have a Jaccard ``similarity`` of ``threshold`` up.
 
-    ``memberships`` has distinct rows ``(owner, item)``. Two sets can only be similar if they share
-    one of their rarer items (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", WWW 2008). So an item that nearly every set holds, such as a placeholder, counts
-    towards similarity without pairing up everyone who has it.
+    ``memberships`` has distinct rows ``(owner, item)``. Candidates come from bands of MinHash
+    values, so sets that merely share an item are not paired. Each candidate is then measured
+    exactly, so no pair below the threshold is returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    shared = materialize(_shared_items(materialize(memberships)))
-    candidates = _candidates(shared, threshold)
+    memberships = materialize(memberships)
+    shared_items = memberships.groupBy("item").count().where("count > 1")
+    shared = materialize(with_keys(memberships, shared_items, ["item"]))
+    candidates = candidate_pairs(memberships, shared, threshold, miss_rate)
 
     of_smaller = candidates.join(shared.selectExpr("owner AS smaller", "item"), "smaller")
     of_larger = shared.selectExpr("owner AS larger", "item")
@@ -36,27 +47,48 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _shared_items(memberships: DataFrame) -> DataFrame:
-    """Memberships of items with several owners, with the set's ``size`` and the item's rarity."""
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    rarities = memberships.groupBy("item").agg((-F.count("*")).alias("rarity"))
-    shared = lookup(memberships, rarities.where("rarity < -1"), "item", "inner")
-    return lookup(shared, sizes, "owner")
-
+def candidate_pairs(
+    memberships: DataFrame, shared: DataFrame, threshold: float, miss_rate: float = MISS_RATE
+) -> DataFrame:
+    """The owners ``smaller`` and ``larger`` that agree on a band, with their ``total_size``.
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that would still be similar if the item they meet on were their rarest in common."""
+    ``shared`` has the memberships of items with several owners. Only a set with enough of those can
+    be similar to another, and the smaller of two needs more. The rest are never hashed.
+    """
     lenient = threshold * (1 - 1e-9)
-    by_rarity = OrderedGroups.of(shared, "owner", ["rarity", "item"])
-    ranked = by_rarity.annotate(shared, best_overlap=RunningSum(F.lit(1)))
-    share = F.col("best_overlap") / F.col("size")
-    smaller = ranked.where(share >= 2 * lenient / (1 + lenient)).alias("s")
-    larger = ranked.where(share >= lenient).alias("l")
-    best_share = F.expr("least(s.best_overlap, l.best_overlap) / (s.size + l.size)")
+    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
+    eligible = (
+        sizes.join(shared.groupBy("owner").count(), "owner")
+        .selectExpr("owner", "size", "count / size AS share")
+        .where(F.col("share") >= lenient)
+    )
+    sized = lookup(memberships, eligible, "owner", "inner")
+    keyed = materialize(_band_keys(sized, lenient, miss_rate))
+    smaller = keyed.where(F.col("share") >= 2 * lenient / (1 + lenient))
     return (
-        smaller.join(larger, "item")
+        smaller.alias("s")
+        .join(keyed.alias("l"), "band_key")
         .where("(s.size, s.owner) < (l.size, l.owner)")
-        .where(best_share >= lenient / (1 + lenient))
+        .where(F.col("s.size") >= lenient * F.col("l.size"))
         .selectExpr("s.owner AS smaller", "l.owner AS larger", "s.size + l.size AS total_size")
         .distinct()
     )
+
+
+def _band_keys(sized: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each set's ``band_key`` values. A large set shrinks to these before the shuffle."""
+    width = min(max(round(math.log(1 / _BANDS_PER_HIT, threshold)), 2), _MAX_BAND_WIDTH)
+    # A band in which one item wins every hash would pair all the holders of a placeholder. It is
+    # kept only for sets that a single common item could make similar.
+    hit_rate = threshold**width * (1 - 2 ** (1 - width))
+    bands = math.ceil(math.log(miss_rate, 1 - hit_rate))
+    winners = [F.min_by("code", F.xxhash64("draw", F.lit(row))) for row in range(width)]
+    return (
+        sized.withColumn("code", F.xxhash64("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("draw", F.xxhash64("code", "band"))
+        .groupBy("owner", "size", "share", "band")
+        .agg(F.array(*winners).alias("winners"))
+        .where((F.size(F.array_distinct("winners")) > 1) | (F.col("size") <= 1 / threshold))
+        .select("owner", "size", "share", F.xxhash64("band", "winners").alias("band_key"))
+    )

@@ -7,9 +7,9 @@ from collections import defaultdict
 
 import pytest
 
-from ditchbook.operators.cooccurrence import common_pairs
+from ditchbook.operators.cooccurrence import common_pairs, proposed_pairs
 from ditchbook.operators.edit_distance import near_matches, one_edit_links
-from ditchbook.operators.set_overlap import similar_sets
+from ditchbook.operators.set_overlap import candidate_pairs, similar_sets
 from tests.support import assert_rows, components_of, frame_of, rows_of
 
 
@@ -91,7 +91,8 @@ def test_similar_sets(spark, threshold):
 
 
 @pytest.mark.parametrize(("min_owners", "large_above"), [(1, 3), (2, 3), (3, 5), (2, 100)])
-def test_common_pairs(spark, min_owners, large_above):
+def test_common_pairs(spark, monkeypatch, min_owners, large_above):
+    monkeypatch.setattr("ditchbook.operators.cooccurrence.ITEMS_PER_TASK", 5)
     chance, rows, owners = random.Random(7), [], defaultdict(set)
     for owner, basket in itertools.product(range(10), range(2)):
         items = sorted(chance.sample(range(30), chance.choice([1, 2, 3, 12])))
@@ -103,3 +104,19 @@ def test_common_pairs(spark, min_owners, large_above):
         common_pairs(frame, min_owners, large_above),
         [(*pair, len(found)) for pair, found in owners.items() if len(found) >= min_owners],
     )
+
+
+@pytest.mark.parametrize("sets", [2_000, 4_000])
+def test_unrelated_sets_from_a_small_pool_give_fewer_candidates_than_sets(spark, sets):
+    chance = random.Random(8)
+    rows = [(owner, item) for owner in range(sets) for item in chance.sample(range(500), 10)]
+    memberships = frame_of(spark, "owner INT, item INT", rows)
+    assert candidate_pairs(memberships, memberships, 0.5).count() < sets / 2
+
+
+@pytest.mark.parametrize("size", [1_650, 3_300])
+def test_a_huge_basket_whose_items_are_all_shared_is_not_paired_up(spark, size):
+    rows = [(0, 0, item, size) for item in range(size)]
+    rows += [(1 + item // 33, 0, item, 33) for item in range(size)]
+    large = frame_of(spark, "owner INT, basket INT, item INT, count INT", rows)
+    assert proposed_pairs(large, 2).count() == size * 32 // 2
