@@ -3,28 +3,33 @@
 A window sends each group to one task, which fails when one member, subdivision or street holds a
 large share of the rows. ``OrderedGroups`` finds such groups in a sample and cuts them into slices
 along their order. The window then runs per slice, and a small table with one row per slice carries
-values across the cuts. Where no group is that large, it is a plain window with one shuffle.
+values across the cuts. All other groups go through a plain window with one shuffle.
 
 The sample only decides where work is divided. Results are exact whatever it holds.
 """
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ditchbook.operators.joins import with_keys
 from ditchbook.sources.scratch import materialize
 
 # Groups up to this many rows are never cut. The session setting overrides the default.
 WHOLE_GROUP_ROWS_SETTING = "spark.ditchbook.wholeGroupRows"
 WHOLE_GROUP_ROWS = 25_000
 
-# A share is the rows that one shuffle partition gets if all get the same.
-_MAX_SHARES = 4096
+# A group is cut once it has about a share of rows: this many, or what a shuffle partition gets if
+# all get the same, whichever is less.
+ROWS_PER_TASK = 2_000_000
+
+# The cuts are part of the plan. If there would be more than this, the slices grow instead.
+_MAX_CUTS = 32_768
 _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 8
 
@@ -92,6 +97,7 @@ class OrderedGroups:
 
     key: str
     order: Sequence[str]
+    is_cut: Column | None = None
     slice_number: Column | None = None
 
     @classmethod
@@ -102,7 +108,10 @@ class OrderedGroups:
         """
         positions = rows.select(key, *order)
         cuts = _sample_cuts(positions)
-        return cls(key, order, _slice_number(positions, cuts) if cuts else None)
+        if not cuts:
+            return cls(key, order)
+        is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+        return cls(key, order, is_cut, F.when(is_cut, _slice_number(positions, cuts)).otherwise(-1))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by key where that is safe, so that grouping and windows share one shuffle."""
@@ -110,9 +119,29 @@ class OrderedGroups:
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add ``columns`` to ``rows``."""
+        return self._whole_or_sliced(rows, lambda part, annotate: annotate(part, **columns))
+
+    def runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
+        """One row per longest stretch of a group in which the columns ``state`` stay the same.
+
+        Besides the key and the state, it has ``run`` (from 1), ``length``, and the order columns of
+        the stretch's ``first`` and ``last`` rows and of the ``next`` row, as structs.
+        """
+        return self._whole_or_sliced(rows, lambda part, annotate: self._runs(part, state, annotate))
+
+    def _whole_or_sliced(
+        self, rows: DataFrame, compute: Callable[[DataFrame, Callable], DataFrame]
+    ) -> DataFrame:
+        """``compute`` for the whole groups and for the cut ones, each with its way to annotate."""
         if self.slice_number is None:
-            return self._windowed(rows, [self.key], columns)
+            return compute(rows, self._annotate_whole)
+        whole = compute(rows.where(~self.is_cut), self._annotate_whole)
+        return whole.unionByName(compute(rows.where(self.is_cut), self._annotate_sliced))
+
+    def _annotate_whole(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        return self._windowed(rows, [self.key], columns)
 
+    def _annotate_sliced(self, rows: DataFrame, **columns: Running) -> DataFrame:
         slice_key = [self.key, "_slice"]
         sliced = materialize(rows.withColumn("_slice", self.slice_number))
         # One row per slice, and the size of the sample bounds the number of slices.
@@ -125,14 +154,9 @@ class OrderedGroups:
             .drop("_slice", "_carried")
         )
 
-    def runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
-        """One row per longest stretch of a group in which the columns ``state`` stay the same.
-
-        Besides the key and the state, it has ``run`` (from 1), ``length``, and the order columns of
-        the stretch's ``first`` and ``last`` rows and of the ``next`` row, as structs.
-        """
+    def _runs(self, rows: DataFrame, state: Sequence[str], annotate: Callable) -> DataFrame:
         position, current = F.struct(*self.order), F.struct(*state)
-        linked = self.annotate(
+        linked = annotate(
             rows,
             _row=RunningSum(F.lit(1)),
             _before=Previous(current),
@@ -148,7 +172,7 @@ class OrderedGroups:
         )
         start = F.when(F.col("_starts"), F.struct("_row", position.alias("position")))
         return (
-            self.annotate(bounds, run=RunningSum(F.expr("int(_starts)")), _start=LastKnown(start))
+            annotate(bounds, run=RunningSum(F.expr("int(_starts)")), _start=LastKnown(start))
             .where("_ends")
             .select(
                 self.key,
@@ -172,8 +196,7 @@ class OrderedGroups:
         position = F.struct(*self.order)
         carried = [each.carried(name, self.key).alias(name) for name, each in columns.items()]
         return (
-            sliced.where("_slice >= 0")
-            .groupBy(self.key, "_slice")
+            sliced.groupBy(self.key, "_slice")
             .agg(*[each.of_slice(position).alias(name) for name, each in columns.items()])
             .select(self.key, "_slice", F.struct(*carried).alias("_carried"))
         )
@@ -196,14 +219,20 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
     if total <= whole_group_rows:
         return []
 
-    shares = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    even_share = total / int(conf.get("spark.sql.shuffle.partitions"))
     samples_per_share = _SLICES_PER_SHARE * _SAMPLES_PER_SLICE
-    fraction = samples_per_share / max(total / shares, whole_group_rows, samples_per_share)
+    share = max(min(even_share, ROWS_PER_TASK), whole_group_rows, samples_per_share)
+    sample = positions.sample(fraction=samples_per_share / share, seed=0).where(F.isnotnull(key))
+
+    most_samples = _MAX_CUTS * _SAMPLES_PER_SLICE
+    if total / share * samples_per_share > most_samples:
+        sample = materialize(sample)
+        large = sample.groupBy(key).count().where(F.col("count") >= samples_per_share)
+        sample = with_keys(sample, large, [key])
+        sample = sample.sample(fraction=most_samples / max(sample.count(), most_samples), seed=0)
     sample = (
-        positions.sample(fraction=fraction, seed=0)
-        .where(F.isnotnull(key))
-        .orderBy(*positions.columns)
-        .limit(2 * shares * samples_per_share)
+        sample.orderBy(*positions.columns)
+        .limit(2 * most_samples)
         .select(F.to_json(F.struct("*"), _EXACT_TIMES))
         .collect()
     )
@@ -213,8 +242,8 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
 
 
 def _slice_number(positions: DataFrame, cuts: list[dict]) -> Column:
-    """How many cuts lie at or before a row, by binary search; -1 if its group has none."""
-    key, position = positions.columns[0], F.struct(*positions.columns)
+    """How many cuts lie at or before a row, by binary search."""
+    position = F.struct(*positions.columns)
     ordered_cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema), _EXACT_TIMES)
 
     def advance(passed: Column, step: Column) -> Column:
@@ -222,5 +251,4 @@ def _slice_number(positions: DataFrame, cuts: list[dict]) -> Column:
         return F.when(reaches, passed + step).otherwise(passed)
 
     steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(-1)
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

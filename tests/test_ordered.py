@@ -55,6 +55,23 @@ def test_evenly_sized_groups_are_not_cut(spark, configure):
     assert OrderedGroups.of(rows, "key", ["id"]).slice_number is None
 
 
+@pytest.mark.parametrize(("max_cuts", "largest"), [(32_768, 500), (20, 3_000)])
+def test_slices_follow_the_row_target_however_few_the_partitions(
+    spark, configure, monkeypatch, max_cuts, largest
+):
+    configure({WHOLE_GROUP_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("ditchbook.operators.ordered.ROWS_PER_TASK", 500)
+    monkeypatch.setattr("ditchbook.operators.ordered._MAX_CUTS", max_cuts)
+    rows = spark.range(50_000).selectExpr("if(id % 5 = 0, 0, id) AS key", "id")
+    slices = rows.groupBy("key", OrderedGroups.of(rows, "key", ["id"]).slice_number).count()
+    assert slices.agg(F.max("count")).first()[0] < largest
+
+
+def test_only_the_large_group_is_written_to_scratch(spark, events, groups):
+    annotated = groups.annotate(frame_of(spark, SCHEMA, events), number=RunningSum(F.lit(1)))
+    assert_rows(spark.read.parquet(*annotated.inputFiles()).select("key").distinct(), [("hot",)])
+
+
 def test_values_are_carried_across_cuts(spark, events, groups):
     def nearest(rows):
         return next((row[3] for row in rows if row[3] is not None), None)
