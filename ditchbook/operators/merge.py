@@ -7,9 +7,11 @@ key that is seen very often costs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ditchbook.sources.scratch import materialize
+
 ARRIVAL_ORDER = ("seq", "position")
 
 _MEMBER_VALUES = ("subdivision_id", "address", "last_seen_at")
@@ -66,6 +68,19 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, update: Sequence[st
     return old.join(new, key, "full").selectExpr(*map(merged, stored.columns))
 
 
+def upsert_touched(
+    stored: DataFrame, incoming: DataFrame, key: str, update: Sequence[str]
+) -> DataFrame:
+    """As ``upsert``, for a large table of which a run may touch little.
+
+    A full join always shuffles both sides. With ``incoming`` written out, Spark knows its size, and
+    if it is small the untouched rows are passed through without a shuffle.
+    """
+    incoming = materialize(incoming)
+    touched, untouched = (stored.join(incoming, key, how) for how in ("left_semi", "left_anti"))
+    return upsert(touched, incoming, key, update).unionByName(untouched)
+
+
 def merge_subdivisions(stored: DataFrame, observations: DataFrame, key: str = "id") -> DataFrame:
     """Apply observations in arrival order. The last sets the name and the last-seen time."""
     update = ["name", "last_seen_at"]
@@ -76,14 +91,14 @@ def merge_subdivisions(stored: DataFrame, observations: DataFrame, key: str = "i
 def merge_members(stored: DataFrame, observations: DataFrame) -> DataFrame:
     """Apply observations in arrival order. The last wins, even if its time is older."""
     incoming = collapse(observations, ["id"], ARRIVAL_ORDER, ["first_seen_at"], _MEMBER_VALUES)
-    return upsert(stored, incoming, "id", _MEMBER_VALUES)
+    return upsert_touched(stored, incoming, "id", _MEMBER_VALUES)
 
 
 def merge_page_addresses(stored: DataFrame, observations: DataFrame) -> DataFrame:
     """Apply observations in arrival order. The first spelling stays; the last sets the time."""
     inserted = ["subdivision_id", "address", "first_seen_at"]
     incoming = collapse(observations, ["address_id"], ARRIVAL_ORDER, inserted, ["last_seen_at"])
-    return upsert(stored, incoming, "address_id", ["last_seen_at"])
+    return upsert_touched(stored, incoming, "address_id", ["last_seen_at"])
 
 
 def mark_subdivisions(subdivisions: DataFrame, responses: DataFrame) -> DataFrame:
@@ -98,22 +113,28 @@ def mark_subdivisions(subdivisions: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
-def fold_members(observations: DataFrame) -> DataFrame:
+def fold_members(
+    observations: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """One observation per member, spanning all of its times and with its latest values.
 
     Folding results together again gives what folding all their inputs at once would, so arrival
     order does not matter. A stored row, whose ``seq`` is null, loses a tie in time.
+
+    A stream has only one aggregation, so it can add to this one's key and to its aggregates.
     """
     latest = F.max(F.struct("last_seen_at", *ARRIVAL_ORDER, "subdivision_id", "address"))
-    return (
-        observations.groupBy("id")
-        .agg(F.min("first_seen_at").alias("first_seen_at"), latest.alias("latest"))
-        .select("id", "first_seen_at", "latest.*")
-        .select("id", "subdivision_id", "address", "first_seen_at", "last_seen_at", *ARRIVAL_ORDER)
+    folded = (
+        observations.groupBy("id", *by)
+        .agg(F.min("first_seen_at").alias("first_seen_at"), latest.alias("latest"), *also)
+        .select("*", "latest.*")
+        .drop("latest")
     )
+    member = ("id", "subdivision_id", "address", "first_seen_at", "last_seen_at")
+    return folded.select(*member, *folded.drop(*member).columns)
 
 
-def fold_page_addresses(observations: DataFrame) -> DataFrame:
+def fold_page_addresses(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One observation per address key, spanning all of its times and with its first spelling.
 
     As with ``fold_members``, arrival order does not matter. A stored row, whose ``seq`` is null,
@@ -122,11 +143,11 @@ def fold_page_addresses(observations: DataFrame) -> DataFrame:
     seniority = F.struct(F.isnotnull("seq"), "first_seen_at", *ARRIVAL_ORDER)
     first = F.min_by(F.struct("subdivision_id", "address", *ARRIVAL_ORDER), seniority)
     return (
-        observations.groupBy("address_id")
+        observations.groupBy("address_id", *by)
         .agg(
             first.alias("first"),
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
         )
-        .select("address_id", "first.*", "first_seen_at", "last_seen_at")
+        .select("address_id", "first.*", "first_seen_at", "last_seen_at", *by)
     )

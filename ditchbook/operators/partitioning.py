@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+def spread(scan: DataFrame, unique_column: str, judging_by: DataFrame | None = None) -> DataFrame:
     """Repartition a scan that has fewer splits than the cluster has cores.
 
     Bodies and pages compress so well that a few splits can hold minutes of parsing. A scan with
-    enough splits, as any large one has, is returned as it is and costs no shuffle.
+    enough splits, as any large one has, is returned as it is and costs no shuffle. A stream has no
+    splits to count, so it is judged by a scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if (judging_by or scan).rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, unique_column)

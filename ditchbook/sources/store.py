@@ -6,13 +6,14 @@ half-way leaves the table as it was, and nothing is ever overwritten or deleted.
 many readers, but one writer at a time.
 """
 
+import logging
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +24,14 @@ from ditchbook.tables import REGISTRY, Table
 
 # A table is written out whole after this many upserts or appends, which bounds the number of
 # folders that it is read from.
-MAX_UPSERTS = 24
+MAX_UPSERTS = 500
 MAX_APPENDS = 500
 
 _MARKER = "_COMMITTED"
 _REMOVED = "_removed"
+_PARTITION = "partition"
+
+logger = logging.getLogger(__name__)
 
 Mode = Literal["replace", "append", "upsert"]
 
@@ -73,6 +77,8 @@ class Store:
         self.root = str(root or scratch.new_folder(spark, "output")).rstrip("/")
         self.seed = seed
         self.writer = writer
+        if not root:
+            logger.info("No output folder was given, so tables go to %s", self.root)
 
     def as_writer(self, writer: str | None) -> "Store":
         """The same folder as another writer sees it. ``None`` sees every committed write."""
@@ -88,9 +94,15 @@ class Store:
         if not versions:
             return self._read_supplied(table)
         rows = self._scan(table, *[each.path for each in versions if each.mode != "upsert"])
-        flagged = table.with_columns(f"{_REMOVED} BOOLEAN")
-        upserts = [self._scan(flagged, each.path) for each in versions if each.mode == "upsert"]
-        return _apply_upserts(rows, upserts, table.key) if upserts else rows
+        if not (upserts := [each.path for each in versions if each.mode == "upsert"]):
+            return rows
+        changes = self._scan(table.with_columns(f"{_REMOVED} BOOLEAN"), *upserts)
+        return _apply_upserts(rows, changes, F.regexp_replace(_file(), "[^/]*$", ""), table.key)
+
+    def read_partitions(self, table: Table, values: Collection[int]) -> DataFrame:
+        """The rows in some partitions of a log. The files of the others are not opened."""
+        folder = F.regexp_extract(_file(), f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
+        return self.read(table).where(folder.isin([str(value) for value in values]))
 
     def open(self, table: Table) -> DataFrame:
         """The rows of ``table`` here, else in the seed folder, else none."""
@@ -105,15 +117,24 @@ class Store:
         own = [version.path for version in self._versions(table) if version.writer == self.writer]
         return self._scan(table, *own)
 
+    def last_writer(self, table: Table) -> str | None:
+        """The writer of the newest committed change to ``table``, if there is one."""
+        return next((version.writer for version in reversed(self._versions(table))), None)
+
     def needs_rewrite(self, table: Table) -> bool:
         """Whether the next upsert will write all of ``table`` and not just the changed rows."""
         versions = self._current(table)
         return not versions or len(versions) > MAX_UPSERTS
 
     def append_new(self, table: Table, rows: DataFrame) -> Write:
-        """The write that adds those of ``rows`` whose keys the table lacks."""
+        """The write that adds those of ``rows`` whose keys a quarantine table lacks.
+
+        Only their range of ``seq`` is read, so the cost does not grow with the quarantine.
+        """
         if self.holds(table):
-            rows = without_keys(rows, self.read(table), table.key)
+            rows = scratch.materialize(rows)
+            in_range = F.col("seq").between(*rows.agg(F.min("seq"), F.max("seq")).first())
+            rows = without_keys(rows, self.read(table).where(in_range), table.key)
         return Write(table, rows, "append")
 
     def commit(self, *writes: Write) -> None:
@@ -143,7 +164,11 @@ class Store:
         number = max((version.number for version in self._versions(table)), default=0) + 1
         name = f"{number:010d}_{mode}_{self.writer or 'batch'}_{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table.name}/{name}"
-        rows.write.parquet(path)
+        if table.partitioned_by:
+            rows = rows.withColumn(_PARTITION, F.col(table.partitioned_by))
+            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        else:
+            rows.write.parquet(path)
         return path
 
     def _prepare_upsert(self, write: Write) -> Write:
@@ -155,7 +180,7 @@ class Store:
             dropped = removed.select(*table.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
         if self.needs_rewrite(table):
-            return Write(table, _apply_upserts(self.open(table), [changes], table.key))
+            return Write(table, _apply_upserts(self.open(table), changes, F.lit(0), table.key))
         return Write(table, changes, "upsert")
 
     def _versions(self, table: Table) -> list[_Version]:
@@ -173,7 +198,8 @@ class Store:
         return [version for version in self._versions(table) if version.writer != self.writer]
 
     def _already_committed(self, table: Table) -> bool:
-        return any(version.writer == self.writer for version in self._versions(table))
+        folder, own = f"{self.root}/{table.name}", f"*_{self.writer}_*/{_MARKER}"
+        return self.writer is not None and any(files.glob_descending(self.spark, folder, own))
 
     def _is_seeded(self, table: Table) -> bool:
         return self.seed is not None and table.name in {stored.name for stored in REGISTRY}
@@ -188,7 +214,9 @@ class Store:
         return with_utc_times(as_stored).to(StructType.fromDDL(table.schema))
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*map(files.escape, paths))
+        # Spark cannot discover partitions below several folders, so the files hold the column too.
+        reader = self.spark.read.option("recursiveFileLookup", bool(table.partitioned_by))
+        return reader.schema(table.schema).parquet(*map(files.escape, paths))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -206,15 +234,17 @@ def publish(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
     return Store(rows.sparkSession, folder).replace(report_table(name, rows), rows)
 
 
-def _apply_upserts(rows: DataFrame, upserts: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """``rows`` after the upserts. The later one wins, and within one a row beats a removal."""
-    ranked = [
-        upsert.withColumn("_rank", F.struct(F.lit(number), ~F.col(_REMOVED)))
-        for number, upsert in enumerate(upserts)
-    ]
-    changes = reduce(DataFrame.unionByName, ranked)
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _apply_upserts(
+    rows: DataFrame, changes: DataFrame, version: Column, key: tuple[str, ...]
+) -> DataFrame:
+    """``rows`` after ``changes``. A later ``version`` wins; within one, a row beats a removal."""
+    rank = F.struct(version, ~F.col(_REMOVED))
     latest = changes.groupBy(*key).agg(
-        F.max_by(F.struct(*rows.columns, _REMOVED), "_rank").alias("latest")
+        F.max_by(F.struct(*rows.columns, _REMOVED), rank).alias("latest")
     )
     kept = latest.select("latest.*").where(~F.col(_REMOVED)).drop(_REMOVED)
     return without_keys(rows, changes, key).unionByName(kept)

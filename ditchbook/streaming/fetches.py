@@ -18,18 +18,19 @@ from ditchbook.sources.store import Store, Write, read_table
 from ditchbook.streaming.runner import (
     CATCH_UP,
     Pace,
-    fold_into,
+    daily_log,
     follow,
-    log_by_day,
+    follow_bodies,
     logged_near,
     run,
 )
 from ditchbook.tables import Table
 
+_MEMBERS = "ARRAY<STRUCT<member_id STRING, address STRING>>"
 ROSTERS = Table(
     "rosters",
-    "request_key STRING, member_id STRING, address STRING, seq BIGINT, fetched_at TIMESTAMP",
-    ("request_key", "member_id"),
+    f"request_key STRING, members {_MEMBERS}, seq BIGINT, fetched_at TIMESTAMP",
+    ("request_key",),
 )
 FETCH_SESSIONS = Table(
     "fetch_sessions",
@@ -47,16 +48,14 @@ FALLBACK_PAGES = Table(
     ("response_seq", "page_seq"),
 )
 
-_ROSTER_SOURCES = Table(
-    "roster_sources", "request_key STRING, fetched_at TIMESTAMP, seq BIGINT", ("request_key",)
-)
+# Each session under every day that it spans: with the sign 1 when it is made, -1 when it is merged.
+_SESSION_CHANGES = daily_log("session_changes", f"{FETCH_SESSIONS.schema}, sign INT")
 _LATEST_FETCHES = Table(
     "latest_fetches", "id STRING, refreshed_at TIMESTAMP, fetched_at TIMESTAMP", ("id",)
 )
 _OPEN_FAILURES = Table("open_failures", "seq BIGINT, id STRING, failed_at TIMESTAMP", ("seq",))
-_FALLBACK_EVENTS = Table(
-    "fallback_events",
-    "seq BIGINT, request_key STRING, fetched_at TIMESTAMP, is_page BOOLEAN, day BIGINT",
+_FALLBACK_EVENTS = daily_log(
+    "fallback_events", "seq BIGINT, request_key STRING, fetched_at TIMESTAMP, is_page BOOLEAN"
 )
 
 
@@ -70,32 +69,21 @@ def stream_current_rosters(
 ) -> DataFrame:
     """Keep each subdivision's member list equal to that of its newest usable schedule.
 
-    Which response a roster came from is stored apart from its members, so that an empty schedule
-    still shuts out an older one that arrives after it.
+    The newest schedule is kept in the state store, so even an empty one shuts out an older one that
+    arrives after it. The table has a row per subdivision, which a batch replaces whole.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return collapse(rows, ["request_key"], ["fetched_at", "seq"], last=["fetched_at", "seq"])
-
-    def apply_batch(landed: DataFrame, store: Store) -> None:
-        decoded = responses.accepted(responses.decode_schedules(spread(landed, "seq")))
-        usable = materialize(decoded.select("request_key", "fetched_at", "seq", "lines"))
-        store.commit(fold_into(store, _ROSTER_SOURCES, usable.drop("lines"), newest))
-
-        winners = with_keys(usable, store.as_writer(None).read(_ROSTER_SOURCES), ["seq"])
-        members = winners.select(
-            "request_key",
-            F.inline(last_per_key(F.col("lines"), "memberId")).alias("member_id", "address"),
-            "seq",
-            "fetched_at",
-        )
-        replaced = with_keys(store.open(ROSTERS), winners, ["request_key"])
-        store.commit(Write(ROSTERS, members, "upsert", removed=replaced))
+    def apply_batch(updated: DataFrame, store: Store) -> None:
+        store.commit(Write(ROSTERS, materialize(updated), "upsert"))
 
+    landed = follow_bodies(spark, data_dir, tables.SCHEDULE_RESPONSES, pace)
+    members = last_per_key(F.col("lines"), "memberId").cast(_MEMBERS)
+    usable = responses.accepted(responses.decode_schedules(landed)).withColumn("members", members)
+    order = ["fetched_at", "seq"]
+    newest = collapse(usable, ["request_key"], order, last=["members", *order])
     output = Store(spark, output_dir)
-    stream = follow(spark, data_dir, tables.SCHEDULE_RESPONSES, pace)
-    run("current_rosters", stream, apply_batch, output, progress_dir, pace)
-    return output.open(ROSTERS)
+    run("current_rosters", newest, apply_batch, output, progress_dir, pace)
+    return output.open(ROSTERS).select("request_key", F.inline("members"), "seq", "fetched_at")
 
 
 def stream_fetch_sessions(
@@ -109,14 +97,24 @@ def stream_fetch_sessions(
 ) -> DataFrame:
     """Group each subdivision's requests into bursts at most ``gap`` apart, and show how each ended.
 
-    A late request can join two sessions into one.
+    A late request can join two sessions into one. A batch reads only those of the days near it.
     """
 
     def apply_batch(attempts: DataFrame, store: Store) -> None:
-        keys = attempts.select("request_key").distinct()
-        stored = with_keys(store.open(FETCH_SESSIONS), keys, ["request_key"])
-        merged = _merge_sessions(stored.unionByName(attempts), gap)
-        store.commit(Write(FETCH_SESSIONS, merged, "upsert", removed=stored))
+        reach = math.ceil(gap / clock.DAY)
+        logged = logged_near(store, _SESSION_CHANGES, _by_day(attempts, sign=1), reach)
+        stored = (
+            with_keys(logged, attempts.select("request_key").distinct(), ["request_key"])
+            .groupBy(*attempts.columns)
+            .agg(F.sum("sign").alias("balance"))
+            .where("balance > 0")
+            .drop("balance")
+        )
+        merged = materialize(_merge_sessions(stored.unionByName(attempts), gap))
+        store.commit(
+            Write(_SESSION_CHANGES, _by_day(merged, 1).unionByName(_by_day(stored, -1)), "append"),
+            Write(FETCH_SESSIONS, merged, "upsert", removed=stored),
+        )
 
     # Each request starts out as a session of its own.
     stream = follow(spark, data_dir, tables.SCHEDULE_RESPONSES, pace).select(
@@ -232,7 +230,7 @@ def stream_failed_fetch_fallbacks(
         no_longer_alone = late_pages.selectExpr("response_seq", "bigint(NULL) AS page_seq")
         store.commit(
             Write(FALLBACK_PAGES, pairs, "upsert", removed=no_longer_alone.distinct()),
-            log_by_day(_FALLBACK_EVENTS, new),
+            Write(_FALLBACK_EVENTS, new, "append"),
         )
 
     failed = (
@@ -249,6 +247,13 @@ def stream_failed_fetch_fallbacks(
     return output.open(FALLBACK_PAGES)
 
 
+def _by_day(sessions: DataFrame, sign: int) -> DataFrame:
+    first, last = (clock.time_bucket(time, clock.DAY) for time in ("started_at", "ended_at"))
+    return sessions.select(
+        "*", F.lit(sign).alias("sign"), F.explode(F.sequence(first, last)).alias("day")
+    )
+
+
 def _merge_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
     """Join up the sessions of a request key that overlap or lie at most ``gap`` apart."""
 

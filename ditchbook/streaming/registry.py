@@ -1,16 +1,26 @@
-"""Keeping the registry's own tables current as sightings, responses and pages land."""
+"""Keeping the registry's own tables current as sightings, responses and pages land.
+
+Each stream folds what it observes, together with the stored rows, in Spark's state store. A batch
+looks up and writes only the keys that it mentions, and never reads the table. Rejected input passes
+through the same aggregation under a key of its own, so that a body is parsed only once.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ditchbook import tables
+from ditchbook.functions.text import address_key
 from ditchbook.operators import merge
-from ditchbook.operators.partitioning import spread
-from ditchbook.operators.sightings import complete_sightings, incomplete_sightings
+from ditchbook.operators.constraints import lacks_any
+from ditchbook.operators.sightings import REQUIRED, incomplete_sightings
 from ditchbook.plans.json_route import registry_rows
 from ditchbook.sources import pages, responses
+from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import Store, Write
-from ditchbook.streaming.runner import CATCH_UP, Pace, fold_into, follow, run
+from ditchbook.streaming.runner import CATCH_UP, Pace, follow, follow_bodies, follow_stored, run
 
 # Streams also store where a row's values came from, to settle ties in time across batches.
 MEMBERS = tables.API_ADDRESSES.with_columns("seq BIGINT, position INT")
@@ -27,16 +37,20 @@ def stream_address_upserts(
 ) -> DataFrame:
     """Keep the address table current as sightings arrive. Each member has its latest values."""
 
-    def apply_batch(sightings: DataFrame, store: Store) -> None:
-        observations = merge.sighting_observations(complete_sightings(sightings))
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        updated, rejected = _split(batch)
         store.commit(
-            store.append_new(tables.REJECTED_SIGHTINGS, incomplete_sightings(sightings)),
-            fold_into(store, MEMBERS, observations, merge.fold_members),
+            store.append_new(tables.REJECTED_SIGHTINGS, incomplete_sightings(rejected)),
+            _update(store, MEMBERS, updated),
         )
 
-    output = Store(spark, output_dir, seed=data_dir)
-    stream = follow(spark, data_dir, tables.SIGHTINGS, pace)
-    run("address_upserts", stream, apply_batch, output, progress_dir, pace)
+    name, output = "address_upserts", Store(spark, output_dir, seed=data_dir)
+    sightings = follow(spark, data_dir, tables.SIGHTINGS, pace)
+    judged = sightings.withColumn("rejected", F.when(lacks_any(REQUIRED), F.struct("*")))
+    events = _stack(
+        merge.sighting_observations(judged), follow_stored(name, output, MEMBERS, progress_dir)
+    )
+    run(name, merge.fold_members(events, ["rejected"]), apply_batch, output, progress_dir, pace)
     return output.open(tables.API_ADDRESSES)
 
 
@@ -53,20 +67,34 @@ def stream_schedule_ingest(
     Addresses become visible before the marks that vouch for them. Returns both tables.
     """
 
-    def apply_batch(landed: DataFrame, store: Store) -> None:
-        schedules = responses.keep_decoded(responses.decode_schedules(spread(landed, "seq")))
-        usable = responses.accepted(schedules)
-        observations = merge.line_observations(responses.schedule_lines(usable))
-        marked = _advance_marks(store.open(tables.API_SUBDIVISIONS), usable)
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        updated, rejected = _split(batch)
+        marked = updated.where("subdivision IS NOT NULL").selectExpr(
+            "subdivision.*", "last_seen_at AS last_scraped_at"
+        )
         store.commit(
-            store.append_new(tables.REJECTED_SCHEDULES, responses.rejected(schedules)),
-            fold_into(store, MEMBERS, observations, merge.fold_members),
-            Write(tables.API_SUBDIVISIONS, marked, "upsert"),
+            store.append_new(tables.REJECTED_SCHEDULES, rejected),
+            _update(store, MEMBERS, updated.where("is_member")),
+            _update(store, tables.API_SUBDIVISIONS, marked),
         )
 
-    output = Store(spark, output_dir, seed=data_dir)
-    stream = follow(spark, data_dir, tables.SCHEDULE_RESPONSES, pace)
-    run("schedule_ingest", stream, apply_batch, output, progress_dir, pace)
+    name, output = "schedule_ingest", Store(spark, output_dir, seed=data_dir)
+    members = follow_stored(name, output, MEMBERS, progress_dir)
+    # A subdivision is folded like a member, with its refreshes as the times at which it was seen.
+    subdivisions = follow_stored(name, output, tables.API_SUBDIVISIONS, progress_dir).selectExpr(
+        "id",
+        "false AS is_member",
+        "last_scraped_at AS last_seen_at",
+        "struct(id, name, first_seen_at, last_seen_at) AS subdivision",
+    )
+    events = _stack(
+        _schedule_events(follow_bodies(spark, data_dir, tables.SCHEDULE_RESPONSES, pace)),
+        members.withColumn("is_member", F.lit(True)),
+        subdivisions,
+    )
+    stored_row = F.max("subdivision").alias("subdivision")
+    folded = merge.fold_members(events, ["is_member", "rejected"], [stored_row])
+    run(name, folded, apply_batch, output, progress_dir, pace)
     return registry_rows(output.open(tables.API_SUBDIVISIONS), output.open(tables.API_ADDRESSES))
 
 
@@ -80,28 +108,74 @@ def stream_page_addresses(
 ) -> DataFrame:
     """Record the first spelling and the seen times of the addresses on pages as they land."""
 
-    def apply_batch(landed: DataFrame, store: Store) -> None:
-        decoded = pages.keep_decoded(pages.decode_schedule_pages(spread(landed, "seq")))
-        observations = merge.stamp(pages.page_addresses(decoded), "fetched_at")
+    def apply_batch(batch: DataFrame, store: Store) -> None:
+        updated, rejected = _split(batch)
         store.commit(
-            store.append_new(tables.FAILED_PAGES, pages.failed_pages(decoded)),
-            fold_into(store, PAGE_ADDRESSES, observations, merge.fold_page_addresses),
+            store.append_new(tables.FAILED_PAGES, pages.failed_pages(rejected)),
+            _update(store, PAGE_ADDRESSES, updated),
         )
 
-    output = Store(spark, output_dir, seed=data_dir)
-    stream = follow(spark, data_dir, tables.SCHEDULE_PAGES, pace)
-    run("page_addresses", stream, apply_batch, output, progress_dir, pace)
+    name, output = "page_addresses", Store(spark, output_dir, seed=data_dir)
+    events = _stack(
+        _page_events(follow_bodies(spark, data_dir, tables.SCHEDULE_PAGES, pace)),
+        follow_stored(name, output, PAGE_ADDRESSES, progress_dir),
+    )
+    folded = merge.fold_page_addresses(events, ["rejected"])
+    run(name, folded, apply_batch, output, progress_dir, pace)
     return output.open(tables.PAGE_ADDRESSES)
 
 
-def _advance_marks(subdivisions: DataFrame, usable: DataFrame) -> DataFrame:
-    """The subdivisions that have a response newer than their refresh time, with that time."""
-    newest = usable.groupBy(F.col("request_key").alias("id")).agg(
-        F.max("fetched_at").alias("fetched_at")
+def _schedule_events(landed: DataFrame) -> DataFrame:
+    """For each response a row of its own, and then one for each of its lines if it is usable."""
+    usable_lines = "if(reason IS NULL, lines, array())"
+    items = f"posexplode(array_prepend({usable_lines}, NULL)) AS (position, line)"
+    events = responses.decode_schedules(landed).selectExpr("*", items)
+    observations = events.selectExpr(
+        "position > 0 AS is_member",
+        "coalesce(line.memberId, request_key) AS id",
+        "subdivision_id",
+        "line.address",
+        "fetched_at",
+        *merge.ARRIVAL_ORDER,
+        _if_rejected(landed),
+    )
+    return merge.stamp(observations, "fetched_at")
+
+
+def _page_events(landed: DataFrame) -> DataFrame:
+    """A row for each address on a readable page, and one for each other page."""
+    addresses = F.when(F.isnull("reason"), pages.address_cells()).otherwise(F.array(F.lit("")))
+    events = pages.decode_schedule_pages(landed).select(
+        "*", F.posexplode(addresses).alias("index", "address")
     )
-    return (
-        subdivisions.join(newest, "id")
-        .where("last_scraped_at IS NULL OR last_scraped_at < fetched_at")
-        .drop("last_scraped_at")
-        .withColumnRenamed("fetched_at", "last_scraped_at")
+    keyed = events.withColumn("address_id", address_key("request_key", "address"))
+    observations = keyed.selectExpr(
+        "address_id",
+        "request_key AS subdivision_id",
+        "address",
+        "fetched_at",
+        "seq",
+        "index + 1 AS position",
+        _if_rejected(landed),
     )
+    return merge.stamp(observations, "fetched_at")
+
+
+def _if_rejected(landed: DataFrame) -> str:
+    return f"if(reason IS NULL, NULL, struct({', '.join(landed.columns)}, reason)) AS rejected"
+
+
+def _stack(*streams: DataFrame) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+
+
+def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The updated keys of a batch, and its rejected input as it landed."""
+    rows = materialize(batch)
+    return rows.where("rejected IS NULL"), rows.where("rejected IS NOT NULL").select("rejected.*")
+
+
+def _update(store: Store, table: tables.Table, updated: DataFrame) -> Write:
+    """The write of the updated keys. A first batch has all, as it brings the stored rows."""
+    rows = updated.select(StructType.fromDDL(table.schema).names)
+    return Write(table, rows, "upsert" if store.holds(table) else "replace")

@@ -1,15 +1,16 @@
-"""What all the streams share: following a table, applying batches once, and updating state."""
+"""What all the streams share: following a table, applying batches once, and keeping logs."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ditchbook.operators.joins import with_keys
+from ditchbook.operators.partitioning import spread
 from ditchbook.sources import files
-from ditchbook.sources.scratch import materialize, short_lived
-from ditchbook.sources.store import Store, Write
+from ditchbook.sources.scratch import short_lived
+from ditchbook.sources.store import Store, read_table
 from ditchbook.tables import Table
 
 
@@ -40,6 +41,27 @@ def follow(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFr
     return reader.parquet(f"{files.escape(str(folder))}/{{{table.name}.parquet}}")
 
 
+def follow_bodies(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
+    """As ``follow``, spread over the cores if too few files have landed to keep them parsing."""
+    stream = follow(spark, folder, table, pace)
+    if not Store(spark, folder).holds(table):
+        return stream
+    return spread(stream, "seq", judging_by=read_table(spark, folder, table))
+
+
+def follow_stored(name: str, store: Store, table: Table, progress_dir: str | None) -> DataFrame:
+    """The rows that ``table`` has so far, as a stream that brings them into the state of ``name``.
+
+    They are copied beside the stream's progress when it first starts, and again if another job has
+    written the table since. The stream's fold must therefore be indifferent to repeats.
+    """
+    copies = f"{_progress_folder(name, store, progress_dir)}/stored_{table.name}"
+    is_copied = any(files.glob_descending(store.spark, copies, "*/_SUCCESS"))
+    if not is_copied or not (store.last_writer(table) or "").startswith(f"{name}-"):
+        store.open(table).write.parquet(f"{copies}/{uuid.uuid4().hex}")
+    return store.spark.readStream.schema(table.schema).parquet(f"{files.escape(copies)}/*")
+
+
 def run(
     name: str,
     stream: DataFrame,
@@ -50,7 +72,8 @@ def run(
 ) -> None:
     """Pass each micro-batch to ``apply_batch``, with a view of ``store`` that makes retries safe.
 
-    Progress is kept beside the tables unless ``progress_dir`` says otherwise.
+    Progress is kept beside the tables unless ``progress_dir`` says otherwise. A batch of an
+    aggregated stream has the keys that were updated, and must be computed exactly once.
     """
     spark = store.spark
 
@@ -60,12 +83,12 @@ def run(
         # The union moves it to the job's own session, where skewed joins are split.
         rows = spark.createDataFrame([], batch.schema).limit(0).union(batch)
         with short_lived():
-            apply_batch(rows, store.as_writer(f"{stream_id}-{batch_id}"))
+            apply_batch(rows, store.as_writer(f"{name}-{stream_id}-{batch_id}"))
 
     writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
-        .option("checkpointLocation", str(progress_dir or f"{store.root}/_progress/{name}"))
+        .option("checkpointLocation", _progress_folder(name, store, progress_dir))
     )
     if pace.poll_every:
         writer = writer.trigger(processingTime=f"{pace.poll_every.total_seconds()} seconds")
@@ -78,34 +101,22 @@ def run(
         query.stop()
 
 
-def fold_into(
-    store: Store, table: Table, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
-) -> Write:
-    """The write that merges ``changes`` into ``table``.
-
-    ``fold`` reduces rows of the table's shape to one per key. Only the keys in ``changes`` are
-    written, except when the table is due to be written whole.
-    """
-    if store.needs_rewrite(table):
-        return Write(table, fold(store.open(table).unionByName(changes)))
-    changes = materialize(fold(changes))
-    touched = with_keys(store.open(table), changes, table.key)
-    return Write(table, fold(touched.unionByName(changes)), "upsert")
-
-
-def log_by_day(log: Table, rows: DataFrame) -> Write:
-    """The write that appends ``rows`` to a log, ordered so that ``logged_near`` can skip most."""
-    return Write(log, rows.sortWithinPartitions("day"), "append")
+def daily_log(name: str, columns: str) -> Table:
+    """A table to append to that is partitioned by ``day``, counted from the epoch."""
+    return Table(name, f"{columns}, day BIGINT", partitioned_by="day")
 
 
 def logged_near(store: Store, log: Table, batch: DataFrame, days: int = 0) -> DataFrame:
-    """The rows of a log whose ``day`` is within ``days`` of that of some row in ``batch``.
+    """The rows of a daily log whose ``day`` is within ``days`` of that of some row in ``batch``.
 
-    The days, of which the calendar allows only so many, go into the scan as a filter.
+    The days, of which the calendar allows only so many, choose the partitions to read.
     """
-    logged = store.open(log)
     if not store.holds(log):
-        return logged
+        return store.open(log)
     touched = [day for (day,) in batch.select("day").distinct().collect()]
     near = {day + offset for day in touched for offset in range(-days, days + 1)}
-    return logged.where(f"day IN ({', '.join(map(str, sorted(near))) or 'NULL'})")
+    return store.read_partitions(log, near)
+
+
+def _progress_folder(name: str, store: Store, progress_dir: str | None) -> str:
+    return str(progress_dir or f"{store.root}/_progress/{name}")

@@ -11,21 +11,12 @@ from ditchbook.operators.merge import collapse
 from ditchbook.operators.sightings import complete_sightings, incomplete_sightings
 from ditchbook.sources.scratch import materialize
 from ditchbook.sources.store import Store, Write, read_table
-from ditchbook.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    fold_into,
-    follow,
-    log_by_day,
-    logged_near,
-    run,
-)
+from ditchbook.streaming.runner import CATCH_UP, Pace, daily_log, follow, logged_near, run
 from ditchbook.tables import Table
 
-OBSERVATION_LOG = Table(
+OBSERVATION_LOG = daily_log(
     "observation_log",
-    "member_id STRING, subdivision_id STRING, address STRING, observed_at TIMESTAMP, day BIGINT",
-    ("member_id", "subdivision_id", "address", "observed_at"),
+    "member_id STRING, subdivision_id STRING, address STRING, observed_at TIMESTAMP",
 )
 NEW_MEMBERS = Table(
     "new_members",
@@ -42,12 +33,11 @@ WEEKLY_COVERAGE = Table(
     ("window_start", "subdivision_id"),
 )
 
-_CURRENT_ADDRESSES = Table(
-    "current_addresses", "id STRING, address STRING, observed_at TIMESTAMP, seq BIGINT", ("id",)
-)
-_COUNTED_SIGHTINGS = Table(
-    "counted_sightings", "seq BIGINT, member_id STRING, subdivision_id STRING, day BIGINT", ("seq",)
+_CURRENT_ADDRESSES = Table("current_addresses", "id STRING, address STRING", ("id",))
+_COUNTED_SIGHTINGS = daily_log(
+    "counted_sightings", "seq BIGINT, member_id STRING, subdivision_id STRING"
 )
+_COVERAGE_GAINS = daily_log("coverage_gains", WEEKLY_COVERAGE.schema)
 _WINDOW_DAYS = clock.REFRESH_INTERVAL.days
 _BLOCK_DAYS = 64
 
@@ -68,10 +58,10 @@ def stream_dedupe_sightings(
     def apply_batch(sightings: DataFrame, store: Store) -> None:
         observations = _with_day(complete_sightings(sightings)).drop("seq")
         logged = logged_near(store, OBSERVATION_LOG, observations)
-        new = without_keys(observations.distinct(), logged, OBSERVATION_LOG.key)
+        new = without_keys(observations.distinct(), logged, observations.columns)
         store.commit(
             store.append_new(tables.REJECTED_SIGHTINGS, incomplete_sightings(sightings)),
-            log_by_day(OBSERVATION_LOG, new),
+            Write(OBSERVATION_LOG, new, "append"),
         )
 
     output = Store(spark, output_dir)
@@ -99,12 +89,13 @@ def stream_new_members(
 
     def apply_batch(updated: DataFrame, store: Store) -> None:
         # Writing the batch out first makes sure that it updates the stream's state exactly once.
-        unknown = without_keys(materialize(updated), known, ["member_id"])
-        store.commit(Write(NEW_MEMBERS, lookup(unknown, names, "subdivision_id"), "upsert"))
+        named = lookup(materialize(updated), names, "subdivision_id")
+        store.commit(Write(NEW_MEMBERS, named, "upsert"))
 
-    # The state is one row per member. It comes before the joins, so they see each member once.
+    # Known members are dropped first, so the state has a row only for each new one.
+    sightings = complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace))
     earliest = collapse(
-        complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace)),
+        without_keys(sightings, known, ["member_id"]),
         ["member_id"],
         ["observed_at", "seq"],
         first=["subdivision_id", "address", "observed_at"],
@@ -124,28 +115,31 @@ def stream_duplicate_addresses(
 ) -> DataFrame:
     """Keep the list of shared addresses current, withdrawing one when it is no longer shared.
 
-    Only the addresses that a batch's members come from or go to are counted again.
+    Each member's latest address is kept in the state store. Only the addresses that a batch's
+    members leave or move to are counted again, which takes a scan of the members' addresses.
     """
 
-    def latest(rows: DataFrame) -> DataFrame:
-        order = ["observed_at", "seq"]
-        return collapse(rows, ["id"], order, last=["address", *order])
+    def apply_batch(updated: DataFrame, store: Store) -> None:
+        sighted = materialize(updated)
+        if not store.holds(_CURRENT_ADDRESSES):
+            report = Write(SHARED_ADDRESSES, shared_addresses(sighted))
+            store.commit(Write(_CURRENT_ADDRESSES, sighted), report)
+            return
+        before = with_keys(store.read(_CURRENT_ADDRESSES), sighted, ["id"]).toDF("id", "former")
+        moved = materialize(lookup(sighted, before, "id").where("NOT address <=> former"))
+        store.commit(Write(_CURRENT_ADDRESSES, moved.drop("former"), "upsert"))
 
-    def apply_batch(sightings: DataFrame, store: Store) -> None:
-        sighted = sightings.selectExpr("member_id AS id", "address", "observed_at", "seq")
-        store.commit(fold_into(store, _CURRENT_ADDRESSES, sighted, latest))
+        touched = moved.selectExpr("explode(array(address, former)) AS address").dropna()
         members = store.as_writer(None).read(_CURRENT_ADDRESSES)
-        if store.needs_rewrite(SHARED_ADDRESSES):
-            store.commit(Write(SHARED_ADDRESSES, shared_addresses(members)))
-            return
-        left = with_keys(store.open(_CURRENT_ADDRESSES), sighted.select("id").distinct(), ["id"])
-        touched = materialize(left.unionByName(sighted).select("address").distinct())
         recounted = shared_addresses(with_keys(members, touched, ["address"]))
-        store.commit(Write(SHARED_ADDRESSES, recounted, "upsert", removed=touched))
+        store.commit(Write(SHARED_ADDRESSES, recounted, "upsert", removed=touched.distinct()))
 
+    sightings = complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace))
+    latest = collapse(sightings, ["member_id"], ["observed_at", "seq"], last=["address"])
     output = Store(spark, output_dir)
-    stream = complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace))
-    run("duplicate_addresses", stream, apply_batch, output, progress_dir, pace)
+    run(
+        "duplicate_addresses", latest.toDF("id", "address"), apply_batch, output, progress_dir, pace
+    )
     return output.open(SHARED_ADDRESSES)
 
 
@@ -160,11 +154,11 @@ def stream_weekly_coverage(
     """Count each subdivision's sightings and distinct members in the week from every UTC midnight.
 
     A batch adds to the stored counts what is new in it: sightings whose ``seq`` has not been
-    counted, and windows in which a member had not been seen.
+    counted, and windows in which a member had not been seen. It reads only the days near its own.
     """
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*WEEKLY_COVERAGE.key).agg(
+        return counts.groupBy(*WEEKLY_COVERAGE.key, "day").agg(
             F.sum("sighting_count").alias("sighting_count"),
             F.sum("member_count").alias("member_count"),
         )
@@ -172,9 +166,13 @@ def stream_weekly_coverage(
     def apply_batch(sightings: DataFrame, store: Store) -> None:
         counted = logged_near(store, _COUNTED_SIGHTINGS, sightings, days=_WINDOW_DAYS - 1)
         uncounted = without_keys(sightings.distinct(), counted, ["seq"])
-        store.commit(log_by_day(_COUNTED_SIGHTINGS, uncounted))
-        gains = _coverage_gains(store.own_write(_COUNTED_SIGHTINGS), counted)
-        store.commit(fold_into(store, WEEKLY_COVERAGE, gains, add_up))
+        store.commit(Write(_COUNTED_SIGHTINGS, uncounted, "append"))
+        gains = materialize(add_up(_coverage_gains(store.own_write(_COUNTED_SIGHTINGS), counted)))
+        earlier = with_keys(logged_near(store, _COVERAGE_GAINS, gains), gains, WEEKLY_COVERAGE.key)
+        store.commit(
+            Write(_COVERAGE_GAINS, gains, "append"),
+            Write(WEEKLY_COVERAGE, add_up(gains.unionByName(earlier)).drop("day"), "upsert"),
+        )
 
     output = Store(spark, output_dir)
     stream = _with_day(complete_sightings(follow(spark, data_dir, tables.SIGHTINGS, pace)))
@@ -229,4 +227,5 @@ def _coverage_gains(new: DataFrame, counted: DataFrame) -> DataFrame:
         "subdivision_id",
         "coalesce(sighting_count, 0) AS sighting_count",
         "coalesce(member_count, 0) AS member_count",
+        "start AS day",
     )

@@ -7,13 +7,15 @@ from dataclasses import dataclass, replace
 class Table:
     """A table's name, its schema as DDL and the columns that identify a row.
 
-    ``legacy_times`` marks tables whose files may predate the move to zoned timestamps.
+    ``legacy_times`` marks tables whose files may predate the move to zoned timestamps. A table
+    ``partitioned_by`` a column has a folder for each of its values.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     legacy_times: bool = False
+    partitioned_by: str | None = None
 
     def with_columns(self, ddl: str) -> "Table":
         """The same table with more columns, which read as null from files that lack them."""
@@ -69,13 +71,17 @@ PARCEL_REVIEWS = Table(
     ("review_id",),
 )
 
-# The quarantine: inputs that could not be used, each with the reason.
-REJECTED_CATALOGS = Table("rejected_catalogs", f"{_RESPONSE}, reason STRING", ("seq",))
-REJECTED_SCHEDULES = Table("rejected_schedules", f"{_RESPONSE}, reason STRING", ("seq",))
-REJECTED_SEARCHES = Table("rejected_searches", f"{_RESPONSE}, reason STRING", ("seq",))
-REJECTED_SIGHTINGS = Table("rejected_sightings", f"{SIGHTINGS.schema}, reason STRING", ("seq",))
+# The quarantine: inputs that could not be used, each with the reason. Another landing may count
+# ``seq`` from the start again, so the keys also say what was asked for, and when.
+_FETCH = ("seq", "request_key", "fetched_at")
+REJECTED_CATALOGS = Table("rejected_catalogs", f"{_RESPONSE}, reason STRING", _FETCH)
+REJECTED_SCHEDULES = Table("rejected_schedules", f"{_RESPONSE}, reason STRING", _FETCH)
+REJECTED_SEARCHES = Table("rejected_searches", f"{_RESPONSE}, reason STRING", _FETCH)
+REJECTED_SIGHTINGS = Table(
+    "rejected_sightings", f"{SIGHTINGS.schema}, reason STRING", ("seq", "member_id", "observed_at")
+)
 FAILED_PAGES = Table(
     "failed_pages",
     "reason STRING, seq BIGINT, request_key STRING, html STRING, artifact_name STRING",
-    ("reason", "seq"),
+    ("reason", "seq", "request_key", "artifact_name"),
 )

@@ -5,8 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ditchbook import tables
 from ditchbook.operators.joins import lookup
-from ditchbook.plans import decoding, fetching, history, page_route, registry_reports, violations
+from ditchbook.operators.merge import upsert_touched
+from ditchbook.plans import (
+    decoding,
+    fetching,
+    history,
+    page_failures,
+    page_route,
+    registry_reports,
+    violations,
+)
+from ditchbook.sources.store import read_table
 
 
 @pytest.fixture
@@ -67,3 +78,14 @@ def test_the_audit_is_limited_before_the_shuffle(spark, awkward, plan_of):
 def test_prefix_search_joins_on_equality_and_cannot_broadcast_addresses(spark, awkward, plan_of):
     plan = plan_of(fetching.search_addresses(spark, awkward))
     assert not re.search("Cartesian|NestedLoop|Inner", plan)
+
+
+def test_failure_pages_are_parsed_once_per_table(spark, awkward, plan_of):
+    plan = plan_of(page_failures._pieces(page_failures._describe_pages(spark, awkward)))
+    assert plan.count("ArrowEvalPython") == 2
+
+
+def test_a_small_merge_passes_untouched_rows_through_without_a_shuffle(spark, awkward, plan_of):
+    stored = read_table(spark, awkward, tables.API_ADDRESSES)
+    plan = plan_of(upsert_touched(stored, stored.limit(1), "id", ["address"]))
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan)

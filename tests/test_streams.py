@@ -149,3 +149,62 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, data, output):
                 query.processAllAvailable()
                 query.stop()
     assert running.result().count() == 2
+
+
+def spoil(files):
+    """Make files unreadable, so that a job which opens one of them fails."""
+    assert files
+    for path in files:
+        path.write_bytes(b"made up for the test, and no Parquet")
+
+
+def test_a_later_batch_reads_neither_the_table_nor_the_earlier_input(spark, data, output):
+    folder = data(
+        api_addresses=[(str(key), "1", "old", day(-5), day(0)) for key in range(100)],
+        sightings=[(1, "1", "2", "first", day(2))],
+    )
+    registry.stream_address_upserts(spark, folder, output)
+    spoil([*Path(output).glob("api_addresses/*/*.parquet"), *Path(folder).glob("*/*.parquet")])
+    land(folder, sightings=[(2, "1", "3", "late", day(1)), (3, "2", "3", "moved", day(1))])
+    registry.stream_address_upserts(spark, folder, output)
+    written = spark.read.parquet(str(max(Path(output, "api_addresses").iterdir())))
+    assert_rows(
+        written.select("id", "address", "first_seen_at", "last_seen_at"),
+        [("1", "first", day(-5), day(2)), ("2", "moved", day(-5), day(1))],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_dedupe_sightings",
+        "stream_failed_fetch_fallbacks",
+        "stream_fetch_sessions",
+        "stream_weekly_coverage",
+    ],
+)
+def test_a_later_batch_opens_no_file_of_a_distant_day(spark, data, output, name):
+    def rows(seq, time):
+        return {
+            "sightings": [(seq, "9", "1", "X", time)],
+            "schedule_responses": [(seq, "1", 500, None, time)],
+        }
+
+    folder = data(**rows(1, day(0)))
+    STREAMS[name](spark, folder, output)
+    spoil(earlier := list(Path(output).rglob("*.parquet")))
+    land(folder, **rows(2, day(30)))
+    STREAMS[name](spark, folder, output)
+    assert len(list(Path(output).rglob("*.parquet"))) > len(earlier)
+
+
+def test_a_stream_takes_in_what_another_job_wrote_while_it_was_stopped(spark, data, output):
+    folder = data(
+        sightings=[(1, "5", "1", "sighted", day(1))],
+        schedule_responses=[(1, "2", 200, schedule(2, (5, "fetched")), day(3))],
+    )
+    registry.stream_address_upserts(spark, folder, output)
+    registry.stream_schedule_ingest(spark, folder, output)
+    land(folder, sightings=[(2, "5", "1", "late", day(2))])
+    result = registry.stream_address_upserts(spark, folder, output)
+    assert_rows(result, [("5", "2", "fetched", day(1), day(3))])
