@@ -4,6 +4,7 @@ Spark's date functions and intervals follow the session time zone. These work on
 since the epoch instead, so no result depends on the zone or on daylight saving.
 """
 
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -21,6 +22,15 @@ DEFAULT_CLOCK = datetime(2024, 1, 31, tzinfo=UTC)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+logger = logging.getLogger(__name__)
+
+
+def run_clock(now: datetime | None) -> datetime:
+    """``now``, or else the fixed default, with a warning that time then stands still."""
+    if now is None:
+        logger.warning("No clock was given, so this run takes it to be %s.", DEFAULT_CLOCK)
+    return now or DEFAULT_CLOCK
+
 
 def micros(span: timedelta) -> int:
     """``span`` in whole microseconds."""

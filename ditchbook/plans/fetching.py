@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ditchbook import tables
-from ditchbook.functions.clock import DEFAULT_CLOCK, REFRESH_INTERVAL, instant, is_due
+from ditchbook.functions.clock import REFRESH_INTERVAL, instant, is_due, run_clock
 from ditchbook.functions.evaluation import once
 from ditchbook.functions.text import MIN_ADDRESS_LENGTH, is_short, normalize_address
 from ditchbook.functions.urls import schedule_url, search_url
@@ -24,13 +24,13 @@ def due_for_refresh(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    now: datetime = DEFAULT_CLOCK,
+    now: datetime | None = None,
     interval: timedelta = REFRESH_INTERVAL,
     base_url: str = SCHEDULE_BASE_URL,
 ) -> DataFrame:
     """Write the request for each subdivision never refreshed, or refreshed too long ago."""
     due = read_table(spark, data_dir, tables.API_SUBDIVISIONS).where(
-        is_due(F.col("last_scraped_at"), instant(now), interval)
+        is_due(F.col("last_scraped_at"), instant(run_clock(now)), interval)
     )
     requests = due.select("id", "name", schedule_url(base_url, "id").alias("url"))
     return publish(requests, output_dir, "schedule_requests")

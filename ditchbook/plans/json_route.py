@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ditchbook import tables
-from ditchbook.functions.clock import DEFAULT_CLOCK, REFRESH_INTERVAL, instant, is_due
+from ditchbook.functions.clock import REFRESH_INTERVAL, instant, is_due, micros, run_clock
 from ditchbook.operators import merge
 from ditchbook.operators.joins import with_keys
 from ditchbook.operators.partitioning import spread
@@ -33,19 +33,23 @@ def refresh_from_json(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    now: datetime = DEFAULT_CLOCK,
+    now: datetime | None = None,
     interval: timedelta = REFRESH_INTERVAL,
 ) -> DataFrame:
     """Upsert the catalog, apply the schedules of subdivisions that are due, and mark them.
 
     The stored tables come from ``output_dir``, else from ``data_dir``, else start empty. Responses
     apply whole or go to the quarantine. Addresses become visible before the refresh marks, so a run
-    that stops between the two leaves its subdivisions due, and running again completes it.
+    that stops between the two leaves its subdivisions due, and running again completes it. A run is
+    known by its clock, its interval and the landed files, so repeating a finished one does nothing.
 
     Returns both tables as written, stacked by ``registry_rows``. Raises ``NoCatalogError``, leaving
     them unchanged, if no catalog is accepted.
     """
+    now = run_clock(now)
     store = Store(spark, output_dir, seed=data_dir)
+    if output_dir:
+        store = store.as_writer(_run_name(spark, data_dir, now, interval))
     catalogs = responses.keep_decoded(responses.read_catalogs(spark, data_dir))
     set_catalogs_aside = store.append_new(tables.REJECTED_CATALOGS, responses.rejected(catalogs))
     if responses.accepted(catalogs).isEmpty():
@@ -66,7 +70,21 @@ def refresh_from_json(
         Write(tables.API_ADDRESSES, refresh.addresses),
         Write(tables.API_SUBDIVISIONS, refresh.subdivisions),
     )
-    return registry_rows(store.read(tables.API_SUBDIVISIONS), store.read(tables.API_ADDRESSES))
+    after = store.as_writer(None)
+    return registry_rows(after.read(tables.API_SUBDIVISIONS), after.read(tables.API_ADDRESSES))
+
+
+def _run_name(spark: SparkSession, data_dir: str, now: datetime, interval: timedelta) -> str:
+    """A name that every attempt at one run shares. Bodies need not be read to make it."""
+    file = ["_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"]
+    catalogs, schedules = (
+        read_table(spark, data_dir, table).select(
+            F.xxhash64(F.lit(table.name), "seq", "request_key", "fetched_at", *file).alias("hash")
+        )
+        for table in (tables.CATALOG_RESPONSES, tables.SCHEDULE_RESPONSES)
+    )
+    run = F.xxhash64(F.bit_xor("hash"), instant(now), F.lit(micros(interval)))
+    return f"refresh-{catalogs.union(schedules).agg(F.hex(run)).first()[0]}"
 
 
 def plan_refresh(
@@ -136,11 +154,11 @@ def duplicates_after_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime = DEFAULT_CLOCK,
+    now: datetime | None = None,
     interval: timedelta = REFRESH_INTERVAL,
 ) -> DataFrame:
     """Show which shared addresses a refresh would create, keep or resolve, without applying it."""
-    stored = Store(spark, data_dir)
+    stored, now = Store(spark, data_dir), run_clock(now)
     before = after = stored.open(tables.API_ADDRESSES)
     catalogs = responses.read_catalogs(spark, data_dir)
     if not responses.accepted(catalogs).isEmpty():

@@ -1,3 +1,3 @@
--- uses: usable_lines
+-- uses: usable_lines, upsert_subdivisions
 SELECT * FROM usable_lines
-WHERE subdivision_id IS NULL OR subdivision_id IN (SELECT id FROM api_subdivisions)
+WHERE subdivision_id IS NULL OR subdivision_id IN (SELECT id FROM upsert_subdivisions)

@@ -77,11 +77,8 @@ def schedule_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines of the schedules that meet every constraint of the stored tables."""
-    schedules = responses.reject_unknown_parents(
-        responses.read_schedules(spark, data_dir),
-        read_table(spark, data_dir, tables.API_SUBDIVISIONS),
-    )
+    """List the lines of the schedules that a refresh would accept if they were due."""
+    schedules = responses.read_judged_schedules(spark, data_dir)
     return responses.schedule_lines(responses.accepted(schedules))
 
 
@@ -107,11 +104,12 @@ def member_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subdivision_observations(
-    spark: SparkSession, data_dir: str, *, now: datetime = clock.DEFAULT_CLOCK
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Show catalog entries as rows for the subdivision table, all timed at the run's one clock."""
     entries = responses.catalog_entries(responses.read_catalogs(spark, data_dir))
-    return merge.stamp(entries.withColumn("fetched_at", clock.instant(now)), "fetched_at")
+    timed = entries.withColumn("fetched_at", clock.instant(clock.run_clock(now)))
+    return merge.stamp(timed, "fetched_at")
 
 
 def folded_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

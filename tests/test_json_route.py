@@ -97,3 +97,31 @@ def test_rebuilding_again_leaves_the_same_tables(spark, awkward, output):
         return bag_of(addresses), bag_of(read_table(spark, output, tables.REJECTED_SCHEDULES))
 
     assert rebuild() == rebuild()
+
+
+def test_repeating_a_finished_run_does_not_undo_a_move(spark, data, output):
+    folder = data(
+        catalog_responses=[(1, "A", 200, catalog((1, "Oak"), (2, "Elm")), day(-11))],
+        schedule_responses=[
+            (1, "1", 200, schedule(1, (5, "5 Oak St")), day(-10)),
+            (2, "2", 200, schedule(2, (5, "5 Elm St")), day(-1)),
+        ],
+    )
+    for _ in range(2):
+        members = refresh_from_json(spark, folder, output, now=day(0)).where("entity = 'address'")
+        assert_rows(members, [("address", "5", "2", "5 Elm St", day(-10), day(-1), None)])
+
+
+def test_a_new_landing_applies_under_the_same_clock_and_keeps_its_rejects(spark, data, output):
+    for key in (1, 2):
+        folder = data(
+            catalog_responses=[(1, "A", 200, catalog((key, "Oak")), day(0))],
+            schedule_responses=[
+                (1, str(key), 500, "busy", day(0)),
+                (2, str(key), 200, schedule(key, (key + 4, "x")), day(0)),
+            ],
+        )
+        result = refresh_from_json(spark, folder, output, now=day(0))
+    assert_rows(result.where("entity = 'address'").select("id"), [("5",), ("6",)])
+    rejects = read_table(spark, output, tables.REJECTED_SCHEDULES)
+    assert_rows(rejects.select("seq", "request_key"), [(1, "1"), (1, "2")])
