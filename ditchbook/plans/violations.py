@@ -1,13 +1,20 @@
 """Rows of the registry and its inputs that break the tables' constraints."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ditchbook import tables
-from ditchbook.operators import constraints
-from ditchbook.operators.sightings import REQUIRED
-from ditchbook.sources.store import read_table
+from ditchbook.operators import constraints, merge
+from ditchbook.operators.sightings import REQUIRED, complete_sightings
+from ditchbook.sources import responses
+from ditchbook.sources.scratch import materialize
+from ditchbook.sources.store import Store, read_table
+
+# The only columns of the registry that may be null.
+_OPTIONAL = {tables.API_SUBDIVISIONS: "last_scraped_at", tables.API_ADDRESSES: "subdivision_id"}
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +38,53 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = read_table(spark, data_dir, tables.SIGHTINGS)
     subdivisions = read_table(spark, data_dir, tables.API_SUBDIVISIONS)
     return constraints.orphans(sightings, "subdivision_id", subdivisions, "id").distinct()
+
+
+def audit_stored_registry(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
+    """Find missing values and unknown subdivisions in the registry, a row for each offending cell.
+
+    The stored tables come from ``registry_dir``, else from ``data_dir``. Two streams and the
+    rebuild write addresses without checking their parents. Where ``data_dir`` has their input, the
+    table that each would leave is audited too, under the job's name. No table is changed.
+    """
+    registry = Store(spark, registry_dir or data_dir, seed=data_dir if registry_dir else None)
+    subdivisions = registry.open(tables.API_SUBDIVISIONS)
+    audited = [(table.name, table, registry.open(table)) for table in tables.REGISTRY]
+    unchecked = _unchecked_results(Store(spark, data_dir), registry.open(tables.API_ADDRESSES))
+    audited += [(name, tables.API_ADDRESSES, rows) for name, rows in unchecked]
+
+    def offences(name: str, table: tables.Table, rows: DataFrame) -> DataFrame:
+        required = [column for column in rows.columns if column != _OPTIONAL.get(table)]
+        checks = [(F.isnull(column), column, "not_null", F.lit(None)) for column in required]
+        if table == tables.API_ADDRESSES:
+            parent = "subdivision_id"
+            rows = constraints.flag_orphans(rows, parent, subdivisions, "id")
+            checks.append((F.col("is_orphan"), parent, "foreign_key", F.col(parent)))
+        found = [
+            F.when(fails, F.struct(F.lit(column), F.lit(rule), value.cast("string").alias("value")))
+            for fails, column, rule, value in checks
+        ]
+        return rows.select(F.lit(name), table.key[0], F.inline(F.array_compact(F.array(*found))))
+
+    everything = reduce(DataFrame.union, [offences(*each) for each in audited])
+    return everything.toDF("table_name", "row_id", "column_name", "rule", "value")
+
+
+def _unchecked_results(landed: Store, stored: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """By name of the job, the address table that it would make of the ``landed`` input."""
+
+    def onto_stored(observations: DataFrame) -> DataFrame:
+        both = observations.unionByName(stored, allowMissingColumns=True)
+        return merge.fold_members(both).drop(*merge.ARRIVAL_ORDER)
+
+    if landed.holds(tables.SIGHTINGS):
+        sighted = merge.sighting_observations(complete_sightings(landed.read(tables.SIGHTINGS)))
+        yield "stream_address_upserts", onto_stored(sighted)
+    if landed.holds(tables.SCHEDULE_RESPONSES):
+        usable = responses.accepted(responses.read_schedules(landed.spark, landed.root))
+        lines = merge.line_observations(responses.schedule_lines(usable))
+        fetched = materialize(merge.fold_members(lines))
+        yield "stream_schedule_ingest", onto_stored(fetched)
+        yield "rebuild_addresses_from_archive", fetched.drop(*merge.ARRIVAL_ORDER)
