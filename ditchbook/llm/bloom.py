@@ -37,10 +37,11 @@ class BlockedBloomFilter:
         """A filter of the values in the column ``key``, of at most ``max_bytes`` or one block."""
         blocks = max(1, min(rows.count() * bits_per_key // 8, max_bytes) // _BLOCK_BYTES)
         place, pattern = _hashes(F.col(key))
+        bits = [f"bit_or(1L << (pattern >> {6 * n} & 63)) AS word{n}" for n in range(_WORDS)]
         filled = (
             rows.select((place % blocks).alias("block"), pattern.alias("pattern"))
             .groupBy("block")
-            .agg(*(F.expr(f"bit_or(1L << (pattern >> {6 * n} & 63)) AS w{n}") for n in range(_WORDS)))
+            .agg(*map(F.expr, bits))
             .toArrow()
         )
         words = np.zeros((blocks, _WORDS), np.int64)

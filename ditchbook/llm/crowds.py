@@ -22,7 +22,9 @@ from ditchbook.sources.scratch import materialize
 TILE_ROWS = 1_024
 
 
-def count_crowd_links(members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def count_crowd_links(
+    members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Rows of ``node`` and ``n_links`` that add up to each node's links within its ``crowd``.
 
     ``members`` has ``node``, ``crowd``, ``vector``, and the number of ``copies`` that a link to the

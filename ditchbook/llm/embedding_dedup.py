@@ -81,7 +81,7 @@ def link_near_duplicates(
 
 
 def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries: int) -> float:
-    """The mean share of their true links that sampled nodes have in ``linked``; 1 if none has any."""
+    """The mean share of their true links that sampled nodes have in ``linked``, or else 1."""
     sample = lowest_hashes(nodes, "node", queries).join(linked, "node", "left").toArrow()
     ids = sample["node"].to_numpy()
     sampled = by_length(sample["vector"].combine_chunks())
@@ -105,7 +105,7 @@ def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries:
 
 
 def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
-    """Each linked ``node`` with its ``component_id``, and its ``n_links`` to other nodes' copies."""
+    """Each linked ``node`` with its ``component_id`` and ``n_links`` to other nodes' copies."""
     listed = graph.lists.where(F.col("cosine") >= threshold)
     links = listed.selectExpr("node AS a", "neighbour AS b")
     components = materialize(connected_components(links.union(graph.bridges)))
@@ -124,7 +124,9 @@ def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> Dat
     ends = lookup(ends, members.selectExpr("node AS a", "crowded AS a_crowded"), "a")
     ends = lookup(ends, members.selectExpr("node AS b", "crowded AS b_crowded", "copies"), "b")
     sparse = ends.where("a_crowded IS NULL OR b_crowded IS NULL")
-    crowds = members.where("crowded").selectExpr("node", "component_id AS crowd", "vector", "copies")
+    crowds = members.where("crowded").selectExpr(
+        "node", "component_id AS crowd", "vector", "copies"
+    )
     return (
         count_crowd_links(crowds, threshold)
         .union(sparse.select("a", "copies"))

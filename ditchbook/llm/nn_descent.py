@@ -113,12 +113,12 @@ def _measure(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _keep_best(edges: DataFrame, width: int, search: Search) -> DataFrame:
     """Offer each edge to both its ends. Only links may take the room beyond the first width."""
-    both_ways = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
+    both_ways = "array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour))"
     is_link = F.col("cosine") >= search.threshold
     of_node = Window.partitionBy("node")
     return materialize(
         edges.where(F.col("cosine") >= search.floor)
-        .selectExpr(both_ways, "cosine", "fresh")
+        .selectExpr(f"inline({both_ways})", "cosine", "fresh")
         .groupBy("node", "neighbour")
         .agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
         .withColumn("place", F.row_number().over(of_node.orderBy(F.desc("cosine"), "neighbour")))

@@ -88,7 +88,9 @@ def trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) ->
         + settings.other_kind_penalty * (F.col("weight") - support)
         + settings.unknown_penalty * (F.col("values") - F.col("known"))
     )
-    scored = totals.select("pattern", "best.kind", (support / (support + doubt)).alias("confidence"))
+    scored = totals.select(
+        "pattern", "best.kind", (support / (support + doubt)).alias("confidence")
+    )
     return scored.where(F.col("confidence") >= settings.min_confidence)
 
 

@@ -68,8 +68,8 @@ def pool(texts: pa.LargeBinaryArray, vectors: np.ndarray) -> np.ndarray:
         if start < stop:
             distinct, counts = np.unique(slots[start:stop], return_counts=True)
             count = stop - start
-            row[:DIMENSIONS] = mean = (counts / count).astype(np.float32) @ vectors.take(distinct, 0)
-            variety = len(distinct) / count
+            shares, variety = (counts / count).astype(np.float32), len(distinct) / count
+            row[:DIMENSIONS] = mean = shares @ vectors.take(distinct, axis=0)
             row[DIMENSIONS:] = math.sqrt(mean @ mean), math.log(count), variety, math.log(variety)
     return pooled
 

@@ -89,13 +89,10 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         .where("members > 1")
     )
     is_crowded = F.col("members") > CROWDED_BUCKET
-    neighbours = "array_append(transform(sequence(0, 63), b -> fingerprint ^ (1L << b)), fingerprint)"
+    flipped = F.expr("transform(sequence(0, 63), bit -> fingerprint ^ (1L << bit))")
     crowded = shared.where(is_crowded).select("fingerprint").distinct()
-    keyed = (
-        shared.where(~is_crowded)
-        .drop("members")
-        .unionByName(crowded.withColumn("bucket", F.explode(F.expr(neighbours))))
-    )
+    finer = crowded.withColumn("bucket", F.explode(F.array_append(flipped, F.col("fingerprint"))))
+    keyed = shared.where(~is_crowded).drop("members").unionByName(finer)
     a, b = (keyed.withColumnRenamed("fingerprint", side) for side in "ab")
     verified = a.join(b, "bucket").where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
     return verified.select("a", "b").distinct()

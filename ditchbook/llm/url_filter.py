@@ -103,7 +103,9 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     rule = F.concat(_lower_case(F.col("host")), "path")
     entries = rules.select(rule.alias("entry"), rule.alias("rule"), "verdict")
     if blocked_urls is not None:
-        entries = entries.union(blocked_urls.select(_url_key(F.col("url")), F.lit(None), F.lit(BLOCK)))
+        entries = entries.union(
+            blocked_urls.select(_url_key(F.col("url")), F.lit(None), F.lit(BLOCK))
+        )
     return entries.dropna(subset="entry").distinct()
 
 
@@ -112,7 +114,9 @@ def _rule_keys(url: Column, label_counts: list[int], path_lengths: list[int]) ->
 
     def cuts(text: Column, sizes: list[int], cut: Callable[[Column, Column], Column]) -> Column:
         listed = F.lit(sorted(sizes)).cast("ARRAY<INT>")
-        return F.array_distinct(bind(text, lambda whole: F.transform(listed, lambda n: cut(whole, n))))
+        return F.array_distinct(
+            bind(text, lambda whole: F.transform(listed, lambda n: cut(whole, n)))
+        )
 
     def last_labels(host: Column, count: Column) -> Column:
         return F.call_function("substring_index", host, F.lit("."), -count)

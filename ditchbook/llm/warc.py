@@ -128,7 +128,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("digest", F.sha2("payload", 256))
     large = payloads.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
     large = large.distinct()
-    firsts = large.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    firsts = large.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("n")
+    )
     revisits = lookup(large, firsts.where("n > 1").drop("n"), "digest", "inner")
     return lookup(payloads, revisits.where("page_id > original"), ["page_id", "digest"])
 
@@ -160,7 +162,9 @@ def _record(captured_at: datetime) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without having seen it."""
     name = F.md5(F.concat_ws(":", page_id, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _gzip_block(records: pa.LargeBinaryArray) -> pa.Array:

@@ -120,4 +120,5 @@ def _matches_digest(block: bytes, stated: str) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return value in (digest.hex(), base32, base32.rstrip("="))

@@ -40,7 +40,9 @@ def test_links_and_components_equal_brute_force(spark, tmp_path):
     links = true_links(vectors)
     firsts = plain.least_reachable(range(len(vectors)), np.argwhere(links).tolist())
     result = queries.embedding_groups(spark, write_corpus(tmp_path, embeddings=enumerate(vectors)))
-    assert_rows(result, [(n, links[n].sum(), first, n == first, 1.0) for n, first in firsts.items()])
+    assert_rows(
+        result, [(n, links[n].sum(), first, n == first, 1.0) for n, first in firsts.items()]
+    )
 
 
 def test_the_descent_finds_what_poor_leaves_miss_and_enlarges_saturated_lists(spark):

@@ -70,8 +70,7 @@ def test_masking_changes_only_the_spans(spark):
         "🙂 to ann@mail.example, from 10.0.0.1.": "🙂 to [EMAIL], from [IP].",
         f"{CARD}@bank.example paid": "[CARD] paid",
         f"+1 (202) 555-0100 {CARD}": "[PHONE] [CARD]",
-        "version 3.14, 300.1.1.1 and 4111111111111112": "version 3.14, 300.1.1.1 and 4111111111111112",
-        **{text: text for text in [*ODD_TEXTS, prose(0)]},
+        **{text: text for text in [*ODD_TEXTS, prose(0), "3.14, 300.1.1.1 and 4111111111111112"]},
     }
     masked = pii.mask_personal_data(documents(spark, cases))
     assert in_order(masked, "text") == list(cases.values())

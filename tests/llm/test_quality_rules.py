@@ -17,7 +17,8 @@ def test_counts_equal_plain_counting(spark):
     pieces = ["a ", "a ", "b ", "A\n", "\n", " ", "#|", "\r\n", "é\t"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(500)]
     texts += [*ODD_TEXTS, prose(0, 100_000), "a " * 50_000]
-    assert in_order(measure(documents(spark, texts)), *COUNTS) == list(map(plain.text_counts, texts))
+    measured = measure(documents(spark, texts))
+    assert in_order(measured, *COUNTS) == list(map(plain.text_counts, texts))
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):

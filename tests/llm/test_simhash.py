@@ -39,7 +39,9 @@ def test_close_pairs_equal_brute_force_in_and_outside_a_crowd(spark, distance):
     for size in [400, *[5] * 60]:
         centre = chance.getrandbits(64)
         for _ in range(size):
-            values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))))
+            values.add(
+                centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4)))
+            )
     expected = [
         tuple(sorted(map(signed, pair)))
         for pair in itertools.combinations(values, 2)
@@ -64,7 +66,16 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = map(prose, range(3))
-    rows = [(None, a), (5, a), (3, a.upper()), (3, a.upper()), (5, b), (None, c), (8, None), (9, "")]
+    rows = [
+        (None, a),
+        (5, a),
+        (3, a.upper()),
+        (3, a.upper()),
+        (5, b),
+        (None, c),
+        (8, None),
+        (9, ""),
+    ]
     kept = simhash.drop_near_duplicates(table(spark, "documents", rows))
     assert_rows(kept.select("doc_id", "text"), [(3, a.upper()), (5, b), (None, c), (8, None)])
 

@@ -14,8 +14,10 @@ RULE_COLUMNS = "host STRING, path STRING, verdict STRING"
 
 def test_awkward_urls_are_judged_as_sql_describes(spark, tmp_path):
     starts = ["https://", "://", "x?to=ftp://", "//"]
-    hosts = ["org", "A.Example.ORG", "notexample.org", "example.org:80", "İ.COM", ".com", "org.", ""]
-    paths = ["", "/", "/es/", "/es", "/ES/", "/en/19?a=/es/", "/de/\n#x", "?q=/fr/", "/fr/http://a/"]
+    hosts = ["org", "A.Example.ORG", "notexample.org", "example.org:80", "İ.COM"]
+    hosts += [".com", "org.", ""]
+    paths = ["", "/", "/es/", "/es", "/ES/", "/en/19?a=/es/"]
+    paths += ["/de/\n#x", "?q=/fr/", "/fr/http://a/"]
     urls = [None, "", "http://" + "a." * 20_000 + "org/" + "x" * 100_000]
     urls += map("".join, itertools.product(starts, hosts, paths))
     folder = write_corpus(tmp_path, pages=enumerate(urls))
@@ -28,7 +30,9 @@ def test_the_supplied_urls_are_judged_as_sql_describes(spark, supplied):
 
 def test_spellings_of_one_page_have_one_canonical_form(spark):
     cases = {
-        "HTTPS://ann@WWW.Shop.Example.:443/Cart//?b=2&utm_source=x&a=1#top": "shop.example/Cart?a=1&b=2",
+        "HTTPS://ann@WWW.Shop.Example.:443/Cart//?b=2&utm_source=x&a=1#top": (
+            "shop.example/Cart?a=1&b=2"
+        ),
         "http://shop.example:8080/?&ref=x": "shop.example:8080",
         "shop.example/cart": None,
         None: None,
@@ -51,7 +55,9 @@ def test_of_equally_long_rules_a_block_wins_and_incomplete_rules_are_ignored(spa
     rules += [(None, "/", "block"), ("", "", "allow"), ("c.test", "/", None)]
     urls = ["http://a.example/xyz", "http://a.example/x", "http://b.test", "http://c.test/", None]
     judged = judge_urls(
-        table(spark, "pages", enumerate(urls)).selectExpr("*", "1 AS rule", "2 AS entry", "3 AS key"),
+        table(spark, "pages", enumerate(urls)).selectExpr(
+            "*", "1 AS rule", "2 AS entry", "3 AS key"
+        ),
         frame_of(spark, RULE_COLUMNS, 2 * rules),
         default="block",
     )
@@ -65,7 +71,8 @@ def test_of_equally_long_rules_a_block_wins_and_incomplete_rules_are_ignored(spa
 
 def test_without_any_list_every_row_gets_the_default(spark):
     pages = table(spark, "pages", [(None, "http://a.example/")] * 2)
-    assert in_order(judge_urls(pages, frame_of(spark, RULE_COLUMNS, [])), "verdict") == ["allow"] * 2
+    no_rules = frame_of(spark, RULE_COLUMNS, [])
+    assert in_order(judge_urls(pages, no_rules), "verdict") == ["allow"] * 2
 
 
 def test_the_filter_misses_no_key_and_passes_few_others(spark):

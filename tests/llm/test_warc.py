@@ -26,6 +26,10 @@ def record(block):
     ) % (digest, len(block), block)
 
 
+def unzipped(folder):
+    return b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.warc.gz"))
+
+
 def test_awkward_pages_come_back_as_sql_describes_them(spark, tmp_path):
     look_alike = f"<pre>{record(b'inner').decode()}\x1f\x8b\x08\0</pre>"
     htmls = [None, "", "x" * 99, "é" * 50, look_alike, prose(0, 100_000)]
@@ -45,7 +49,7 @@ def test_files_are_ordinary_gzip_and_hold_a_repeated_payload_once(spark, output)
     pages = [(1, "http://a.example/", html), (2, None, html), (2, None, html), (None, None, huge)]
     clashing = table(spark, "pages", pages).selectExpr("*", "1 AS digest", "2 AS original")
     warc.write_archives(clashing, output, CAPTURED, records_per_file=2)
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output).glob("*.warc.gz"))
+    content = unzipped(output)
     assert content.count(html.encode()) == 1
     assert content.count(b"WARC-Date: 2025-03-04T05:06:07Z\r\n") == 4
 
@@ -89,8 +93,10 @@ def test_a_gap_names_the_check_that_failed(damaged, problem):
 
 
 def test_gaps_are_logged_and_a_revisit_of_a_lost_response_has_no_payload(spark, tmp_path, output):
-    warc.write_archives(table(spark, "pages", [(n, None, prose(0)) for n in (1, 2)]), output, CAPTURED)
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output).glob("*.warc.gz"))
+    warc.write_archives(
+        table(spark, "pages", [(n, None, prose(0)) for n in (1, 2)]), output, CAPTURED
+    )
+    content = unzipped(output)
     (tmp_path / "damaged.warc").write_bytes(content.replace(b" the ", b" teh ") + record(b"")[:-9])
 
     log = str(tmp_path / "gaps")
