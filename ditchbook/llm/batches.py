@@ -23,7 +23,10 @@ def map_blocks(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, blocks(batch, block_bytes))
+            for block in blocks(batch, block_bytes):
+                yield compute(block)
+                # Arrow would otherwise hold on to the most that any block has needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 

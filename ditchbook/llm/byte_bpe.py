@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import MEGABYTE, bounds_of, cut, flat, map_blocks, spell_out
+from ditchbook.llm.columns import with_fields
 
 # Contractions, then runs of letters, digits or symbols with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,6 +53,8 @@ class Vocabulary:
         }
         self._pairs = pd.Index(np.fromiter(merges, np.int64))
         self._merged = np.array([*merges.values(), _NONE], np.int32)
+        firsts, seconds = np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)
+        self.merged_bytes = self.merged(firsts, seconds).reshape(256, 256)
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -78,18 +81,10 @@ def encode(
     called ``ids`` is replaced. ``block_bytes`` changes no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_block(texts: pa.LargeBinaryArray) -> pa.Array:
-        split = regex.compile(pattern).findall
-        by_text = [
-            pa.array(split(text.as_py().decode(errors="replace")), pa.large_binary())
-            for text in texts
-        ]
-        words = pa.concat_arrays(by_text).dictionary_encode()
-        word_ids = _Replay(words.dictionary, shared.value).run()
-        return spell_out(word_ids, words.indices, bounds_of(map(len, by_text)))
-
-    return docs.withColumn("ids", once(map_blocks("text", encode_block, "BINARY", block_bytes)))
+    ids = map_blocks(
+        "text", lambda texts: _encode_block(texts, shared.value, pattern), "BINARY", block_bytes
+    )
+    return docs.withColumn("ids", once(ids))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,12 +94,41 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     then do not belong together.
     """
     tokens = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    decoded = map_blocks("ids", lambda ids: _decode_block(ids, tokens.value), "BINARY")
+    return rows.withColumn("decoded", decoded)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """As ``decode`` after ``encode``, with one Python worker per task where that takes two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.LargeBinaryArray) -> pa.Array:
+        ids = _encode_block(texts, shared.value, pattern)
+        decoded = _decode_block(ids.cast(pa.large_binary()), shared.value.tokens)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    both = map_blocks("text", there_and_back, "ids BINARY, decoded BINARY", BLOCK_BYTES)
+    return with_fields(docs, both)
+
+
+def _encode_block(texts: pa.LargeBinaryArray, vocabulary: Vocabulary, pattern: str) -> pa.Array:
+    words, bounds = _split(texts, pattern)
+    word_ids = _Replay(words.dictionary.cast(pa.large_binary()), vocabulary).run()
+    return spell_out(word_ids, words.indices, bounds)
+
+
+def _decode_block(encoded: pa.LargeBinaryArray, tokens: pa.LargeBinaryArray) -> pa.Array:
+    data, bounds = flat(encoded)
+    return spell_out(tokens, pa.array(data.view("<u4")), bounds // 4)
 
-    def decode_block(encoded: pa.LargeBinaryArray) -> pa.Array:
-        data, bounds = flat(encoded)
-        return spell_out(tokens.value, pa.array(data.view("<u4")), bounds // 4)
 
-    return rows.withColumn("decoded", map_blocks("ids", decode_block, "BINARY"))
+def _split(texts: pa.LargeBinaryArray, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in order, and the bounds between the texts."""
+    find = regex.compile(pattern).findall
+    by_text = [pa.array(find(text.as_py().decode(errors="replace")), pa.binary()) for text in texts]
+    return pa.concat_arrays(by_text).dictionary_encode(), bounds_of(map(len, by_text))
 
 
 class _PairIndex:
@@ -115,10 +139,10 @@ class _PairIndex:
         self._ranks: list[int] = []
 
     def add(self, ranks: np.ndarray, positions: np.ndarray) -> None:
-        mergeable = np.flatnonzero(ranks != _NONE)
-        order = mergeable[np.argsort(ranks[mergeable])]
+        order = np.argsort(ranks)
         ranks, positions = ranks[order], positions[order]
-        starts = np.flatnonzero(np.diff(ranks, prepend=_NONE))
+        # Pairs that make no token sort first and start no run.
+        starts = np.flatnonzero(ranks != _previous(ranks))
         runs = itertools.pairwise([*starts.tolist(), len(ranks)])
         for rank, (start, stop) in zip(ranks[starts].tolist(), runs):
             if rank not in self._positions:
@@ -149,7 +173,8 @@ class _Replay:
 
         cells = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = cells - 1, cells + 1
-        self.pending = vocabulary.merged(self.tokens, np.roll(self.tokens, -1))
+        self.pending = np.insert(vocabulary.merged_bytes[data, np.roll(data, -1)], bounds, _NONE)
+        self.pending[np.roll(self.tokens, -1) == _NONE] = _NONE
         self.index = _PairIndex()
         self.index.add(self.pending, cells)
 
@@ -204,4 +229,4 @@ class _Replay:
 
 
 def _previous(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[_NONE], values[:-1]])
+    return np.concatenate([[_NONE], values[:-1]], dtype=values.dtype)

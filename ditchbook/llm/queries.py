@@ -61,8 +61,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again: its token count and the digests of both forms."""
     vocabulary = byte_bpe.Vocabulary.load(_tokenizer_file(tokenizer_dir, RANK_FILE))
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return byte_bpe.encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id",
         "octet_length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -106,7 +106,7 @@ def packed_pieces(
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 4,096 tokens, with their ids and a checksum of them."""
+    """The pieces of ``docs`` in sequences of 4,096 tokens, with their ids and checksums."""
     tokenizer_file = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
     placed = packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, by_word=True)
     return placed.withColumn("ids_crc32", F.crc32("ids")).select(
