@@ -14,7 +14,8 @@ _GZIP = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(_GZIP + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
-_MAX_HEADER_BYTES = 16 << 20
+# Named or folded lines up to a blank one. Their number is limited, so that a false start is cheap.
+_HEADER_LINES = re.compile(rb"((?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n){1,1000}+)\r\n")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 16_384
@@ -84,12 +85,11 @@ def _inflate(data: bytes, at: int, room: int) -> tuple[bytes, int]:
 def _parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if not (version := _VERSION_LINE.match(data, at)):
         raise _Damage("no_version_line")
-    headers_end = data.find(_BLANK_LINE, at, at + _MAX_HEADER_BYTES)
-    if headers_end < 0:
-        raise _Damage("truncated")
-    headers = _parse_headers(data[version.end() : headers_end])
+    if not (lines := _HEADER_LINES.match(data, version.end())):
+        raise _Damage("bad_headers")
+    headers = _parse_headers(lines[1])
 
-    start = headers_end + len(_BLANK_LINE)
+    start = lines.end()
     end = start + int(headers["content-length"])
     if not data.startswith(_BLANK_LINE, end):
         raise _Damage("truncated" if end + len(_BLANK_LINE) > len(data) else "bad_length")
@@ -100,16 +100,13 @@ def _parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
 
 
 def _parse_headers(text: bytes) -> dict[str, str]:
-    # A record cut off within its headers runs into the version line of the next.
-    lines = re.sub(r"\r\n[ \t]+", " ", text.decode(errors="replace")).split("\r\n")
+    lines = re.sub(r"\r\n[ \t]+", " ", text.decode(errors="replace")).split("\r\n")[:-1]
     fields = [line.partition(":") for line in lines]
     names = [name.lower() for name, _, _ in fields]
     headers = {name: value.strip(" \t") for name, (_, _, value) in zip(names, fields)}
-    if (
-        not all(colon for _, colon, _ in fields)
-        or any(names.count(name) != 1 for name in _REQUIRED)
-        or not re.fullmatch("[0-9]{1,18}", headers["content-length"])
-    ):
+    # A record that is cut off within its headers runs on into those of the next.
+    is_whole = all(names.count(name) == 1 for name in _REQUIRED)
+    if not is_whole or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("bad_headers")
     return headers
 
