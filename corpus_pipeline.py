@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ditchbook.llm import language_id, pii, quality_rules, queries, simhash
 from ditchbook.llm.columns import unused_name
-from ditchbook.sources.scratch import materialize
+from ditchbook.sources.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, writing each result as Parquet."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(used)
     return docs
