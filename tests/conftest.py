@@ -43,6 +43,8 @@ def spark():
 @pytest.fixture(scope="session")
 def supplied():
     """The folder of the supplied tables at a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 
