@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
-import array
+import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,10 @@ from ditchbook.llm.batches import MEGABYTE, blocks, bounds_of, cut, map_blocks,
 # How many bytes of words and their ids a Python worker remembers.
 MEMO_BYTES = 24 * MEGABYTE
 
-_BLOCK_BYTES = 8 * MEGABYTE
-_BYTES_PER_CALL = 16_384
+_BLOCK_BYTES = 4 * MEGABYTE
+_BYTES_PER_CALL = 4_096
+# A word of one token that hardly any text has.
+_DIVIDER = b" \x01 "
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, by_word: bool = False) -> DataFrame:
@@ -26,7 +29,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, by_word: bool = False) -> Dat
     No special tokens are added, and a null text has no ids. Every row stays, and a column called
     ``ids`` is replaced.
 
-    Set ``by_word`` for a tokenizer that drops white space and so treats each word on its own. The
+    Set ``by_word`` for a tokenizer that drops white space and parts punctuation from letters. The
     ids are the same, and come several times faster, as a word that was seen before is looked up.
     """
     # A worker keeps a broadcast from one task to the next, and with it the words it has seen.
@@ -47,21 +50,22 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        divider = self._tokenizer.encode(_DIVIDER.decode(), add_special_tokens=False).ids
+        self._divider_id = divider[0] if len(divider) == 1 else -1
         self._memo = (pa.array([], pa.large_binary()),) * 2
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        ids, lengths = array.array("I"), []
-        for some in blocks(texts, _BYTES_PER_CALL):
-            strings = some.view(pa.large_string()).to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                lengths.append(len(encoding))
-        return cut(np.array(ids, "<u4"), bounds_of(lengths))
-
-    def encode_by_word(self, texts: pa.LargeBinaryArray) -> pa.BinaryArray:
-        by_text = pc.ascii_split_whitespace(texts.view(pa.large_string()))
-        words = by_text.flatten().view(pa.large_binary()).dictionary_encode()
-        return spell_out(self._recall(words.dictionary), words.indices, by_text.offsets.to_numpy())
+        ids = list(map(self._ids, texts.to_pylist()))
+        return cut(np.concatenate(ids), bounds_of(map(len, ids)))
+
+    def encode_by_word(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        return _word_by_word(texts, lambda words: _word_by_word(_part_signs(words), self._recall))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        # Spark gives a task one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
     def _recall(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of distinct words, of which only those outside the memo are tokenized."""
@@ -72,7 +76,29 @@ class _Encoder:
 
         new_words = words.filter(places < 0)
         places[places < 0] = len(known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([known_ids, self.encode(new_words)])
+        new_ids = map(self._encode_words, blocks(new_words, _BYTES_PER_CALL))
+        ids = pa.concat_arrays([known_ids, *new_ids])
         if known_words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
             self._memo = pa.concat_arrays([known_words, new_words]), ids
         return ids.take(places)
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """As ``encode``, in one call with a divider after each word, unless a word holds that."""
+        ids = self._ids(_DIVIDER.join([*words.to_pylist(), b""]))
+        is_divider = ids == self._divider_id
+        if is_divider.sum() != len(words):
+            return self.encode(words)
+        return cut(ids[~is_divider], np.append(0, np.cumsum(~is_divider)[is_divider]))
+
+
+def _word_by_word(texts: pa.LargeBinaryArray, encode: Callable) -> pa.LargeBinaryArray:
+    """The ids of ``texts``, put together from those that ``encode`` gives their distinct words."""
+    by_text = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+    words = by_text.flatten().view(pa.large_binary()).dictionary_encode()
+    ids = spell_out(encode(words.dictionary), words.indices, by_text.offsets.to_numpy())
+    return ids.cast(pa.large_binary())
+
+
+def _part_signs(words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """Make "end." two words, so that the memo needs "end" only once."""
+    return pc.replace_substring_regex(words, r"([A-Za-z])([!#$%&*,.:;?]+)$", r"\1 \2")

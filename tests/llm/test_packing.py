@@ -3,6 +3,7 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,11 +55,23 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, supplied):
     ("name", "by_word"), [(queries.PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
 def test_ids_equal_those_of_the_whole_text(spark, name, by_word):
-    texts, file = [*ODD_TEXTS, prose(0, 30_000, "de"), *ODD_TEXTS], plain.tokenizer_file(name)
+    texts, file = [*ODD_TEXTS, prose(0, 30_000, "de"), "a \x01 b"], plain.tokenizer_file(name)
     found = in_order(tokenizing.tokenize(documents(spark, texts), file, by_word), "ids")
     assert list(map(as_ids, found)) == plain_ids(texts, file)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokenizing._Encoder(TOKENIZER)
+
+
+@settings(max_examples=300)
+@given(st.lists(st.text("aZs İ'.,!*<|> \n\x01\xa0\u0301=\u03387") | st.text(), min_size=1))
+def test_going_word_by_word_changes_no_id(encoder, texts):
+    found = encoder.encode_by_word(pa.array(texts, pa.large_binary()))
+    assert found == encoder.encode(pa.array(texts, pa.large_binary()))
+
+
 def test_a_full_memo_changes_no_id(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 15_000)
