@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import MEGABYTE, bounds_of, cut, flat, map_blocks, spell_out
 from ditchbook.llm.columns import with_fields
+from ditchbook.llm.sharing import share
 
 # Contractions, then runs of letters, digits or symbols with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,7 +81,7 @@ def encode(
     Of equal pairs the leftmost merges first. Every row stays, repeated or not, and a column
     called ``ids`` is replaced. ``block_bytes`` changes no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     ids = map_blocks(
         "text", lambda texts: _encode_block(texts, shared.value, pattern), "BINARY", block_bytes
     )
@@ -102,7 +103,7 @@ def encode_and_decode(
     docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """As ``decode`` after ``encode``, with one Python worker per task where that takes two."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.LargeBinaryArray) -> pa.Array:
         ids = _encode_block(texts, shared.value, pattern)

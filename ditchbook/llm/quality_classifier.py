@@ -17,6 +17,7 @@ from ditchbook.llm.columns import with_fields
 from ditchbook.llm.learning import Weights, adam, sigmoid
 from ditchbook.llm.random_indexing import POOLED_FEATURES, learn_word_vectors, pool
 from ditchbook.llm.sampling import lowest_hashes
+from ditchbook.llm.sharing import share
 
 # The network sees at most so many labelled documents.
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -76,7 +77,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A score of exactly one half predicts 1. A null text scores as the empty one does. Every row
     stays, repeated or not, and columns named like the added ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def score_block(texts: pa.LargeBinaryArray) -> pa.Array:
         fitted = shared.value

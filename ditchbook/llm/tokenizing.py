@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import MEGABYTE, blocks, bounds_of, cut, map_blocks, spell_out
+from ditchbook.llm.sharing import share
 
 # How many bytes of words and their ids a Python worker remembers.
 MEMO_BYTES = 24 * MEGABYTE
@@ -33,7 +34,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, by_word: bool = False) -> Dat
     ids are the same, and come several times faster, as a word that was seen before is looked up.
     """
     # A worker keeps a broadcast from one task to the next, and with it the words it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_file))
+    shared = share(docs.sparkSession, _Encoder(tokenizer_file))
 
     def encode_block(texts: pa.LargeBinaryArray) -> pa.Array:
         encode = shared.value.encode_by_word if by_word else shared.value.encode
