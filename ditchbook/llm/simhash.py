@@ -69,8 +69,9 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     groups = _with_keepers(docs, shingle_words, max_distance)
     dropped = groups.where("key <> keeper").select(F.col("key").alias(key)).distinct()
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(dropped, key, "left_anti").drop(key)
+    # With keys of exactly one type, the join reuses the shuffle that has removed repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(dropped.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(dropped, key, "left_anti").drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
