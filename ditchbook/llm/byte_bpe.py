@@ -18,13 +18,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import MEGABYTE, bounds_of, cut, flat, map_blocks, spell_out
 from ditchbook.llm.columns import with_fields
 from ditchbook.llm.sharing import share
+from ditchbook.llm.word_split import split_words
 
 # Contractions, then runs of letters, digits or symbols with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,7 +115,7 @@ def encode_and_decode(
 
 
 def _encode_block(texts: pa.LargeBinaryArray, vocabulary: Vocabulary, pattern: str) -> pa.Array:
-    words, bounds = _split(texts, pattern)
+    words, bounds = split_words(texts, pattern)
     word_ids = _Replay(words.dictionary.cast(pa.large_binary()), vocabulary).run()
     return spell_out(word_ids, words.indices, bounds)
 
@@ -125,13 +125,6 @@ def _decode_block(encoded: pa.LargeBinaryArray, tokens: pa.LargeBinaryArray) ->
     return spell_out(tokens, pa.array(data.view("<u4")), bounds // 4)
 
 
-def _split(texts: pa.LargeBinaryArray, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in order, and the bounds between the texts."""
-    find = regex.compile(pattern).findall
-    by_text = [pa.array(find(text.as_py().decode(errors="replace")), pa.binary()) for text in texts]
-    return pa.concat_arrays(by_text).dictionary_encode(), bounds_of(map(len, by_text))
-
-
 class _PairIndex:
     """The inverted index: for the rank of each pending merge, where its token pair was seen."""
 

@@ -48,6 +48,16 @@ def test_merges_in_any_order_of_ranks_replay_as_if_made_one_by_one(tokens, texts
     assert found.to_pylist() == list(map(as_bytes, map(plain.bpe_encoder(ranks), texts)))
 
 
+def test_characters_of_any_unicode_version_split_as_in_tiktoken(ranks):
+    # A contraction stays whole after a letter or digit, and loses its apostrophe to a symbol.
+    code_points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 101)]
+    texts = [f"{chr(code_point)}'s 1{chr(code_point)}2" for code_point in code_points]
+    block = pa.array(texts, pa.large_binary())
+    found = byte_bpe._encode_block(block, byte_bpe.Vocabulary(ranks), byte_bpe.SPLIT_PATTERN)
+    expected = map(as_bytes, map(plain.bpe_encoder(ranks), texts))
+    assert [text for text, a, b in zip(texts, found.to_pylist(), expected) if a != b] == []
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         byte_bpe.Vocabulary({b"a": 0})
