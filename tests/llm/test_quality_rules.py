@@ -21,6 +21,15 @@ def test_counts_equal_plain_counting(spark):
     assert in_order(measured, *COUNTS) == list(map(plain.text_counts, texts))
 
 
+def test_words_without_a_letter_are_counted_wherever_they_stand(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aé東1-🙂\xa0  \t\n", k=size % 20)) for size in range(500)]
+    expected = [
+        sum(not any(map(str.isalpha, word)) for word in plain.WORD.findall(text)) for text in texts
+    ]
+    assert in_order(measure(documents(spark, texts)), "n_letterless_words") == expected
+
+
 def test_each_rule_catches_its_own_kind_of_junk(spark):
     words = prose(0).split()
     lines = [" ".join(words[at : at + 10]) for at in range(0, 120, 10)]
