@@ -15,7 +15,7 @@ _AT_START = {
 }
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.
-_DEFAULTS = {
+DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
@@ -26,6 +26,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Commit a micro-batch by saving only its changes, without flushing and uploading state files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,7 +39,7 @@ def build_session(
     """Start a session with the given ``settings``, or join the running one."""
     builder = SparkSession.builder.config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _DEFAULTS.items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

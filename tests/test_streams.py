@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ditchbook import tables
+from ditchbook import session, tables
 from ditchbook.jobs import all_jobs
 from ditchbook.sources.store import Store
 from ditchbook.streaming import fetches, registry, sightings
@@ -72,6 +72,26 @@ def test_a_later_batch_writes_only_the_members_it_mentions(spark, data, output):
     assert pq.read_table(max(Path(output, "api_addresses").iterdir())).num_rows == 2
 
 
+def test_state_saved_as_changes_is_recovered_after_a_crash(
+    spark, data, output, configure, stop_before_commit
+):
+    configure(session.DEFAULTS)
+    folder = data(sightings=[(1, "1", "1", "first", day(2)), (2, "2", "1", "stays", day(2))])
+    registry.stream_address_upserts(spark, folder, output)
+    assert any(Path(output).rglob("*.changelog"))
+
+    land(folder, sightings=[(3, "1", "2", "moved", day(4))])
+    stop_before_commit(lambda path: "/api_addresses/" in path)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        registry.stream_address_upserts(spark, folder, output)
+
+    land(folder, sightings=[(4, "1", "3", "late", day(3)), (5, "2", "3", "late", day(1))])
+    assert_rows(
+        registry.stream_address_upserts(spark, folder, output),
+        [("1", "2", "moved", day(2), day(4)), ("2", "1", "stays", day(1), day(2))],
+    )
+
+
 def test_marks_wait_for_their_addresses(spark, data, output, stop_before_commit):
     folder = data(
         api_subdivisions=[("1", "Oak", day(0), day(0), None)],
