@@ -19,7 +19,7 @@ from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import sorted_groups
 from ditchbook.llm.vectors import by_length, cosine, cosines, unit_rows
 from ditchbook.operators.joins import lookup
-from ditchbook.sources.scratch import materialize
+from ditchbook.sources.scratch import materialize, release
 
 _CODE_BITS = 48
 # The most vectors that are compared at once, and that a leaf holds before it is salted.
@@ -81,7 +81,8 @@ def descend(
         if saturated:
             width = min(2 * width, search.max_neighbours)
         met = _measure(_neighbours_of_neighbours(lists, is_open), nodes)
-        lists = _keep_best(_known(lists).union(met), width, search)
+        used, lists = lists, _keep_best(_known(lists).union(met), width, search)
+        release(used)
     return NeighbourGraph(lists, bridges, width)
 
 
