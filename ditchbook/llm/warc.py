@@ -6,6 +6,7 @@ a lost task leaves no partial file. A task holds one archive at a time, which mu
 
 import gzip
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -35,6 +36,8 @@ _ROWS = pa.schema(
     }
 )
 _BATCH_BYTES = 4 * MEGABYTE
+# An object store renames by copying, so the calls are slow but can overlap.
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -55,12 +58,7 @@ def write_archives(
     members = records.select(map_blocks("record", _gzip_block, "BINARY").cast("string"))
     options = {"lineSep": "\0", "compression": "none", "maxRecordsPerFile": records_per_file}
     members.write.options(**options).text(folder)
-
-    for written in files.glob_descending(pages.sparkSession, folder, "part-*.txt"):
-        file_system, source = files.resolve(pages.sparkSession, written)
-        _, target = files.resolve(pages.sparkSession, written.removesuffix("txt") + "warc.gz")
-        if not file_system.rename(source, target):
-            raise OSError(f"Could not give {written} the name of an archive.")
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,6 +176,17 @@ def _gzip_block(records: pa.LargeBinaryArray) -> pa.Array:
     return pa.array([(each + empty if each[-1] else each)[:-1] for each in members], pa.binary())
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    def rename(written: str) -> None:
+        file_system, source = files.resolve(spark, written)
+        _, target = files.resolve(spark, written.removesuffix("txt") + "warc.gz")
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not give {written} the name of an archive.")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, files.glob_descending(spark, folder, "part-*.txt")))
+
+
 def _salvage_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
