@@ -30,12 +30,7 @@ def count_crowd_links(
     ``members`` has ``node``, ``crowd``, ``vector``, and the number of ``copies`` that a link to the
     node counts for.
     """
-    centre = F.when(has_direction("centre"), F.col("centre")).otherwise(F.col("vector"))
-    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-    in_core = has_direction("centre") & (cosine("vector", centre) >= core_cosine)
-    members = lookup(members, _centres(members), "crowd").withColumn("in_core", in_core)
-    members = materialize(members.drop("centre"))
-
+    members = materialize(with_cores(members, threshold))
     sizes = members.groupBy("crowd").agg(
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count("*") / tile_rows).alias("tiles"),
@@ -46,14 +41,24 @@ def count_crowd_links(
     return within_core.union(_rim_links(members.where("rim_tiles > 0"), threshold))
 
 
+def with_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Add whether each ``vector`` is ``in_core``, and so linked to all its ``crowd``'s core."""
+    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+    centred = lookup(members, _centres(members), "crowd")
+    return centred.withColumn("in_core", cosine("vector", "centre") >= core_cosine).drop("centre")
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """Any point would give the same counts. The mean makes the core large."""
+    anywhere = F.array_repeat(F.lit(1.0), F.size("centre"))
+    centre = F.when(has_direction("centre"), F.col("centre")).otherwise(anywhere)
     return (
         members.select("crowd", F.posexplode("vector").alias("axis", "value"))
         .groupBy("crowd", "axis")
         .agg(F.avg("value").alias("mean"))
         .groupBy("crowd")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
+        .withColumn("centre", centre)
     )
 
 

@@ -4,9 +4,13 @@ Random hyperplanes sort the vectors into small leaves, which give each vector it
 neighbours. Every pass then joins the graph to itself, so that a vector meets the neighbours of its
 neighbours, and keeps the best. A list is saturated when all its entries are links, that is, reach
 the threshold. It may then be hiding more, and gets twice the room in the next pass.
+
+A leaf too large to compare at once is cut into tiles, and each tile meets every other. Only the
+tiles of its core need not meet: the triangle inequality shows their vectors to be linked.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,14 +21,12 @@ from pyspark.sql import functions as F
 
 from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import sorted_groups
+from ditchbook.llm.crowds import TILE_ROWS, with_cores
 from ditchbook.llm.vectors import by_length, cosine, cosines, unit_rows
-from ditchbook.operators.joins import lookup
+from ditchbook.operators.joins import lookup, with_keys, without_keys
 from ditchbook.sources.scratch import materialize, release
 
 _CODE_BITS = 48
-# The most vectors that are compared at once, and that a leaf holds before it is salted.
-_BLOCK_ROWS = 1_024
-_LEAF_LIMIT = 4_096
 
 
 @dataclass(frozen=True)
@@ -145,25 +147,75 @@ def _compare_leaves(nodes: DataFrame, search: Search, seed: int) -> DataFrame:
         return pa.FixedSizeListArray.from_arrays(codes.ravel(), trees).cast(pa.list_(pa.int64()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sorted_groups(batches, "leaf", _BLOCK_ROWS):
-            yield from _compare_block(block["node"].to_numpy(), unit_rows(block["vector"]), search)
+        for block in sorted_groups(batches, "meeting", sys.maxsize):
+            ids, tiles = block["node"].to_numpy(), block["tile"].to_numpy()
+            units = unit_rows(block["vector"])
+            if (is_second := tiles != tiles[0]).any():
+                across = _linked_across(units, is_second, search.threshold)
+                ids, units = ids[across], units[across]
+            yield from _compare_block(ids, units, search)
 
     codes = F.arrow_udf(codes_of_batch, "ARRAY<BIGINT>")("vector")
-    placed = nodes.select("node", "vector", F.posexplode(codes).alias("tree", "code")).withColumn(
-        "leaf", F.xxhash64("tree", F.size("vector"), F.shiftright("code", _CODE_BITS - bits))
+    leaf = F.xxhash64("tree", F.size("vector"), F.shiftright("code", _CODE_BITS - bits))
+    placed = nodes.select("node", "vector", F.posexplode(codes).alias("tree", "code"))
+    placed = placed.select("node", "vector", leaf.alias("leaf"))
+
+    # A tile of a core must fill its nodes' lists, which marks them as having more links.
+    tile_rows = max(TILE_ROWS, 4 * search.max_neighbours)
+    large = materialize(placed.groupBy("leaf").count().where(F.col("count") > tile_rows))
+    meetings = without_keys(placed, large, ["leaf"]).selectExpr(
+        "node", "vector", "0L AS tile", "leaf AS meeting"
+    )
+
+    def compare_all(meetings: DataFrame) -> DataFrame:
+        gathered = meetings.repartition("meeting").sortWithinPartitions("meeting", "node")
+        return gathered.mapInArrow(compare, "node BIGINT, neighbour BIGINT, cosine DOUBLE")
+
+    if large.isEmpty():
+        return compare_all(meetings)
+    crowds = with_keys(placed, large, ["leaf"]).withColumnRenamed("leaf", "crowd")
+    crowds = materialize(with_cores(crowds, search.threshold))
+    compared = compare_all(meetings.unionByName(_tile_meetings(crowds, tile_rows)))
+    return compared.union(_core_bridges(crowds))
+
+
+def _tile_meetings(crowds: DataFrame, tile_rows: int) -> DataFrame:
+    """Each node's ``tile``, once for each ``meeting`` of that tile with itself or another."""
+    sizes = crowds.groupBy("crowd").agg(
+        F.ceil(F.count_if("in_core") / tile_rows).alias("core_tiles"),
+        F.ceil(F.count_if(~F.col("in_core")) / tile_rows).alias("rim_tiles"),
     )
-    hot = placed.groupBy("leaf").agg(F.ceil(F.count("*") / _LEAF_LIMIT).alias("parts"))
-    salt = F.pmod(F.xxhash64("node", "tree", F.lit(seed)), "parts")
+    # The rim's tiles are numbered first.
+    draw = F.xxhash64("node", "crowd")
+    tile = F.when(F.col("in_core"), F.col("rim_tiles") + F.pmod(draw, "core_tiles"))
+    others = """CASE
+        WHEN NOT in_core THEN sequence(0, rim_tiles + core_tiles - 1)
+        WHEN rim_tiles > 0 THEN array_append(sequence(0, rim_tiles - 1), tile)
+        ELSE array(tile)
+    END"""
+    meeting = F.xxhash64("crowd", F.least("tile", "other"), F.greatest("tile", "other"))
     return (
-        lookup(placed, materialize(hot.where("parts > 1")), "leaf")
-        .select("node", "vector", "code", F.xxhash64("leaf", salt).alias("leaf"))
-        .repartition("leaf")
-        # Where a leaf is cut into blocks, the rest of the code keeps close vectors together.
-        .sortWithinPartitions("leaf", "code", "node")
-        .mapInArrow(compare, "node BIGINT, neighbour BIGINT, cosine DOUBLE")
+        lookup(crowds, sizes, "crowd")
+        .withColumn("tile", tile.otherwise(F.pmod(draw, "rim_tiles")))
+        .withColumn("other", F.explode(F.expr(others)))
+        .select("node", "vector", "tile", meeting.alias("meeting"))
     )
 
 
+def _core_bridges(crowds: DataFrame) -> DataFrame:
+    cores = crowds.where("in_core").select("crowd", "node")
+    firsts = cores.groupBy("crowd").agg(F.min("node").alias("neighbour"))
+    return lookup(cores, firsts, "crowd").selectExpr("node", "neighbour", "double(NULL) AS cosine")
+
+
+def _linked_across(units: np.ndarray, is_second: np.ndarray, threshold: float) -> np.ndarray:
+    """Which rows of two tiles have a link to the other tile."""
+    linked = cosines(units[~is_second], units[is_second]) >= threshold
+    across = np.empty(len(units), bool)
+    across[~is_second], across[is_second] = linked.any(axis=1), linked.any(axis=0)
+    return across
+
+
 def _compare_block(ids: np.ndarray, units: np.ndarray, search: Search) -> Iterator[pa.RecordBatch]:
     names = ["node", "neighbour", "cosine"]
     closeness = cosines(units, units)

@@ -86,3 +86,35 @@ def test_vectors_without_a_direction_or_of_another_length_link_with_nothing(spar
         *[(1, 21, False)] * 2,
         (0, None, True),
     ]
+
+
+def true_pairs(vectors):
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    return {
+        (start + a, b)
+        for start in range(0, len(units), 500)
+        for a, b in np.argwhere(units[start : start + 500] @ units.T >= 0.95).tolist()
+        if start + a != b
+    }
+
+
+def test_every_planted_pair_of_a_dense_leaf_of_many_tiles_is_found(spark):
+    region = clusters((12_000, 0.45))
+    twins = region[:300] + 0.3 * np.random.default_rng(1).normal(size=(300, 48))
+    vectors = np.vstack([region, twins]).astype(np.float32)
+    one_leaf = Search(leaf_size=len(vectors), max_passes=0)
+    lists = descend(nodes_of(spark, vectors), one_leaf).lists
+    found = set(rows_of(lists.where("cosine >= 0.95").select("node", "neighbour")))
+    expected = true_pairs(vectors)
+    assert len(found) == len(expected) > 400
+    assert found == expected
+
+
+def test_the_core_of_a_large_leaf_is_one_component_and_meets_its_rim(spark):
+    # Both calls draw the same centre.
+    vectors = np.vstack([clusters((4_500, 0.05)), clusters((200, 0.3))])
+    one_leaf = Search(leaf_size=len(vectors), max_passes=0)
+    result = link_near_duplicates(table(spark, "embeddings", enumerate(vectors)), one_leaf)
+    assert in_order(result, "n_links", "component_id") == [
+        (links, 0 if links else n) for n, links in enumerate(true_links(vectors).sum(axis=1))
+    ]
