@@ -1,19 +1,23 @@
-"""Counting the links within crowds of near copies exactly, without listing them.
+"""Counting the links within and between crowds of near copies exactly, without listing them.
 
 Two vectors within half the threshold's angle of one point are linked, by the triangle inequality.
 The core of a crowd, around its centre, is therefore counted by a sum, however large it is. Only
 the rim is compared with the crowd, in tiles of bounded size that return one count per vector.
+
+By the same inequality, two crowds can be linked only if their centres lie within the threshold's
+angle plus both radii. Such crowds are compared in tiles too.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ditchbook.functions.evaluation import once
 from ditchbook.llm.batches import sorted_groups
 from ditchbook.llm.vectors import cosine, cosines, has_direction, unit_rows
 from ditchbook.operators.joins import lookup
@@ -21,6 +25,9 @@ from ditchbook.sources.scratch import materialize
 
 TILE_ROWS = 1_024
 
+# Added to a radius, in radians, so that the rounding of cosines rules out no link.
+_SLACK = 1e-5
+
 
 def count_crowd_links(
     members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
@@ -32,13 +39,52 @@ def count_crowd_links(
     """
     members = materialize(with_cores(members, threshold))
     sizes = members.groupBy("crowd").agg(
-        F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count("*") / tile_rows).alias("tiles"),
-        F.ceil(F.count_if(~F.col("in_core")) / tile_rows).alias("rim_tiles"),
+        F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies")
+    )
+    cores = lookup(members.where("in_core"), sizes, "crowd")
+    within_core = cores.selectExpr("node", "core_copies - copies AS n_links")
+    return within_core.union(_rim_links(members, threshold, tile_rows))
+
+
+def link_crowds(
+    members: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """All links between different crowds of ``members``, which are as for ``count_crowd_links``.
+
+    Returns rows of ``node`` and ``n_links`` that add up to each node's links to other crowds, and
+    one bridge ``a`` and ``b`` for each linked pair of crowds.
+    """
+    centres = materialize(_centres(members))
+    angle = once(F.acos(cosine("vector", "centre")))
+    balls = materialize(
+        lookup(members, centres, "crowd")
+        .select("crowd", angle.alias("angle"))
+        .groupBy("crowd")
+        .agg((F.max("angle") + _SLACK).alias("radius"), F.count("*").alias("size"))
+        .join(centres, "crowd")
     )
-    members = lookup(members, sizes, "crowd")
-    within_core = members.where("in_core").selectExpr("node", "core_copies - copies AS n_links")
-    return within_core.union(_rim_links(members.where("rim_tiles > 0"), threshold))
+    near = materialize(_near_crowds(balls, threshold, tile_rows))
+    if near.isEmpty():
+        return near.limit(0).toDF("node", "n_links"), near.limit(0).toDF("a", "b")
+
+    def count_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, homes, copies, asks = (
+            tile[name].to_numpy() for name in ("node", "home", "copies", "asks")
+        )
+        units = unit_rows(tile["vector"])
+        linked = cosines(units[asks], units[~asks]) >= threshold
+        counts = np.zeros(len(ids), np.int64)
+        counts[asks], counts[~asks] = linked @ copies[~asks], copies[asks] @ linked
+        found = [each[counts > 0] for each in (ids, counts, homes, tile["crowd"].to_numpy())]
+        yield pa.record_batch(found, ["node", "n_links", "a", "b"])
+
+    hosts = members.selectExpr("crowd", "crowd AS home", "node", "vector", "copies")
+    guests = lookup(hosts.drop("crowd").join(near, "home"), balls, "crowd")
+    in_reach = F.col("angle") <= F.col("radius") + math.acos(threshold)
+    guests = materialize(guests.withColumn("angle", angle).where(in_reach).select(hosts.columns))
+    schema = "node BIGINT, n_links BIGINT, a BIGINT, b BIGINT"
+    found = materialize(_meet(guests, hosts, count_tile, schema, tile_rows))
+    return found.select("node", "n_links"), found.where("a <> b").select("a", "b").distinct()
 
 
 def with_cores(members: DataFrame, threshold: float) -> DataFrame:
@@ -62,38 +108,77 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
-def _rim_links(members: DataFrame, threshold: float) -> DataFrame:
-    carried = ["crowd", "node", "vector", "copies", "in_core"]
-    asking = members.where("NOT in_core").selectExpr(
-        *carried,
-        "true AS asks",
-        "pmod(xxhash64(node), rim_tiles) AS rim_tile",
-        "explode(sequence(0, tiles - 1)) AS tile",
-    )
-    answering = members.selectExpr(
-        *carried,
-        "false AS asks",
-        "explode(sequence(0, rim_tiles - 1)) AS rim_tile",
-        "pmod(xxhash64(node), tiles) AS tile",
+def _near_crowds(balls: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each pair of crowds that a link could join: the smaller ``home`` and the larger ``crowd``."""
+
+    def pair_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, radii, sizes, asks = (
+            tile[name].to_numpy() for name in ("node", "radius", "size", "asks")
+        )
+        units = unit_rows(tile["vector"])
+        gaps = np.arccos(cosines(units[asks], units[~asks])) - radii[asks, None] - radii[~asks]
+        left, right = np.nonzero(gaps <= math.acos(threshold))
+        left, right = np.flatnonzero(asks)[left], np.flatnonzero(~asks)[right]
+        places = np.argsort(np.lexsort((ids, sizes)))
+        smaller = (places[left] < places[right]) & (ids[left] != ids[right])
+        yield pa.record_batch([ids[left[smaller]], ids[right[smaller]]], ["home", "crowd"])
+
+    centres = balls.selectExpr(
+        "size(centre) AS crowd", "crowd AS node", "centre AS vector", "radius", "size"
     )
+    return _meet(centres, centres, pair_tile, "home BIGINT, crowd BIGINT", tile_rows)
+
+
+def _rim_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    def count_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, copies, in_core, asks = (
+            tile[name].to_numpy() for name in ("node", "copies", "in_core", "asks")
+        )
+        units = unit_rows(tile["vector"])
+        linked = cosines(units[asks], units[~asks]) >= threshold
+        linked &= ids[asks, None] != ids[~asks]
+        counts = np.zeros(len(ids), np.int64)
+        counts[asks] = linked @ copies[~asks]
+        counts[~asks] = copies[asks] @ linked * in_core[~asks]
+        yield pa.record_batch([ids[counts > 0], counts[counts > 0]], ["node", "n_links"])
+
+    members = members.select("crowd", "node", "vector", "copies", "in_core")
+    rim = members.where("NOT in_core")
+    return _meet(rim, members, count_tile, "node BIGINT, n_links BIGINT", tile_rows)
+
+
+def _meet(
+    asking: DataFrame,
+    answering: DataFrame,
+    compare: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+    tile_rows: int,
+) -> DataFrame:
+    """Apply ``compare`` to tiles of about ``tile_rows`` from each side, told apart by ``asks``.
+
+    Each asking ``node`` shares exactly one tile with each answering one of its ``crowd``.
+    """
 
-    def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "meeting", sys.maxsize):
-            ids, copies, in_core, asks = (
-                tile[name].to_numpy() for name in ("node", "copies", "in_core", "asks")
-            )
-            units = unit_rows(tile["vector"])
-            linked = cosines(units[asks], units[~asks]) >= threshold
-            linked &= ids[asks, None] != ids[~asks]
-            counts = np.zeros(len(ids), np.int64)
-            counts[asks] = linked @ copies[~asks]
-            counts[~asks] = copies[asks] @ linked * in_core[~asks]
-            yield pa.record_batch([ids[counts > 0], counts[counts > 0]], ["node", "n_links"])
+            yield from compare(tile)
 
+    rows = asking.withColumn("asks", F.lit(True))
+    rows = rows.unionByName(answering.withColumn("asks", F.lit(False)))
+    sizes = rows.groupBy("crowd").agg(
+        F.ceil(F.count_if("asks") / tile_rows).alias("asking"),
+        F.ceil(F.count_if(~F.col("asks")) / tile_rows).alias("answering"),
+    )
+    meeting = "xxhash64(crowd, if(asks, own, other), if(asks, other, own)) AS meeting"
     return (
-        asking.unionByName(answering)
-        .withColumn("meeting", F.xxhash64("crowd", "rim_tile", "tile"))
+        lookup(rows, sizes.where("asking > 0 AND answering > 0"), "crowd", "inner")
+        .selectExpr(
+            *rows.columns,
+            "pmod(xxhash64(node), if(asks, asking, answering)) AS own",
+            "explode(sequence(0, if(asks, answering, asking) - 1)) AS other",
+        )
+        .selectExpr(*rows.columns, meeting)
         .repartition("meeting")
         .sortWithinPartitions("meeting")
-        .mapInArrow(count_tiles, "node BIGINT, n_links BIGINT")
+        .mapInArrow(compare_tiles, schema)
     )

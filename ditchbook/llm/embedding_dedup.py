@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: the edges of an NN-descent graph that reach a cosine threshold.
 
 Equal vectors are one node of the graph. Nodes with more links than a neighbour list can hold are
-counted exactly, crowd by crowd. The result is audited against brute force on a sample of nodes, and
-the search goes on with new trees while the recall falls short.
+counted exactly, within their crowds and between them. The result is audited against brute force on
+a sample of nodes, and the search goes on with new trees while the recall falls short.
 """
 
 import logging
@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ditchbook.llm.crowds import count_crowd_links
+from ditchbook.llm.crowds import count_crowd_links, link_crowds
 from ditchbook.llm.nn_descent import NeighbourGraph, Search, descend
 from ditchbook.llm.sampling import lowest_hashes
 from ditchbook.llm.vectors import by_length, cosines, has_direction
-from ditchbook.operators.graph import connected_components
+from ditchbook.operators.graph import connected_components, named_components
 from ditchbook.operators.joins import lookup
 from ditchbook.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def link_near_duplicates(
     graph = None
     for attempt in range(MAX_ATTEMPTS):
         graph = descend(nodes, search, attempt, graph)
-        linked = materialize(_summarize(nodes, graph, search.threshold))
+        linked = materialize(_summarize(nodes, graph, search))
         recall = audit_recall(nodes, linked, search.threshold, audit_queries)
         if recall >= min_recall:
             break
@@ -104,22 +104,21 @@ def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries:
     return float(np.mean([found[node] / links for node, links in sorted(true)] or [1]))
 
 
-def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
+def _summarize(nodes: DataFrame, graph: NeighbourGraph, search: Search) -> DataFrame:
     """Each linked ``node`` with its ``component_id`` and ``n_links`` to other nodes' copies."""
-    listed = graph.lists.where(F.col("cosine") >= threshold)
+    listed = graph.lists.where(F.col("cosine") >= search.threshold)
     links = listed.selectExpr("node AS a", "neighbour AS b")
     components = materialize(connected_components(links.union(graph.bridges)))
     firsts = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    crowded = listed.where("saturated").select(
-        F.explode(F.array("node", "neighbour")).alias("node"), F.lit(True).alias("crowded")
-    )
+    # A list may have turned links away at its first width, even if it has room to spare by now.
+    crowded = listed.groupBy("node").count().where(F.col("count") >= search.neighbours)
     members = materialize(
         lookup(components, firsts, "component")
         .join(nodes, "node")
-        .join(crowded.distinct(), "node", "left")
+        .join(crowded.selectExpr("node", "true AS crowded"), "node", "left")
     )
 
-    # A link between two crowded nodes is counted with their crowd, and any other from the lists.
+    # A link between two crowded nodes is counted with the crowds, and any other from the lists.
     ends = links.union(links.select("b", "a")).distinct()
     ends = lookup(ends, members.selectExpr("node AS a", "crowded AS a_crowded"), "a")
     ends = lookup(ends, members.selectExpr("node AS b", "crowded AS b_crowded", "copies"), "b")
@@ -127,10 +126,18 @@ def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> Dat
     crowds = members.where("crowded").selectExpr(
         "node", "component_id AS crowd", "vector", "copies"
     )
+    between_crowds, bridges = link_crowds(crowds, search.threshold)
+    labels = members.select("node", "component_id")
+    if not bridges.isEmpty():
+        merged = named_components(bridges).withColumnRenamed("node", "component_id")
+        labels = lookup(labels, merged, "component_id").selectExpr(
+            "node", "coalesce(component, component_id) AS component_id"
+        )
     return (
-        count_crowd_links(crowds, threshold)
+        count_crowd_links(crowds, search.threshold)
+        .union(between_crowds)
         .union(sparse.select("a", "copies"))
         .groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
-        .join(members.select("node", "component_id"), "node", "right")
+        .join(labels, "node", "right")
     )

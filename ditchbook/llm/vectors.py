@@ -39,7 +39,7 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, each scaled to norm one."""
     rows = np.array(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 

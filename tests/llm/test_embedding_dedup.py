@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ditchbook.llm import queries
-from ditchbook.llm.crowds import count_crowd_links
+from ditchbook.llm.crowds import count_crowd_links, link_crowds
 from ditchbook.llm.embedding_dedup import link_near_duplicates
 from ditchbook.llm.nn_descent import Search, descend
 from tests.llm import plain
@@ -118,3 +118,40 @@ def test_the_core_of_a_large_leaf_is_one_component_and_meets_its_rim(spark):
     assert in_order(result, "n_links", "component_id") == [
         (links, 0 if links else n) for n, links in enumerate(true_links(vectors).sum(axis=1))
     ]
+
+
+def touching_groups(size, seed):
+    """Two tight groups just out of each other's reach, but for the first vector of each."""
+    random = np.random.default_rng(seed)
+    angles = np.array([0.01, *[0] * (size - 1), 0.32, *[0.33] * (size - 1)])
+    noise = 0.001 * random.normal(size=(2 * size, 46))
+    turn = np.linalg.qr(random.normal(size=(48, 48))).Q
+    return (np.column_stack([np.cos(angles), np.sin(angles), noise]) @ turn).astype(np.float32)
+
+
+def test_a_link_that_neither_list_has_room_for_is_counted_and_joins_its_groups(spark):
+    sizes = [12, 40] * 8 + [1_100]
+    vectors = np.vstack([touching_groups(size, seed) for seed, size in enumerate(sizes)])
+    few_trees = Search(leaf_size=2, miss_rate=0.3)
+    result = link_near_duplicates(table(spark, "embeddings", enumerate(vectors)), few_trees)
+    counts, components = np.array(in_order(result, "n_links", "component_id")).T
+
+    lengths = 2 * np.array(sizes)
+    firsts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    wrong_counts = counts != true_links(vectors).sum(axis=1)
+    assert (wrong_counts.sum(), (components != firsts).sum()) == (0, 0)
+
+
+def test_links_between_crowds_are_counted_exactly_over_tiles(spark):
+    vectors = clusters((90, 0.22), (60, 0.1))
+    crowd, copies = np.arange(150) % 25, np.arange(150) % 3 + 1
+    members = nodes_of(spark, [*vectors, [1, 2]]).selectExpr(
+        "*", "if(node < 150, node % 25, node) AS crowd", "node % 3 + 1 AS copies"
+    )
+    counts, bridges = link_crowds(members, 0.95, tile_rows=4)
+
+    across = true_links(vectors) & (crowd[:, None] != crowd)
+    counted = counts.groupBy("node").agg(F.sum("n_links"))
+    assert_rows(counted, [row for row in enumerate(across @ copies) if row[1]])
+    linked = {tuple(sorted(pair)) for pair in crowd[np.argwhere(across)].tolist()}
+    assert_rows(bridges.selectExpr("least(a, b)", "greatest(a, b)"), list(linked))
