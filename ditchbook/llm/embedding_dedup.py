@@ -5,6 +5,7 @@ counted exactly, within their crowds and between them. The result is audited aga
 a sample of nodes, and the search goes on with new trees while the recall falls short.
 """
 
+import itertools
 import logging
 from collections.abc import Iterator
 
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 
 from ditchbook.llm.crowds import count_crowd_links, link_crowds
 from ditchbook.llm.nn_descent import NeighbourGraph, Search, descend
-from ditchbook.llm.sampling import lowest_hashes
 from ditchbook.llm.vectors import by_length, cosines, has_direction
 from ditchbook.operators.graph import connected_components, named_components
 from ditchbook.operators.joins import lookup
 from ditchbook.sources.scratch import materialize
 
 MIN_RECALL = 0.98
+# After this many searches, a recall short of the one asked for will do if it is tolerable.
 MAX_ATTEMPTS = 3
-# How many nodes the audit compares with all others.
+TOLERABLE_RECALL = 0.9
+# How many nodes the audit first compares with all others, and how many with a link it must see.
 AUDIT_QUERIES = 1_000
+AUDIT_LINKED = 100
 
-_ROWS_AT_ONCE = 1_024
+_QUERIES_AT_ONCE = 16_384
+_PAIRS_AT_ONCE = 1 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -36,11 +40,13 @@ def link_near_duplicates(
     search: Search = Search(),
     min_recall: float = MIN_RECALL,
     audit_queries: int = AUDIT_QUERIES,
+    audit_linked: int = AUDIT_LINKED,
 ) -> DataFrame:
     """For each row's ``vec_id``: ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
     ``n_links`` counts the other ids whose ``embedding`` was found to have a cosine of at least the
     threshold. ``component_id`` is the least id that links lead to, and that row is ``kept``.
+    ``audited_recall`` is null if the audit saw no link to find; see ``audit_recall``.
 
     A vector links with nothing if it is null, zero or not finite throughout, or if its id is null.
     Vectors of different lengths do not link. Rows that repeat an id are one vector, their greatest,
@@ -56,14 +62,16 @@ def link_near_duplicates(
     )
 
     graph = None
-    for attempt in range(MAX_ATTEMPTS):
+    for attempt in itertools.count():
         graph = descend(nodes, search, attempt, graph)
         linked = materialize(_summarize(nodes, graph, search))
-        recall = audit_recall(nodes, linked, search.threshold, audit_queries)
-        if recall >= min_recall:
+        recall = audit_recall(nodes, linked, search.threshold, audit_queries, audit_linked)
+        if recall is None or recall >= min_recall:
             break
-    else:
-        _log.warning("The audited recall is %.3f after %d searches.", recall, MAX_ATTEMPTS)
+        if attempt + 1 >= MAX_ATTEMPTS:
+            _log.warning("The audited recall is %.3f after %d searches.", recall, attempt + 1)
+            if recall >= TOLERABLE_RECALL:
+                break
 
     by_id = lookup(vectors, nodes.join(linked, "node", "left"), "vector").selectExpr(
         "vec_id",
@@ -76,13 +84,39 @@ def link_near_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries: int) -> float:
-    """The mean share of their true links that sampled nodes have in ``linked``, or else 1."""
-    sample = lowest_hashes(nodes, "node", queries).join(linked, "node", "left").toArrow()
+def audit_recall(
+    nodes: DataFrame,
+    linked: DataFrame,
+    threshold: float,
+    queries: int,
+    min_linked: int = AUDIT_LINKED,
+) -> float | None:
+    """The mean share of their true links that sampled nodes have in ``linked``, if they have any.
+
+    The sample starts at about ``queries`` nodes and grows until ``min_linked`` of them have a true
+    link, or it has all nodes. So where links are fewer than that, every pair is compared.
+    """
+    total = nodes.count()
+    draw = F.pmod(F.xxhash64("node"), F.lit(total))
+    shares, start = [], 0
+    while start < total:
+        stop = start + min(max(queries, start, 1), _QUERIES_AT_ONCE)
+        sample = nodes.where(draw.between(start, stop - 1)).join(linked, "node", "left")
+        shares += _found_shares(nodes, sample.toArrow(), threshold)
+        if len(shares) >= min_linked:
+            break
+        start = stop
+    return float(np.mean(shares)) if shares else None
+
+
+def _found_shares(nodes: DataFrame, sample: pa.Table, threshold: float) -> list[float]:
+    """For each node of ``sample`` that has true links, the share of them in its ``n_links``."""
+    if not len(sample):
+        return []
     ids = sample["node"].to_numpy()
     sampled = by_length(sample["vector"].combine_chunks())
     shared = nodes.sparkSession.sparkContext.broadcast(
@@ -91,7 +125,7 @@ def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries:
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+            for part in pa.table(batch).to_batches(_PAIRS_AT_ONCE // len(ids)):
                 for rows, units in by_length(part["vector"]):
                     asking, asked = shared.value.get(len(units.T), (ids[:0], units[:0]))
                     close = cosines(asked, units) >= threshold
@@ -100,8 +134,9 @@ def audit_recall(nodes: DataFrame, linked: DataFrame, threshold: float, queries:
                     yield pa.record_batch([asking[counts > 0], counts[counts > 0]], ["node", "n"])
 
     true = nodes.mapInArrow(count_links, "node BIGINT, n BIGINT").groupBy("node").sum("n").collect()
+    shared.destroy()
     found = dict(zip(ids.tolist(), sample["n_links"].fill_null(0).to_pylist()))
-    return float(np.mean([found[node] / links for node, links in sorted(true)] or [1]))
+    return [found[node] / links for node, links in sorted(true)]
 
 
 def _summarize(nodes: DataFrame, graph: NeighbourGraph, search: Search) -> DataFrame:

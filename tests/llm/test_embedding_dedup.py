@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ditchbook.llm import queries
 from ditchbook.llm.crowds import count_crowd_links, link_crowds
-from ditchbook.llm.embedding_dedup import link_near_duplicates
+from ditchbook.llm.embedding_dedup import audit_recall, link_near_duplicates
 from ditchbook.llm.nn_descent import Search, descend
 from tests.llm import plain
 from tests.llm.corpus import in_order, table, write_corpus
@@ -155,3 +155,21 @@ def test_links_between_crowds_are_counted_exactly_over_tiles(spark):
     assert_rows(counted, [row for row in enumerate(across @ copies) if row[1]])
     linked = {tuple(sorted(pair)) for pair in crowd[np.argwhere(across)].tolist()}
     assert_rows(bridges.selectExpr("least(a, b)", "greatest(a, b)"), list(linked))
+
+
+def test_the_audit_draws_more_nodes_until_it_has_seen_rare_links(spark):
+    nodes = nodes_of(spark, clusters(*[(1, 0)] * 600, (2, 0.05))).selectExpr("*", "1L AS copies")
+    none_found = spark.createDataFrame([], "node BIGINT, n_links BIGINT")
+    assert audit_recall(nodes, none_found, 0.95, queries=20) == 0
+
+
+def test_there_is_no_recall_without_a_link_to_find(spark):
+    loners = table(spark, "embeddings", enumerate(clusters(*[(1, 0)] * 20)))
+    assert in_order(link_near_duplicates(loners), "audited_recall") == [None] * 20
+
+
+def test_a_poor_search_goes_on_until_its_recall_is_tolerable(spark):
+    vectors = clusters(*[(2, 0.18)] * 400)
+    poor = Search(leaf_size=1, miss_rate=0.99, max_passes=0)
+    result = link_near_duplicates(table(spark, "embeddings", enumerate(vectors)), poor)
+    assert sum(in_order(result, "n_links")) / true_links(vectors).sum() >= 0.9
