@@ -8,6 +8,7 @@ import gzip
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ditchbook.llm.batches import MEGABYTE, map_blocks
-from ditchbook.llm.warc_salvage import salvage
+from ditchbook.llm.warc_salvage import MAX_MEMBER_BYTES, salvage
 from ditchbook.operators.joins import lookup
 from ditchbook.sources import files
 
@@ -61,19 +62,25 @@ def write_archives(
     _name_as_archives(pages.sparkSession, folder)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_member_bytes: int = MAX_MEMBER_BYTES
+) -> DataFrame:
     """Salvage the ``.warc`` and ``.warc.gz`` files in ``folder``: a row per record and per gap.
 
     Each row has its ``file``, ``offset`` and ``length``. A record has ``headers`` by their names in
     lower case, the commonest of them as columns, and its ``payload`` without any HTTP head. A gap
     has the ``problem`` that began it, and its bytes as the payload.
+
+    A gzip member may be of any size. About ``max_member_bytes`` of it are held at once, so a single
+    gzipped record that is larger becomes a gap.
     """
     archives = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.{warc,warc.gz}")
         .load(files.escape(folder))
     )
-    rows = archives.select("path", "content").mapInArrow(_salvage_files, from_arrow_schema(_ROWS))
+    salvage_files = partial(_salvage_files, max_member_bytes)
+    rows = archives.select("path", "content").mapInArrow(salvage_files, from_arrow_schema(_ROWS))
     headers = F.col("headers")
     return rows.withColumns(
         {
@@ -187,11 +194,11 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
         list(pool.map(rename, files.glob_descending(spark, folder, "part-*.txt")))
 
 
-def _salvage_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _salvage_files(room: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, length, headers, block, problem in salvage(content.as_py()):
+            for offset, length, headers, block, problem in salvage(content.as_py(), room):
                 if headers and headers.get("content-type", "").startswith("application/http"):
                     block = block.partition(2 * _CRLF.encode())[2]
                 rows.append((path, offset, length, problem, headers, block))

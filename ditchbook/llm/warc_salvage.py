@@ -1,17 +1,20 @@
 """Reading what can be read of one web archive, and accounting for every byte that cannot."""
 
 import base64
+import copy
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# A gzip member that inflates to more than this is set aside, so that it cannot exhaust memory.
+# How much of an inflated gzip member is held at once, so that it cannot exhaust memory. A member
+# may be of any size, but a single record in it that is larger than this is set aside.
 MAX_MEMBER_BYTES = 256 << 20
 
 _GZIP = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_BYTES = len(b"WARC/1.1\r\n")
 _POSSIBLE_START = re.compile(_GZIP + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
 # Named or folded lines up to a blank one. Their number is limited, so that a false start is cheap.
@@ -19,6 +22,7 @@ _HEADER_LINES = re.compile(rb"((?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n){1,1000}+)\
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 16_384
+_GAP_PIECE_BYTES = 4 << 20
 
 
 class Stretch(NamedTuple):
@@ -35,19 +39,60 @@ class _Damage(Exception):
     """A failed check, with its name as the message."""
 
 
+class _Member:
+    """The content of the gzip member at ``at``, of which only the next bytes are ``held``."""
+
+    def __init__(self, data: bytes, at: int):
+        self.held = bytearray()
+        self._data, self._at, self._inflater = data, at, zlib.decompressobj(wbits=31)
+
+    def fill(self, size: int) -> bool:
+        """Inflate until ``size`` bytes are held, and say whether so many were left."""
+        while len(self.held) < size and not self._inflater.eof:
+            step = self._data[self._at : self._at + _INFLATE_STEP]
+            if not step:
+                raise _Damage("truncated")
+            try:
+                self.held += self._inflater.decompress(step)
+            except zlib.error:
+                raise _Damage("bad_gzip") from None
+            self._at += len(step)
+        return len(self.held) >= size
+
+    def skip(self, size: int) -> None:
+        while size and self.fill(1):
+            dropped = min(size, len(self.held))
+            del self.held[:dropped]
+            size -= dropped
+
+    def fork(self) -> "_Member":
+        """A copy that can read ahead while this one stays in place."""
+        other = copy.copy(self)
+        other.held, other._inflater = self.held.copy(), self._inflater.copy()
+        return other
+
+    def finish(self) -> int:
+        """Check the rest of the member without keeping it, and return where the member ends."""
+        while self.fill(1):
+            self.held.clear()
+        return self._at - len(self._inflater.unused_data)
+
+
 def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Stretch]:
     """The records of a plain or gzipped archive, and the gaps between them, in order.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
     checks. A gap's ``block`` is its bytes. Whatever lies within a sound gzip member has the offset
     and length of that member.
+
+    A member that inflates to over ``max_member_bytes`` is read record by record. A record that is
+    itself larger is a gap; the first such gap has the compressed member as its ``block``.
     """
     at, gap_start, problem = 0, 0, None
     while at < len(data):
         try:
             if max_member_bytes and data.startswith(_GZIP, at):
-                content, end = _inflate(data, at, max_member_bytes)
-                inner = salvage(content, max_member_bytes=0)
+                inner, end = _read_member(data, at, max_member_bytes)
                 found = (part._replace(offset=at, length=end - at) for part in inner)
             else:
                 headers, block, end = _parse_record(data, at)
@@ -65,32 +110,84 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[S
         yield Stretch(gap_start, at - gap_start, None, data[gap_start:], problem)
 
 
-def _inflate(data: bytes, at: int, room: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and where the member ends."""
-    inflater, parts = zlib.decompressobj(wbits=31), []
-    while not inflater.eof:
-        step = data[at : at + _INFLATE_STEP]
-        if not step:
-            raise _Damage("truncated")
-        try:
-            parts.append(inflater.decompress(step))
-        except zlib.error:
-            raise _Damage("bad_gzip") from None
-        at, room = at + len(step), room - len(parts[-1])
-        if room < 0:
-            raise _Damage("too_large")
-    return b"".join(parts), at - len(inflater.unused_data)
+def _read_member(data: bytes, at: int, room: int) -> tuple[Iterator[Stretch], int]:
+    """What lies in the gzip member at ``at``, and where the member ends."""
+    member = _Member(data, at)
+    if not member.fill(room + 1):
+        return salvage(bytes(member.held), max_member_bytes=0), member.finish()
+    # The checksum comes last, so a large member is inflated twice: to check it, then to read it.
+    end = member.finish()
+    return _salvage_stream(_Member(data, at), memoryview(data)[at:end], room), end
 
 
-def _parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
+def _salvage_stream(member: _Member, compressed: memoryview, room: int) -> Iterator[Stretch]:
+    """The records and gaps of a sound member, without their places. A long gap comes in pieces."""
+    gap, problem = bytearray(), None
+    while member.fill(1):
+        try:
+            found = _take_record(member, room)
+        except _Damage as damage:
+            found, problem = None, problem or str(damage)
+            gap += _take_damaged(member)
+        if gap and (found or len(gap) >= min(room, _GAP_PIECE_BYTES) or not member.fill(1)):
+            yield Stretch(0, 0, None, bytes(gap), problem)
+            gap.clear()
+        if found:
+            if found.problem:
+                found, compressed = found._replace(block=bytes(compressed)), compressed[:0]
+            yield found
+            problem = None
+
+
+def _take_record(member: _Member, room: int) -> Stretch:
+    """Move past the next record. If it fails a check, the member stays in place."""
+    held, ahead = member.held, _INFLATE_STEP
+    while member.fill(ahead) and ahead < room:
+        if not _VERSION_LINE.match(held) or _BLANK_LINE in held:
+            break
+        ahead *= 2
+    _, _, end = _parse_head(held, 0)
+    size = end + len(_BLANK_LINE)
+    if size <= room:
+        member.fill(size)
+        headers, block, _ = _parse_record(held, 0)
+        member.skip(size)
+        return Stretch(0, 0, headers, bytes(block))
+
+    # A damaged length must not make the reader skip the sound records that it spans.
+    onward = member.fork()
+    onward.skip(end)
+    if not onward.fill(len(_BLANK_LINE)):
+        raise _Damage("truncated")
+    if not onward.held.startswith(_BLANK_LINE):
+        raise _Damage("bad_length")
+    member.skip(size)
+    return Stretch(0, 0, None, b"", "too_large")
+
+
+def _take_damaged(member: _Member) -> bytearray:
+    """Move past the held bytes up to where a version line starts, or could with more to come."""
+    has_more = member.fill(_INFLATE_STEP)
+    if resume := _VERSION_LINE.search(member.held, 1):
+        damaged = member.held[: resume.start()]
+    else:
+        damaged = member.held[: -_VERSION_LINE_BYTES if has_more else None]
+    member.skip(len(damaged))
+    return damaged
+
+
+def _parse_head(data: bytes, at: int) -> tuple[dict[str, str], int, int]:
+    """The headers of the record at ``at``, and where they say that its block starts and ends."""
     if not (version := _VERSION_LINE.match(data, at)):
         raise _Damage("no_version_line")
     if not (lines := _HEADER_LINES.match(data, version.end())):
         raise _Damage("bad_headers")
     headers = _parse_headers(lines[1])
+    return headers, lines.end(), lines.end() + int(headers["content-length"])
 
-    start = lines.end()
-    end = start + int(headers["content-length"])
+
+def _parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
+    headers, start, end = _parse_head(data, at)
     if not data.startswith(_BLANK_LINE, end):
         raise _Damage("truncated" if end + len(_BLANK_LINE) > len(data) else "bad_length")
     block = data[start:end]

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -104,3 +105,42 @@ def test_gaps_are_logged_and_a_revisit_of_a_lost_response_has_no_payload(spark,
     resolved = warc.resolve_revisits(records, ["payload"])
     assert_rows(resolved.select("page_id", "payload", "refers_to"), [(2, None, None)])
     assert ("bad_digest",) in spark.read.parquet(log).select("problem").collect()
+
+
+def test_a_member_over_the_limit_is_read_like_one_within_it():
+    chance = random.Random(0)
+    for _ in range(50):
+        parts = [record(chance.randbytes(chance.randrange(30_000))) for _ in range(20)]
+        hit = chance.randrange(20)
+        start, stop = sorted(chance.choices(range(len(parts[hit]) + 1), k=2))
+        parts[hit] = parts[hit][: chance.choice([start, start % 150])] + parts[hit][stop:]
+        data = gzip.compress(b"".join(parts), 1) + record(b"next")
+        assert list(salvage(data, max_member_bytes=40_000)) == list(salvage(data))
+
+
+def test_a_record_over_the_limit_costs_no_other_record_of_its_member():
+    large = record(bytes(5_000) + record(b"look-alike"))
+    overstated = record(b"abc").replace(b"Length: 3", b"Length: 3000")
+    data = gzip.compress(record(b"a") + overstated + record(b"b") + large + record(b"c"))
+    found = [each.problem or each.block for each in salvage(data, max_member_bytes=1_000)]
+    assert found == [b"a", "bad_length", b"b", "too_large", b"c"]
+
+
+def test_a_long_gap_in_a_large_member_comes_in_pieces():
+    noise = random.Random(0).randbytes(200_000)
+    *gaps, after = salvage(gzip.compress(noise + record(b"next")), max_member_bytes=1_000)
+    assert len(gaps) > 1 and b"".join(gap.block for gap in gaps) == noise
+    assert after.block == b"next"
+
+
+def test_an_archive_of_300_megabytes_in_one_member_gives_all_its_records():
+    one, deflater = record(bytes(1 << 20)), zlib.compressobj(1, wbits=31)
+    data = b"".join(deflater.compress(one) for _ in range(300)) + deflater.flush()
+    assert sum(not each.problem for each in salvage(data)) == 300
+
+
+def test_the_reader_takes_the_limit_from_its_caller(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(record(bytes(5_000))))
+    for limit, problem in [(1_000, "too_large"), (10_000, None)]:
+        found = warc.read_archives(spark, str(tmp_path), max_member_bytes=limit)
+        assert_rows(found.select("problem"), [(problem,)])
