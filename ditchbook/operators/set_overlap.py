@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ditchbook.operators.joins import lookup, with_keys
@@ -11,19 +11,28 @@ from ditchbook.sources.scratch import materialize
 # The chance of missing a pair that is exactly at the threshold. It falls fast above it.
 MISS_RATE = 0.001
 
+# An item with more owners than this is common. Its owners meet through bands and not directly.
+COMMON_ABOVE = 16
+
+# A larger set is hashed in slices of about this many items, which tasks share between them.
+ITEMS_PER_SLICE = 2_000
+
 # Bands are so wide that a pair at the threshold agrees on about one in this many.
 _BANDS_PER_HIT = 32
 _MAX_BAND_WIDTH = 16
 
+# A task hashes about this many pairs of item and band, so that its winners fit in memory.
+_DRAWS_PER_TASK = 1_000_000
+
 
 def similar_sets(
     memberships: DataFrame, threshold: float, miss_rate: float = MISS_RATE
 ) -> DataFrame:
     """The pairs of owners ``a < b`` whose sets have a Jaccard ``similarity`` of ``threshold`` up.
 
-    ``memberships`` has distinct rows ``(owner, item)``. Candidates come from bands of MinHash
-    values, so sets that merely share an item are not paired. Each candidate is then measured
-    exactly, so no pair below the threshold is returned.
+    ``memberships`` has distinct rows ``(owner, item)``. Candidates come from rare items and from
+    bands of MinHash values, so sets that merely share a common item are not paired. Each candidate
+    is then measured exactly, so no pair below the threshold is returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
@@ -50,45 +59,110 @@ def similar_sets(
 def candidate_pairs(
     memberships: DataFrame, shared: DataFrame, threshold: float, miss_rate: float = MISS_RATE
 ) -> DataFrame:
-    """The owners ``smaller`` and ``larger`` that agree on a band, with their ``total_size``.
+    """The owners ``smaller`` and ``larger`` that may be similar, with their ``total_size``.
 
     ``shared`` has the memberships of items with several owners. Only a set with enough of those can
-    be similar to another, and the smaller of two needs more. The rest are never hashed.
+    be similar to another. Two sets whose common items could suffice must agree on a band. Any other
+    two must share a rare item, which is exact and spares them the hundreds of band keys.
     """
     lenient = threshold * (1 - 1e-9)
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    eligible = (
-        sizes.join(shared.groupBy("owner").count(), "owner")
-        .selectExpr("owner", "size", "count / size AS share")
-        .where(F.col("share") >= lenient)
+    coded, shared = (
+        rows.select("owner", F.xxhash64("item").alias("code")) for rows in (memberships, shared)
     )
-    sized = lookup(memberships, eligible, "owner", "inner")
-    keyed = materialize(_band_keys(sized, lenient, miss_rate))
-    smaller = keyed.where(F.col("share") >= 2 * lenient / (1 + lenient))
+    kinds = shared.groupBy("code").agg((F.count("*") > COMMON_ABOVE).alias("is_common"))
+    shared = materialize(lookup(shared, kinds, "code"))
+    counts = shared.groupBy("owner").agg(
+        F.count("*").alias("shared"), F.count_if("is_common").alias("common")
+    )
+    sets = materialize(
+        coded.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.bit_xor("code").alias("content"))
+        .join(counts, "owner")
+        .where(F.col("shared") >= lenient * F.col("size"))
+        .drop("shared")
+    )
+    by_rare_items = _pairs_by_rare_items(shared.where("NOT is_common"), sets, lenient)
+    return by_rare_items.union(_pairs_by_bands(coded, sets, lenient, miss_rate))
+
+
+def _suffices(overlap: str, total_size: str, threshold: float) -> Column:
+    """Whether two sets of ``total_size`` together are similar if they share ``overlap`` items."""
+    return F.expr(overlap) * (1 + threshold) >= F.expr(total_size) * threshold
+
+
+def _pairs_by_rare_items(rare: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that need ``rare`` items. A row meets at most ``COMMON_ABOVE`` others."""
+    sized = lookup(rare, sets, "owner", "inner")
     return (
-        smaller.alias("s")
-        .join(keyed.alias("l"), "band_key")
+        sized.alias("s")
+        .join(sized.alias("l"), "code")
         .where("(s.size, s.owner) < (l.size, l.owner)")
-        .where(F.col("s.size") >= lenient * F.col("l.size"))
-        .selectExpr("s.owner AS smaller", "l.owner AS larger", "s.size + l.size AS total_size")
+        .where(F.col("s.size") >= threshold * F.col("l.size"))
+        .groupBy(
+            F.expr("s.owner AS smaller"),
+            F.expr("l.owner AS larger"),
+            F.expr("s.size + l.size AS total_size"),
+            F.expr("least(s.common, l.common) AS common"),
+        )
+        .agg(F.count("*").alias("rare"))
+        .where(~_suffices("common", "total_size", threshold))
+        .where(_suffices("common + rare", "total_size", threshold))
+        .select("smaller", "larger", "total_size")
+    )
+
+
+def _pairs_by_bands(
+    coded: DataFrame, sets: DataFrame, threshold: float, miss_rate: float
+) -> DataFrame:
+    """The candidates whose common items could suffice.
+
+    Equal sets agree on every band, so one stands for all of that ``content`` until they are paired.
+    """
+    sets = sets.where(F.col("common") >= threshold * F.col("size"))
+    firsts = sets.groupBy("content", "size", "common").agg(F.min("owner").alias("owner"))
+    sized = materialize(lookup(coded, firsts, "owner", "inner").drop("owner"))
+    keyed = materialize(_band_keys(sized, threshold, miss_rate))
+    agreeing = (
+        keyed.where(_suffices("common", "2 * size", threshold))
+        .alias("s")
+        .join(keyed.alias("l"), "band_key")
+        .where("(s.size, s.content) <= (l.size, l.content)")
+        .where(_suffices("least(s.common, l.common)", "s.size + l.size", threshold))
+        .selectExpr("s.content AS one", "l.content AS other", "s.size + l.size AS total_size")
         .distinct()
     )
+    return (
+        agreeing.join(sets.selectExpr("content AS one", "owner AS smaller"), "one")
+        .join(sets.selectExpr("content AS other", "owner AS larger"), "other")
+        .where("one <> other OR smaller < larger")
+        .select("smaller", "larger", "total_size")
+    )
 
 
 def _band_keys(sized: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each set's ``band_key`` values. A large set shrinks to these before the shuffle."""
+    """Each set's ``band_key`` values. Items are shuffled once, before they meet the bands."""
     width = min(max(round(math.log(1 / _BANDS_PER_HIT, threshold)), 2), _MAX_BAND_WIDTH)
-    # A band in which one item wins every hash would pair all the holders of a placeholder. It is
-    # kept only for sets that a single common item could make similar.
+    # A band in which one item wins every hash would pair all the holders of a placeholder, so it
+    # is left out. Sets that a single item could make similar are keyed by each item instead.
     hit_rate = threshold**width * (1 - 2 ** (1 - width))
     bands = math.ceil(math.log(miss_rate, 1 - hit_rate))
     winners = [F.min_by("code", F.xxhash64("draw", F.lit(row))) for row in range(width)]
-    return (
-        sized.withColumn("code", F.xxhash64("item"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("draw", F.xxhash64("code", "band"))
-        .groupBy("owner", "size", "share", "band")
-        .agg(F.array(*winners).alias("winners"))
-        .where((F.size(F.array_distinct("winners")) > 1) | (F.col("size") <= 1 / threshold))
-        .select("owner", "size", "share", F.xxhash64("band", "winners").alias("band_key"))
+
+    def by_band(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .withColumn("draw", F.xxhash64("code", "band"))
+            .groupBy("content", "size", "common", "band")
+            .agg(F.array(*winners).alias("winners"))
+            .where(F.size(F.array_distinct("winners")) > 1)
+            .select("content", "size", "common", F.xxhash64("band", "winners").alias("band_key"))
+        )
+
+    tasks = 1 + sized.count() * bands // _DRAWS_PER_TASK
+    slices = F.ceil(F.col("size") / ITEMS_PER_SLICE)
+    whole = sized.where(slices == 1).repartition(tasks, "content")
+    sliced = sized.where(slices > 1).repartition(tasks, "content", F.pmod("code", slices))
+    by_item = sized.where(F.col("size") <= 1 / threshold).selectExpr(
+        "content", "size", "1 AS common", "code AS band_key"
     )
+    return by_band(whole).union(by_band(sliced)).union(by_item)

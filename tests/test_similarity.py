@@ -10,6 +10,7 @@ import pytest
 from ditchbook.operators.cooccurrence import common_pairs, proposed_pairs
 from ditchbook.operators.edit_distance import near_matches, one_edit_links
 from ditchbook.operators.set_overlap import candidate_pairs, similar_sets
+from ditchbook.sources.scratch import materialize
 from tests.support import assert_rows, components_of, frame_of, rows_of
 
 
@@ -90,6 +91,53 @@ def test_similar_sets(spark, threshold):
     )
 
 
+def memberships_of(spark, sets):
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    return frame_of(spark, "owner INT, item INT", rows)
+
+
+@pytest.mark.parametrize(("common_above", "items_per_slice"), [(1, 3), (4, 100), (200, 100)])
+def test_similar_sets_whichever_items_are_common(spark, monkeypatch, common_above, items_per_slice):
+    monkeypatch.setattr("ditchbook.operators.set_overlap.COMMON_ABOVE", common_above)
+    monkeypatch.setattr("ditchbook.operators.set_overlap.ITEMS_PER_SLICE", items_per_slice)
+    chance = random.Random(9)
+    sets = [
+        {owner // 9 * 10 + item for item in chance.sample(range(12), 1 + owner % 9)}
+        for owner in range(90)
+    ]
+    sets += [{-1}, {None}, {-1, None}, {-1, -2}, sets[8], {-1, *sets[17]}] * 3 + [{-1, -3}]
+    similarities = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
+    ]
+    assert_rows(
+        similar_sets(memberships_of(spark, sets), 0.5),
+        [(a, b, round(value, 9)) for a, b, value in similarities if value >= 0.5],
+    )
+
+
+@pytest.mark.parametrize("copies", [2, 20])
+def test_repeated_sets_do_not_each_cost_a_row_per_band(spark, monkeypatch, copies):
+    written = []
+
+    def record(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr("ditchbook.operators.set_overlap.materialize", record)
+    sets = [range(first, first + 10) for first in range(0, 500, 10) for _ in range(copies)]
+    assert similar_sets(memberships_of(spark, sets), 0.5).count() == len(sets) * (copies - 1) // 2
+    assert sum(rows.count() for rows in written) < 5 * sum(map(len, sets))
+
+
+def test_sets_that_only_share_a_placeholder_are_not_paired(spark):
+    memberships = memberships_of(spark, [{-1, owner // 2} for owner in range(200)])
+    assert_rows(
+        candidate_pairs(memberships, memberships, 0.5),
+        [(owner, owner + 1, 4) for owner in range(0, 200, 2)],
+    )
+
+
 @pytest.mark.parametrize(("min_owners", "large_above"), [(1, 3), (2, 3), (3, 5), (2, 100)])
 def test_common_pairs(spark, monkeypatch, min_owners, large_above):
     monkeypatch.setattr("ditchbook.operators.cooccurrence.ITEMS_PER_TASK", 5)
